@@ -105,10 +105,15 @@ NORMALIZE_EMAILS_SQL = f"WITH {CHECKED_ATTEMPTS_CTE} SELECT attempt_id, email, f
 
 VALIDATE_ATTEMPTS_SQL = f"WITH {CHECKED_ATTEMPTS_CTE} SELECT attempt_id, form_value, email_norm, input_error FROM checked"
 
-AUTHENTICATED_ATTEMPTS_SQL = f"""WITH {CHECKED_ATTEMPTS_CTE}
-SELECT attempt_id, ts, client_id, email, has_password, auth_error, user_id, user_email, profile_error, exception
-FROM checked
-WHERE input_error IS NULL AND exception IS NULL AND auth_error IS NULL AND user_id IS NOT NULL"""
+AUTHENTICATED_CTE_BODY = f"""{CHECKED_ATTEMPTS_CTE},
+authenticated AS (
+  SELECT attempt_id, ts, client_id, email, has_password, auth_error, user_id, user_email, profile_error, exception
+  FROM checked WHERE input_error IS NULL AND exception IS NULL AND auth_error IS NULL AND user_id IS NOT NULL
+)"""
+
+AUTHENTICATED_CTE = "WITH " + AUTHENTICATED_CTE_BODY
+
+AUTHENTICATED_ATTEMPTS_SQL = AUTHENTICATED_CTE + "\nSELECT * FROM authenticated"
 
 LOOKUP_PROFILES_SQL = f"""WITH distinct_attempts AS (SELECT DISTINCT * FROM attempts), {PROFILE_MATCHES_CTE}
 SELECT a.attempt_id, a.user_id, coalesce(m.match_count, 0) AS match_count,
