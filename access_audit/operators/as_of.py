@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from access_audit.functions.time import seconds_between
 from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
 from access_audit.operators.changes import UPSERT_OPS, distinct_changes
-from access_audit.operators.decisions import with_outcome
+from access_audit.operators.decisions import with_outcome, with_route
 from access_audit.operators.lookup import join_matches, profile_matches
-from access_audit.operators.profiles import with_destination
 from access_audit.operators.sequence import ordered_neighbours
 from access_audit.schemas import DECISION_COLUMNS
 
@@ -77,14 +76,12 @@ def profile_versions(profiles: DataFrame, changes: DataFrame) -> DataFrame:
 def decide_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
     """Like :func:`access_audit.operators.decisions.decide`, with time-correct profiles."""
     checked = with_input_checks(distinct_attempts(attempts))
-    versions = with_destination(profile_versions(profiles, changes), routes, "profile_role").withColumnRenamed(
-        "destination", "profile_destination"
-    )
+    versions = profile_versions(profiles, changes)
     in_force = (F.col("_valid_from").isNull() | (F.col("_valid_from") <= F.col("ts"))) & (
         F.col("_valid_to").isNull() | (F.col("ts") < F.col("_valid_to"))
     )
     joined = join_matches(checked, versions, reaches_lookup(), extra_condition=in_force)
-    return with_outcome(joined.drop("_valid_from", "_valid_to"))
+    return with_outcome(with_route(joined.drop("_valid_from", "_valid_to"), routes))
 
 
 def classify_attempts_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:

@@ -17,13 +17,23 @@ INVALID_EMAIL = "invalid_email"
 MISSING_CREDENTIALS = "missing_credentials"
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
+def distinct_attempts(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``attempt_id``; redelivered copies collapse into one.
 
-    A single shuffle on ``attempt_id``; copies that sit in the same input
-    split are already merged by the partial aggregation before it.
+    The log delivers every copy of an attempt identically, so whole-row
+    distinctness is distinctness of ``attempt_id``. Grouping on the row
+    itself plans as a hash aggregation (a ``dropDuplicates`` on the id alone
+    carries the string columns through ``first()``, which needs a sort-based
+    aggregation); copies in the same input split merge map-side before the
+    single shuffle. ``columns`` (which must include ``attempt_id``) narrows
+    the rows first, so the Parquet scan reads only those columns. On a
+    stream the deduplication state is keyed by ``attempt_id`` alone, which
+    keeps the state store small.
     """
-    return attempts.select(*ATTEMPT_COLUMNS).dropDuplicates(["attempt_id"])
+    rows = attempts.select(*(columns or ATTEMPT_COLUMNS))
+    if rows.isStreaming:
+        return rows.dropDuplicates(["attempt_id"])
+    return rows.distinct()
 
 
 def with_email_forms(attempts: DataFrame) -> DataFrame:
@@ -52,14 +62,15 @@ def with_input_checks(attempts: DataFrame) -> DataFrame:
 
 def normalize_emails(attempts: DataFrame) -> DataFrame:
     """Log-cleaning job: the typed email with both cleaning stages, case kept."""
-    return with_email_forms(distinct_attempts(attempts)).select("attempt_id", "email", "form_value", "email_norm")
+    return with_email_forms(distinct_attempts(attempts, ["attempt_id", "email"])).select(
+        "attempt_id", "email", "form_value", "email_norm"
+    )
 
 
 def validate_attempts(attempts: DataFrame) -> DataFrame:
     """Data-quality job: flags input the form or the handler would reject."""
-    return with_input_checks(distinct_attempts(attempts)).select(
-        "attempt_id", "form_value", "email_norm", "input_error"
-    )
+    rows = distinct_attempts(attempts, ["attempt_id", "email", "has_password"])
+    return with_input_checks(rows).select("attempt_id", "form_value", "email_norm", "input_error")
 
 
 def reaches_lookup() -> F.Column:

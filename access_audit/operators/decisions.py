@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
-from access_audit.operators.lookup import join_matches, routed_matches
-from access_audit.operators.profiles import role_missing
+from access_audit.operators.lookup import join_matches, profile_matches
+from access_audit.operators.profiles import role_missing, with_destination
 from access_audit.runtime import bounded_broadcast
 from access_audit.schemas import DECISION_COLUMNS
 
@@ -80,8 +80,19 @@ def decide(attempts: DataFrame, profiles: DataFrame, routes: DataFrame) -> DataF
     every report built on them.
     """
     checked = with_input_checks(distinct_attempts(attempts))
-    matches = routed_matches(profiles, routes).withColumnRenamed("destination", "profile_destination")
-    return with_outcome(join_matches(checked, matches, reaches_lookup()))
+    joined = join_matches(checked, profile_matches(profiles), reaches_lookup())
+    return with_outcome(with_route(joined, routes))
+
+
+def with_route(looked_up: DataFrame, routes: DataFrame) -> DataFrame:
+    """Adds ``profile_destination``, the route of the matched profile's role.
+
+    The routes are joined after the lookup, as a size-checked broadcast on
+    the attempt side. Joining them into the profile summary first would hide
+    the summary's size from the planner (a join's estimate is the product of
+    its inputs) and cost the summary its broadcast.
+    """
+    return with_destination(looked_up, routes, "profile_role").withColumnRenamed("destination", "profile_destination")
 
 
 def classify_attempts(attempts: DataFrame, profiles: DataFrame, routes: DataFrame) -> DataFrame:

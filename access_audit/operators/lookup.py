@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
-from access_audit.operators.profiles import with_destination
 from access_audit.schemas import ATTEMPT_COLUMNS
 
 MATCH_COLUMNS = ["match_count", "profile_full_name", "profile_email", "profile_role"]
@@ -86,15 +85,6 @@ def lookup_profiles(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def routed_matches(profiles: DataFrame, routes: DataFrame) -> DataFrame:
-    """Profile matches with the ``destination`` of the single row's role.
-
-    Routing is resolved on the profile side, which is far smaller than the
-    attempt log, before the join with the attempts.
-    """
-    return with_destination(profile_matches(profiles), routes, "profile_role")
-
-
 def missing_profiles(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Authenticated attempts with no profile-request error whose user has no profile row."""
     checked = with_input_checks(distinct_attempts(attempts))

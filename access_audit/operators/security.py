@@ -25,8 +25,12 @@ def _with_halo(df: DataFrame, bucket_micros: int, reach_micros: int, forward: bo
     With ``forward`` a row in the first ``reach_micros`` of bucket b is also
     placed in bucket b - 1 (windows that look ahead); otherwise a row in the
     last ``reach_micros`` of bucket b is also placed in b + 1 (windows that
-    look back). Copies have ``_home`` false.
+    look back). Copies have ``_home`` false. A bucket must be at least as
+    long as the reach, so that one neighbouring bucket holds every row a
+    window can see.
     """
+    if reach_micros > bucket_micros:
+        raise ValueError("a time bucket must be at least as long as the window it serves")
     m = F.unix_micros("ts")
     b = F.floor(m / F.lit(bucket_micros)).cast("long")
     offset = F.pmod(m, F.lit(bucket_micros))

@@ -364,11 +364,13 @@ def shared_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auth_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.auth_error_counts(attempt_ops.distinct_attempts(AuditTables(spark, tables_dir).attempts))
+    attempts = AuditTables(spark, tables_dir).attempts
+    return reports.auth_error_counts(attempt_ops.distinct_attempts(attempts, ["attempt_id", "auth_error", "client_id"]))
 
 
 def exception_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.exception_signatures(attempt_ops.distinct_attempts(AuditTables(spark, tables_dir).attempts))
+    attempts = AuditTables(spark, tables_dir).attempts
+    return reports.exception_signatures(attempt_ops.distinct_attempts(attempts, ["attempt_id", "exception", "ts"]))
 
 
 # -- security ---------------------------------------------------------------

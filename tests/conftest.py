@@ -15,6 +15,7 @@ TABLES = ["attempts", "profiles", "profile_changes", "auth_users", "role_routes"
 
 
 def data_dir(scale: str) -> str:
+    """A data set folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
