@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from access_audit.runtime import checkpoint
 
@@ -25,9 +26,14 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet.
+
+    With a ``schema`` no job is needed to infer it from the file footers.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -43,22 +49,29 @@ def merge_bucketed(
 
     ``combine(current, batch)`` receives the stored rows of the touched
     buckets and the batch (both without the bucket column) and returns the
-    rows those buckets must hold afterwards. The merged rows are checkpointed
-    before the write, so the overwrite never reads the files it replaces.
+    rows those buckets must hold afterwards. Dynamic partition overwrite
+    writes the new buckets to a staging folder and swaps them in at commit,
+    so reading the old buckets in the same job is safe. The batch is
+    checkpointed first because it is used twice (to find the touched buckets
+    and to merge).
     """
     spark = batch.sparkSession
     columns = batch.columns
-    staged = checkpoint(batch.withColumn("bucket", bucket_of(keys, buckets)))
-    existing = read_if_exists(spark, table_path)
+    stored_schema = StructType([*batch.schema.fields, StructField("bucket", IntegerType(), True)])
+    existing = read_if_exists(spark, table_path, stored_schema)
     if existing is None:
-        merged = combine(staged.limit(0).select(*columns), staged.select(*columns))
+        merged = combine(batch.limit(0), batch)
     else:
+        staged = checkpoint(batch.withColumn("bucket", bucket_of(keys, buckets)))
         touched = staged.select("bucket").distinct()
         current = existing.join(touched, "bucket", "left_semi").select(*columns)
         merged = combine(current, staged.select(*columns))
-    merged = checkpoint(merged.withColumn("bucket", bucket_of(keys, buckets)))
+    # One shuffle on the bucket lets each write task hold whole buckets, so a
+    # bucket is written as one file rather than one file per task.
     (
-        merged.write.mode("overwrite")
+        merged.withColumn("bucket", bucket_of(keys, buckets))
+        .repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)

@@ -46,8 +46,7 @@ def write_decisions(
     """
     decided = checkpoint(decide(attempts, profiles, routes).select(*_DECIDED_COLUMNS))
     (
-        decided.select(*DECISION_COLUMNS)
-        .withColumn("day", utc_date(F.col("ts")))
+        by_day(decided.select(*DECISION_COLUMNS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("day")
@@ -56,6 +55,16 @@ def write_decisions(
     session_records(decided).write.mode("overwrite").parquet(sessions_path)
 
 
+def by_day(decisions: DataFrame) -> DataFrame:
+    """Decisions with their UTC ``day``, range-partitioned on (day, attempt_id).
+
+    Each write task then holds a contiguous slice of days and writes one or
+    two day folders, instead of one small file for every day it happens to
+    hold.
+    """
+    return decisions.withColumn("day", utc_date(F.col("ts"))).repartitionByRange("day", "attempt_id")
+
+
 def read_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:
     return spark.read.parquet(decisions_path).select(*DECISION_COLUMNS)
 
@@ -85,7 +94,7 @@ def reclassify_date_range(
     in_range = attempts.where(
         (F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp"))
     )
-    fresh = decide(in_range, profiles, routes).select(*DECISION_COLUMNS).withColumn("day", utc_date(F.col("ts")))
+    fresh = by_day(decide(in_range, profiles, routes).select(*DECISION_COLUMNS))
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -20,11 +20,6 @@ def attempt_is_keyed() -> F.Column:
     return F.col("attempt_id").isNotNull() & F.col("ts").isNotNull() & F.col("client_id").isNotNull()
 
 
-def clean_attempts(raw: DataFrame) -> DataFrame:
-    """Keyed attempts, one row per ``attempt_id`` however far apart the copies arrive."""
-    return raw.select(*schemas.ATTEMPT_COLUMNS).where(attempt_is_keyed()).dropDuplicates(["attempt_id"])
-
-
 def ingest_attempts(spark: SparkSession, raw_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Load raw attempt files into a clean attempts table partitioned by UTC day.
 
@@ -35,7 +30,12 @@ def ingest_attempts(spark: SparkSession, raw_path: str, clean_path: str, quarant
     """
     raw = spark.read.schema(schemas.ATTEMPTS).parquet(raw_path)
     raw.where(~attempt_is_keyed()).write.mode("overwrite").parquet(quarantine_path)
-    clean = clean_attempts(raw).withColumn("day", utc_date(F.col("ts")))
+    keyed = raw.select(*schemas.ATTEMPT_COLUMNS).where(attempt_is_keyed()).withColumn("day", utc_date(F.col("ts")))
+    # Range-partitioning on (day, attempt_id) puts all copies of an attempt in
+    # one task and gives each task a contiguous slice of days, so the
+    # whole-row dedup (copies are identical) needs no second shuffle and each
+    # task writes one or two day folders instead of a file for every day.
+    clean = keyed.repartitionByRange("day", "attempt_id").distinct()
     clean.write.mode("overwrite").partitionBy("day").parquet(clean_path)
     return read_clean_attempts(spark, clean_path)
 

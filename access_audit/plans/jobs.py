@@ -31,7 +31,7 @@ from access_audit.operators import (
     sessions as session_ops,
 )
 from access_audit.plans import decision_tables, ingest, profile_tables
-from access_audit.runtime import new_work_path
+from access_audit.runtime import checkpoint, new_work_path
 from access_audit.sources.tables import AuditTables
 
 # The recorded span of the audit tables: the profile snapshot is taken at its
@@ -116,25 +116,24 @@ def latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the attempts month by month into a per-client sessions table.
+    """Merge the session records month by month into a per-client sessions table.
 
-    Each UTC month of attempts is one batch; the months together cover the
-    whole table, and the merge law makes the result independent of how the
-    attempts are split.
+    The attempts are decided once and their session records materialised;
+    each UTC month of records is then one merge batch. The months together
+    cover every record, and the merge law makes the result independent of how
+    the records are split.
     """
     t = AuditTables(spark, tables_dir)
     table_path = _out(spark, out_dir, "sessions_by_client")
-    attempts = t.attempts
     month = F.date_trunc("month", F.col("ts"))
-    months = [r[0] for r in attempts.select(month.alias("m")).distinct().orderBy("m").collect()]
-    result = None
+    records = checkpoint(session_ops.session_records(_decided(t)).withColumn("_month", month))
+    months = [r[0] for r in records.select("_month").distinct().orderBy("_month").collect()]
     for start in months:
-        batch = attempts.where(month == F.lit(start))
-        records = session_ops.session_records(decision_ops.decide(batch, t.profiles, t.role_routes))
-        result = decision_tables.upsert_latest_sessions(records, table_path)
-    if result is None:
-        return session_ops.session_records(_decided(t)).limit(0)
-    return result
+        batch = records.where(F.col("_month") == F.lit(start)).drop("_month")
+        decision_tables.upsert_latest_sessions(batch, table_path)
+    if not months:
+        return records.drop("_month")
+    return decision_tables.read_sessions_table(spark, table_path)
 
 
 def forced_signouts(spark: SparkSession, tables_dir: str) -> DataFrame:
