@@ -16,6 +16,25 @@ from access_audit.schemas import PROFILE_COLUMNS
 # Routing tables are configuration; they are broadcast only below this size.
 MAX_ROUTES = 10_000
 
+# The sign-in page's start page for each routable role.
+DEFAULT_ROUTES = {
+    "sale_associate": "pos.html",
+    "manager": "manager.html",
+    "admin": "admin.html",
+}
+
+
+def routes_frame(spark, routes=None) -> DataFrame:
+    """The role routes as a (role, destination) DataFrame.
+
+    ``routes`` may already be a DataFrame (such as the ``role_routes``
+    table), a dict of role to start page, or None for :data:`DEFAULT_ROUTES`.
+    """
+    if isinstance(routes, DataFrame):
+        return routes
+    pairs = DEFAULT_ROUTES if routes is None else routes
+    return spark.createDataFrame(list(pairs.items()), "role string, destination string")
+
 
 def profiles_scan(profiles: DataFrame) -> DataFrame:
     """The four profile columns, every row kept as stored."""
@@ -47,6 +66,7 @@ def with_destination(df: DataFrame, routes: DataFrame, role_col: str = "role") -
 
     The routes are broadcast after a size check, so this never shuffles ``df``.
     """
+    routes = routes_frame(df.sparkSession, routes)
     r = bounded_broadcast(
         routes.select(F.col("role").alias("_route_role"), F.col("destination")), MAX_ROUTES
     )

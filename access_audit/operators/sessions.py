@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from access_audit.functions.time import MICROS_PER_HOUR
-from access_audit.operators.profiles import MAX_ROUTES
+from access_audit.operators.profiles import MAX_ROUTES, routes_frame
 from access_audit.operators.sequence import ordered_neighbours
 from access_audit.runtime import bounded_broadcast
 from access_audit.schemas import SESSION_COLUMNS
@@ -22,8 +22,15 @@ def _non_empty(c: F.Column) -> F.Column:
     return F.nullif(c, F.lit(""))
 
 
-def session_records(decided: DataFrame) -> DataFrame:
-    """One session row per attempt that writes one, with the page's fallbacks.
+def session_records(attempts: DataFrame, profiles: DataFrame, routes) -> DataFrame:
+    """One session row per distinct attempt that writes a session (outcome role_unknown or routed)."""
+    from access_audit.operators.decisions import decide
+
+    return records_from_decided(decide(attempts, profiles, routes))
+
+
+def records_from_decided(decided: DataFrame) -> DataFrame:
+    """Session rows of an already decided frame, with the page's fallbacks.
 
     ``decided`` is the frame of :func:`access_audit.operators.decisions.decide`.
     The email falls back from the provider's to the profile's to ''; the
@@ -63,6 +70,7 @@ def latest_sessions(sessions: DataFrame) -> DataFrame:
 
 def stale_role_sessions(latest: DataFrame, routes: DataFrame) -> DataFrame:
     """Latest sessions whose stored role has no route."""
+    routes = routes_frame(latest.sparkSession, routes)
     routable = bounded_broadcast(routes.select(F.col("role").alias("_route_role")), MAX_ROUTES)
     return latest.join(routable, F.col("user_role") == F.col("_route_role"), "left_anti").select(*SESSION_COLUMNS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from access_audit.functions.time import utc_date
 from access_audit.operators.decisions import decide
-from access_audit.operators.sessions import latest_sessions, session_records
+from access_audit.operators.sessions import latest_sessions, records_from_decided
 from access_audit.plans.bucketed import merge_bucketed
 from access_audit.runtime import checkpoint
 from access_audit.schemas import DECISION_COLUMNS, SESSION_COLUMNS
@@ -52,7 +52,7 @@ def write_decisions(
         .partitionBy("day")
         .parquet(decisions_path)
     )
-    session_records(decided).write.mode("overwrite").parquet(sessions_path)
+    records_from_decided(decided).write.mode("overwrite").parquet(sessions_path)
 
 
 def by_day(decisions: DataFrame) -> DataFrame:

@@ -105,13 +105,13 @@ def classify_attempts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.session_records(_decided(AuditTables(spark, tables_dir)))
+    return session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir)))
 
 
 def latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The last session written per client, stored as the per-client sessions table."""
     t = AuditTables(spark, tables_dir)
-    records = session_ops.session_records(_decided(t))
+    records = session_ops.records_from_decided(_decided(t))
     return decision_tables.upsert_latest_sessions(records, _out(spark, out_dir, "latest_sessions"))
 
 
@@ -126,7 +126,7 @@ def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str |
     t = AuditTables(spark, tables_dir)
     table_path = _out(spark, out_dir, "sessions_by_client")
     month = F.date_trunc("month", F.col("ts"))
-    records = checkpoint(session_ops.session_records(_decided(t)).withColumn("_month", month))
+    records = checkpoint(session_ops.records_from_decided(_decided(t)).withColumn("_month", month))
     months = [r[0] for r in records.select("_month").distinct().orderBy("_month").collect()]
     for start in months:
         batch = records.where(F.col("_month") == F.lit(start)).drop("_month")
@@ -359,7 +359,7 @@ def user_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.shared_clients(session_ops.session_records(_decided(AuditTables(spark, tables_dir))))
+    return session_ops.shared_clients(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
 
 
 def auth_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,12 +384,12 @@ def credential_stuffing_emails(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def session_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.session_overwrites(session_ops.session_records(_decided(AuditTables(spark, tables_dir))))
+    return session_ops.session_overwrites(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
 
 
 def stale_role_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AuditTables(spark, tables_dir)
-    latest = session_ops.latest_sessions(session_ops.session_records(_decided(t)))
+    latest = session_ops.latest_sessions(session_ops.records_from_decided(_decided(t)))
     return session_ops.stale_role_sessions(latest, t.role_routes)
 
 

@@ -27,7 +27,7 @@ from access_audit.functions.time import utc_date
 from access_audit.operators.changes import distinct_changes, last_changes
 from access_audit.operators.decisions import decide
 from access_audit.operators.security import brute_force_from_errors
-from access_audit.operators.sessions import latest_sessions, session_records
+from access_audit.operators.sessions import latest_sessions, records_from_decided
 from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_if_exists, replace_by_key
 from access_audit.plans.ingest import attempt_is_keyed
 
@@ -118,7 +118,7 @@ def latest_sessions_stream(
     (update mode); each batch's changed clients are merged into the table,
     where a row is only ever replaced by a later record.
     """
-    latest = latest_sessions(session_records(decide(attempts, profiles, routes)))
+    latest = latest_sessions(records_from_decided(decide(attempts, profiles, routes)))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_bucketed(batch, table_path, ["client_id"], lambda cur, b: latest_sessions(cur.unionByName(b)))

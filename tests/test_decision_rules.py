@@ -29,14 +29,14 @@ def test_session_records_use_the_page_fallbacks(spark):
     decided = decisions.decide(a, p, r)
     got = {
         row.attempt_id: (row.client_id, row.user_id, row.user_email, row.user_name, row.user_role)
-        for row in sessions.session_records(decided).collect()
+        for row in sessions.records_from_decided(decided).collect()
     }
     assert got == EXPECTED_SESSIONS
 
 
 def test_latest_session_is_last_written_not_signed_in(spark):
     a, p, r = frames(spark)
-    latest = sessions.latest_sessions(sessions.session_records(decisions.decide(a, p, r)))
+    latest = sessions.latest_sessions(sessions.session_records(a, p, r))
     assert {row.attempt_id for row in latest.collect()} == EXPECTED_LATEST
     assert {row.client_id for row in latest.collect()} == {"c1", "c2", "c3"}
 
@@ -97,3 +97,11 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_profiles_fixture_has_duplicates_and_null_id():
     ids = [row[0] for row in PROFILES]
     assert ids.count("u8") == 2 and None in ids
+
+
+def test_routes_may_be_given_as_a_dict(spark):
+    a, p, r = frames(spark)
+    from_table = sorted(decisions.classify_attempts(a, p, r).collect())
+    assert sorted(decisions.classify_attempts(a, p, None).collect()) == from_table
+    only_admin = {row.attempt_id: row.outcome for row in decisions.classify_attempts(a, p, {"admin": "admin.html"}).collect()}
+    assert only_admin[1] == "role_unknown" and only_admin[3] == "routed"

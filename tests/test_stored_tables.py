@@ -26,7 +26,7 @@ def _odd(spark):
 
 def test_session_merge_is_order_free_and_idempotent(spark):
     t = _odd(spark)
-    records = sessions.session_records(decisions.decide(t.attempts, t.profiles, t.role_routes)).cache()
+    records = sessions.session_records(t.attempts, t.profiles, t.role_routes).cache()
     expected = sessions.latest_sessions(records)
     batches = records.randomSplit([1.0, 1.0, 1.0], seed=7)
     table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "sessions")

@@ -79,7 +79,7 @@ def test_latest_sessions_stream_keeps_last_written(spark):
 
     _run_twice(spark, start, first, second, d)
     got = streams.read_merged_table(spark, d["out"], schemas.SESSION_COLUMNS)
-    _same(got, sessions.latest_sessions(sessions.session_records(decisions.decide(a, p, r))))
+    _same(got, sessions.latest_sessions(sessions.session_records(a, p, r)))
 
 
 def test_outcome_and_daily_user_streams(spark):

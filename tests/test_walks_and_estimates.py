@@ -151,7 +151,7 @@ def test_buckets_shorter_than_the_window_are_refused(spark):
 
 def test_session_overwrites_handle_day_edges(spark):
     t = _odd(spark)
-    records = sessions.session_records(decisions.decide(t.attempts, t.profiles, t.role_routes))
+    records = sessions.session_records(t.attempts, t.profiles, t.role_routes)
     a = sorted(sessions.session_overwrites(records).collect())
     b = sorted(sessions.session_overwrites(records, bucket_micros=60_000_000).collect())
     assert a == b and a
