@@ -2,86 +2,133 @@
 
 The snapshot-based decision judges old attempts by the snapshot's roles. Here
 an attempt at ``ts`` is matched against the snapshot with exactly the changes
-whose ``changed_at <= ts`` applied.
-
-The per-id profile state is a short list of validity intervals: the snapshot
-state (from the beginning of time until the id's first change) and one
-interval per change time. Ids without changes have a single open interval.
-The attempts join this interval table on ``user_id`` with a range condition,
-so each attempt meets one candidate per version of its user's profile and
-keeps exactly one; the number of versions per id is the number of distinct
-change times of that id, which the change feed keeps small.
+whose ``changed_at <= ts`` applied: if its user has such a change, the last
+one decides (an insert or update is one matching row, a delete none);
+otherwise the snapshot rows of the user decide, as in the snapshot decision.
+
+Finding "the last change at or before ts" is an as-of join, which Spark has
+no operator for. It is done in linear time: the attempts and the changes are
+put in one relation, cut by (user, hour), and a running "last change so far"
+window walks each cut in time order. An attempt whose hour holds no earlier
+change takes the last change of the user's previous hours from a small
+one-row-per-(user, hour) carry table. No attempt is ever paired with more than
+one change, however many changes one user has, and a hot user is spread over
+one task per hour.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from access_audit.functions.time import seconds_between
+from access_audit.functions.time import MICROS_PER_HOUR, seconds_between
 from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
 from access_audit.operators.changes import UPSERT_OPS, distinct_changes
 from access_audit.operators.decisions import with_outcome, with_route
-from access_audit.operators.lookup import join_matches, profile_matches
-from access_audit.operators.sequence import ordered_neighbours
+from access_audit.operators.lookup import lookup_key, profile_matches
 from access_audit.schemas import DECISION_COLUMNS
 
-_MATCH_VALUES = ["match_count", "profile_full_name", "profile_email", "profile_role"]
+_CHANGE_FIELDS = ["changed_at", "change_id", "op", "full_name", "email", "role"]
 
 
-def profile_versions(profiles: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per profile id, its lookup result over validity intervals.
+def changes_per_instant(changes: DataFrame) -> DataFrame:
+    """Distinct changes with one row per (id, changed_at): the one with the greatest change_id.
 
-    Columns: ``_match_id``, ``_valid_from`` (NULL: since always),
-    ``_valid_to`` (NULL: for ever), ``match_count``, ``profile_full_name``,
-    ``profile_email``, ``profile_role``.
+    Changes of one id at the same instant take effect together, so only the
+    last of them can ever be in force.
     """
-    snapshot = profile_matches(profiles)
-    # Several changes of one id at the same instant take effect together;
-    # the one with the greatest change_id decides.
-    per_instant = (
+    latest = F.max(F.struct(*_CHANGE_FIELDS[1:])).alias("_c")
+    return (
         distinct_changes(changes)
         .groupBy("id", "changed_at")
-        .agg(F.max(F.struct("change_id", "op", "full_name", "email", "role")).alias("_c"))
-        .select("id", "changed_at", *[F.col(f"_c.{c}").alias(c) for c in ["change_id", "op", "full_name", "email", "role"]])
+        .agg(latest)
+        .select("id", "changed_at", *[F.col(f"_c.{c}").alias(c) for c in _CHANGE_FIELDS[1:]])
+    )
+
+
+def with_change_in_force(
+    keyed: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
+    """Adds ``_in_force``: the last change of ``_key`` with changed_at <= ts, as a struct, or NULL.
+
+    ``keyed`` holds the attempts with a ``_key`` column (the user id, or a
+    key that matches no profile) and a ``_needs_lookup`` flag; ``changes``
+    comes from :func:`changes_per_instant`.
+    """
+    bucket = F.floor(F.unix_micros(F.col("_t")) / F.lit(bucket_micros)).cast("long")
+    left = keyed.withColumn("_t", F.col("ts")).withColumn("_is_change", F.lit(False))
+    right = changes.select(
+        F.col("id").alias("_key"),
+        F.col("changed_at").alias("_t"),
+        F.lit(True).alias("_is_change"),
+        F.struct(*_CHANGE_FIELDS).alias("_change"),
+    )
+    both = left.unionByName(right, allowMissingColumns=True).withColumn("_bucket", bucket)
+    # At the same instant a change comes first: it applies to attempts with ts >= changed_at.
+    so_far = (
+        Window.partitionBy("_key", "_bucket")
+        .orderBy(F.col("_t"), F.col("_is_change").desc())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    walked = both.withColumn("_local", F.last("_change", ignorenulls=True).over(so_far))
+    attempts_walked = walked.where(~F.col("_is_change"))
+
+    change_buckets = (
+        right.withColumn("_bucket", bucket).groupBy("_key", "_bucket").agg(F.max("_change").alias("_last"))
     )
-    walked = ordered_neighbours(per_instant, keys=["id"], ts="changed_at", tiebreak="change_id", payload=[])
-    exists = F.col("op").isin(*UPSERT_OPS)
-    changed = walked.select(
-        F.col("id").alias("_match_id"),
-        F.col("changed_at").alias("_valid_from"),
-        F.col("_next.changed_at").alias("_valid_to"),
-        F.when(exists, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("match_count"),
-        F.when(exists, F.col("full_name")).alias("profile_full_name"),
-        F.when(exists, F.col("email")).alias("profile_email"),
-        F.when(exists, F.col("role")).alias("profile_role"),
+    attempt_buckets = (
+        left.where(F.col("_needs_lookup"))
+        .select("_key", bucket.alias("_bucket"))
+        .distinct()
+        .withColumn("_last", F.lit(None).cast(change_buckets.schema["_last"].dataType))
     )
-    first_change = walked.where(F.col("_pos") == 1).select(
-        F.col("id").alias("_first_id"), F.col("changed_at").alias("_first_at")
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        change_buckets.unionByName(attempt_buckets)
+        .groupBy("_key", "_bucket")
+        .agg(F.max("_last").alias("_last"))
+        .select("_key", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     )
-    # The snapshot state of every id, ending at its first change if it has one.
-    # Ids that only appear in the feed start with no row before their first change.
-    before = snapshot.join(first_change, F.col("_match_id") == F.col("_first_id"), "full_outer").select(
-        F.coalesce("_match_id", "_first_id").alias("_match_id"),
-        F.lit(None).cast("timestamp").alias("_valid_from"),
-        F.col("_first_at").alias("_valid_to"),
-        F.coalesce("match_count", F.lit(0)).cast("long").alias("match_count"),
-        "profile_full_name",
-        "profile_email",
-        "profile_role",
+    resolved = attempts_walked.join(carry, ["_key", "_bucket"], "left")
+    in_force = F.when(F.col("_needs_lookup"), F.coalesce("_local", "_carry"))
+    return resolved.withColumn("_in_force", in_force).drop(
+        "_t", "_is_change", "_change", "_bucket", "_local", "_carry"
     )
-    return before.unionByName(changed)
 
 
-def decide_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Like :func:`access_audit.operators.decisions.decide`, with time-correct profiles."""
+def decide_as_of(
+    attempts: DataFrame,
+    profiles: DataFrame,
+    changes: DataFrame,
+    routes,
+    bucket_micros: int = MICROS_PER_HOUR,
+) -> DataFrame:
+    """Like :func:`access_audit.operators.decisions.decide`, with the profiles in force at each attempt."""
     checked = with_input_checks(distinct_attempts(attempts))
-    versions = profile_versions(profiles, changes)
-    in_force = (F.col("_valid_from").isNull() | (F.col("_valid_from") <= F.col("ts"))) & (
-        F.col("_valid_to").isNull() | (F.col("ts") < F.col("_valid_to"))
+    keyed = checked.withColumn("_needs_lookup", reaches_lookup()).withColumn(
+        "_key", lookup_key(F.col("_needs_lookup"))
+    )
+    timed = with_change_in_force(keyed, changes_per_instant(changes), bucket_micros)
+    # Attempts with no change in force fall back to the snapshot rows of their user.
+    snapshot = profile_matches(profiles)
+    use_snapshot = F.col("_needs_lookup") & F.col("_in_force").isNull()
+    joined = timed.join(snapshot, (F.col("_key") == F.col("_match_id")) & use_snapshot, "left")
+    changed = F.col("_needs_lookup") & F.col("_in_force").isNotNull()
+    exists = F.col("_in_force.op").isin(*UPSERT_OPS)
+    looked_up = (
+        joined.withColumn(
+            "match_count",
+            F.when(changed, F.when(exists, F.lit(1)).otherwise(F.lit(0)))
+            .when(F.col("_needs_lookup"), F.coalesce(F.col("match_count"), F.lit(0)))
+            .cast("long"),
+        )
+        .withColumn("profile_full_name", F.when(changed, F.col("_in_force.full_name")).otherwise(F.col("profile_full_name")))
+        .withColumn("profile_email", F.when(changed, F.col("_in_force.email")).otherwise(F.col("profile_email")))
+        .withColumn("profile_role", F.when(changed, F.col("_in_force.role")).otherwise(F.col("profile_role")))
+        .drop("_key", "_needs_lookup", "_in_force", "_match_id")
     )
-    joined = join_matches(checked, versions, reaches_lookup(), extra_condition=in_force)
-    return with_outcome(with_route(joined.drop("_valid_from", "_valid_to"), routes))
+    return with_outcome(with_route(looked_up, routes))
 
 
 def classify_attempts_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:

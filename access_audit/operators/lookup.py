@@ -42,6 +42,18 @@ def profile_matches(profiles: DataFrame) -> DataFrame:
     )
 
 
+def lookup_key(needs_lookup: F.Column) -> F.Column:
+    """The join key of an attempt: its ``user_id`` when it needs a lookup, else a key unique to it.
+
+    Attempts that need no lookup (most failures, whose ``user_id`` is NULL)
+    would all hash to one shuffle partition under a NULL key; a key made from
+    the ``attempt_id`` spreads them evenly. Joins must still test the
+    lookup flag, so such a key never matches a profile.
+    """
+    spread_key = F.concat(F.lit("\u0000#"), F.col("attempt_id").cast("string"))
+    return F.when(needs_lookup, F.col("user_id")).otherwise(spread_key)
+
+
 def join_matches(
     attempts: DataFrame, matches: DataFrame, needs_lookup: F.Column, extra_condition: F.Column | None = None
 ) -> DataFrame:
@@ -55,9 +67,8 @@ def join_matches(
     ``extra_condition`` narrows the candidates further (a validity interval);
     at most one candidate may satisfy it.
     """
-    spread_key = F.concat(F.lit("\u0000#"), F.col("attempt_id").cast("string"))
     keyed = attempts.withColumn("_needs_lookup", needs_lookup).withColumn(
-        "_lookup_key", F.when(F.col("_needs_lookup"), F.col("user_id")).otherwise(spread_key)
+        "_lookup_key", lookup_key(F.col("_needs_lookup"))
     )
     condition = (F.col("_lookup_key") == F.col("_match_id")) & F.col("_needs_lookup")
     if extra_condition is not None:

@@ -167,3 +167,47 @@ def test_brute_force_counts_match_a_pairwise_count(spark):
     times = [base + dt.timedelta(seconds=s) for s in offsets]
     want = sorted((t0, sum(1 for t1 in times if t0 <= t1 < t0 + dt.timedelta(minutes=10))) for t0 in times)
     assert [(a.replace(tzinfo=None), n) for a, n in got] == [(a.astimezone(dt.timezone.utc).replace(tzinfo=None), n) for a, n in want]
+
+
+def test_as_of_decisions_do_not_depend_on_bucket_size(spark):
+    from access_audit.operators import as_of
+
+    t = _odd(spark)
+    hourly = sorted(as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes).select("attempt_id", "outcome", "detail", "destination").collect())
+    by_minute = sorted(
+        as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes, bucket_micros=60_000_000)
+        .select("attempt_id", "outcome", "detail", "destination")
+        .collect()
+    )
+    assert hourly == by_minute
+
+
+def test_as_of_with_many_changes_of_one_user(spark):
+    from access_audit import schemas
+    from access_audit.operators import as_of
+    from fixtures import BASE, frames
+
+    a, p, r = frames(spark)
+    # Made-up change feed: u1 flips between roles every minute for a while,
+    # then is deleted; attempts of u1 land between the flips.
+    roles = ["manager", "Admin", "admin", "sale_associate"]
+    changes = [
+        (100 + i, BASE + dt.timedelta(seconds=60 * i + 5), "update", "u1", "One", None, roles[i % 4]) for i in range(40)
+    ]
+    changes.append((999, BASE + dt.timedelta(seconds=60 * 40 + 5), "delete", "u1", None, None, None))
+    ch = spark.createDataFrame(changes, schemas.PROFILE_CHANGES)
+    attempts = [
+        (500 + i, BASE + dt.timedelta(seconds=60 * i + 30), "c9", "a@example.com", True, None, "u1", None, None, None)
+        for i in range(-1, 42)
+    ]
+    at = spark.createDataFrame(attempts, schemas.ATTEMPTS)
+    got = {row.attempt_id: row.outcome for row in as_of.classify_attempts_as_of(at, p, ch, r).collect()}
+    expected = {}
+    for i in range(-1, 42):
+        if i < 0:
+            expected[500 + i] = "routed"  # the snapshot role of u1
+        elif i >= 40:
+            expected[500 + i] = "profile_missing"
+        else:
+            expected[500 + i] = "role_unknown" if roles[i % 4] == "Admin" else "routed"
+    assert got == expected
