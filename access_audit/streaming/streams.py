@@ -30,10 +30,21 @@ from access_audit.operators.security import brute_force_from_errors
 from access_audit.operators.sessions import latest_sessions, records_from_decided
 from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_if_exists, replace_by_key
 from access_audit.plans.ingest import attempt_is_keyed
+from access_audit.runtime import checkpoint
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def snapshot_at_start(profiles: DataFrame) -> DataFrame:
+    """The profiles as they are when a stream starts, materialised once.
+
+    The static side of a stream-static join is otherwise re-read and
+    re-aggregated in every micro-batch, which costs a full profile scan per
+    batch and lets a running stream see profile files change under it.
+    """
+    return checkpoint(profiles.select(*schemas.PROFILE_COLUMNS))
+
+
 def read_stream(spark: SparkSession, source_path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of table ``name`` with its declared schema."""
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
@@ -96,6 +107,7 @@ def classify_attempts_stream(
     The same plan as the batch decision: streaming deduplication, then a
     stream-static join with the per-id profile summary.
     """
+    profiles = snapshot_at_start(profiles)
     decisions = decide(attempts, profiles, routes).select(*schemas.DECISION_COLUMNS)
     return _start(
         decisions.writeStream.format("parquet").outputMode("append").option("path", decisions_path),
@@ -118,6 +130,7 @@ def latest_sessions_stream(
     (update mode); each batch's changed clients are merged into the table,
     where a row is only ever replaced by a later record.
     """
+    profiles = snapshot_at_start(profiles)
     latest = latest_sessions(records_from_decided(decide(attempts, profiles, routes)))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -161,6 +174,7 @@ def outcome_counts_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Live totals of decisions per outcome."""
+    profiles = snapshot_at_start(profiles)
     totals = decide(attempts, profiles, routes).groupBy("outcome").agg(F.count(F.lit(1)).alias("attempts"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -182,6 +196,7 @@ def daily_active_users_stream(
     A streaming deduplication of (day, user) feeds a per-day count, which is
     the streaming form of a distinct count.
     """
+    profiles = snapshot_at_start(profiles)
     routed = decide(attempts, profiles, routes).where(F.col("outcome") == "routed")
     pairs = routed.select(utc_date(F.col("ts")).alias("day"), "user_id").dropDuplicates(["day", "user_id"])
     per_day = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("users"))
@@ -209,6 +224,7 @@ def brute_force_alerts_stream(
     alert appears in the batch in which its client first reaches the
     threshold.
     """
+    profiles = snapshot_at_start(profiles)
     errors = (
         decide(attempts, profiles, routes)
         .where(F.col("outcome") == "auth_error")
