@@ -44,9 +44,13 @@ def merge_bucketed(
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    bucket: F.Column | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``table_path``.
 
+    Rows are placed by ``bucket`` (an integer expression over the batch
+    columns), by default a hash bucket of ``keys``.
+
     ``combine(current, batch)`` receives the stored rows of the touched
     buckets and the batch (both without the bucket column) and returns the
     rows those buckets must hold afterwards. Dynamic partition overwrite
@@ -57,19 +61,21 @@ def merge_bucketed(
     """
     spark = batch.sparkSession
     columns = batch.columns
+    if bucket is None:
+        bucket = bucket_of(keys, buckets)
     stored_schema = StructType([*batch.schema.fields, StructField("bucket", IntegerType(), True)])
     existing = read_if_exists(spark, table_path, stored_schema)
     if existing is None:
         merged = combine(batch.limit(0), batch)
     else:
-        staged = checkpoint(batch.withColumn("bucket", bucket_of(keys, buckets)))
+        staged = checkpoint(batch.withColumn("bucket", bucket.cast("int")))
         touched = staged.select("bucket").distinct()
         current = existing.join(touched, "bucket", "left_semi").select(*columns)
         merged = combine(current, staged.select(*columns))
     # One shuffle on the bucket lets each write task hold whole buckets, so a
     # bucket is written as one file rather than one file per task.
     (
-        merged.withColumn("bucket", bucket_of(keys, buckets))
+        merged.withColumn("bucket", bucket.cast("int"))
         .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

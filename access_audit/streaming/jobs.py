@@ -72,7 +72,7 @@ def brute_force_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str
         _attempt_stream(spark, tables_dir),
         t.profiles,
         t.role_routes,
-        f"{base}/errors",
+        f"{base}/work",
         f"{base}/alerts",
         f"{base}/_checkpoint",
     )

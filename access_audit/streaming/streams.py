@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from access_audit import schemas
-from access_audit.functions.time import utc_date
 from access_audit.operators.changes import distinct_changes, last_changes
 from access_audit.operators.decisions import decide
-from access_audit.operators.security import brute_force_from_errors
+from access_audit.functions.time import MICROS_PER_HOUR, utc_date
+from access_audit.operators.security import BRUTE_FORCE_THRESHOLD, burst_counts
 from access_audit.operators.sessions import latest_sessions, records_from_decided
 from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_if_exists, replace_by_key
 from access_audit.plans.ingest import attempt_is_keyed
@@ -207,24 +207,33 @@ def daily_active_users_stream(
     return _start(per_day.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir, trigger)
 
 
+def _hour_index(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("int")
+
+
 def brute_force_alerts_stream(
     attempts: DataFrame,
     profiles: DataFrame,
     routes: DataFrame,
-    events_path: str,
+    work_path: str,
     alerts_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Raise and keep current a brute-force alert per client.
-
-    Each batch's provider errors are merged into an error table bucketed by
-    client; the alerts of the touched buckets are then recomputed exactly
-    from that table (late rows included) and replace the stored ones, so an
-    alert appears in the batch in which its client first reaches the
-    threshold.
+    """Raise and keep current a brute-force alert per client, incrementally.
+
+    A new error can only change the windows that start in its own hour or in
+    the hour before. Each batch therefore (1) merges its provider errors into
+    an error table partitioned by hour, (2) recomputes, for the touched
+    (client, hour) pairs only, an hour summary (errors in the hour, the
+    largest window count starting in it, the first window start reaching the
+    threshold) from the errors of that hour and the next, and (3) rebuilds
+    the alerts of the touched clients from their hour summaries, one small
+    row per active hour. Late rows are handled like any other, and the cost
+    of a batch follows the hours it touches, not the clients' history.
     """
     profiles = snapshot_at_start(profiles)
+    errors_path, hours_path = f"{work_path}/errors", f"{work_path}/hours"
     errors = (
         decide(attempts, profiles, routes)
         .where(F.col("outcome") == "auth_error")
@@ -233,11 +242,60 @@ def brute_force_alerts_stream(
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        merge_bucketed(batch, events_path, ["client_id"], lambda cur, b: cur.unionByName(b).dropDuplicates(["attempt_id"]))
-        touched = batch.select(bucket_of(["client_id"]).alias("bucket")).distinct()
-        stored = spark.read.parquet(events_path).join(touched, "bucket", "left_semi")
-        alerts = brute_force_from_errors(stored.select("client_id", "ts"))
-        merge_bucketed(alerts, alerts_path, ["client_id"], replace_by_key(["client_id"]))
+        merge_bucketed(
+            batch,
+            errors_path,
+            ["attempt_id"],
+            lambda cur, b: cur.unionByName(b).dropDuplicates(["attempt_id"]),
+            bucket=_hour_index(F.col("ts")),
+        )
+        hour = _hour_index(F.col("ts"))
+        touched = batch.select("client_id", hour.alias("hour")).unionByName(
+            batch.select("client_id", (hour - 1).alias("hour"))
+        ).distinct()
+        needed_hours = touched.select(F.col("hour").alias("bucket")).unionByName(
+            touched.select((F.col("hour") + 1).alias("bucket"))
+        ).distinct()
+        stored = (
+            spark.read.schema("client_id string, attempt_id long, ts timestamp, bucket int")
+            .parquet(errors_path)
+            .join(needed_hours, "bucket", "left_semi")
+            .join(touched.select("client_id").distinct(), "client_id", "left_semi")
+        )
+        counted = burst_counts(stored.select("client_id", "ts")).withColumn("hour", _hour_index(F.col("ts")))
+        summaries = (
+            counted.join(touched, ["client_id", "hour"], "left_semi")
+            .groupBy("client_id", "hour")
+            .agg(
+                F.count(F.lit(1)).alias("errors"),
+                F.max("in_window").alias("max_in_10min"),
+                F.min(F.when(F.col("in_window") >= BRUTE_FORCE_THRESHOLD, F.col("ts"))).alias("first_alert"),
+            )
+        )
+        merge_bucketed(
+            summaries,
+            hours_path,
+            ["client_id", "hour"],
+            replace_by_key(["client_id", "hour"]),
+            bucket=bucket_of(["client_id"]),
+        )
+        touched_clients = batch.select("client_id").distinct()
+        per_client = (
+            spark.read.schema(
+                "client_id string, hour int, errors long, max_in_10min long, first_alert timestamp, bucket int"
+            )
+            .parquet(hours_path)
+            .join(touched_clients.select(bucket_of(["client_id"]).alias("bucket")).distinct(), "bucket", "left_semi")
+            .join(touched_clients, "client_id", "left_semi")
+            .groupBy("client_id")
+            .agg(
+                F.max("max_in_10min").alias("max_in_10min"),
+                F.sum("errors").cast("long").alias("auth_errors"),
+                F.min("first_alert").alias("first_alert"),
+            )
+            .where(F.col("max_in_10min") >= BRUTE_FORCE_THRESHOLD)
+        )
+        merge_bucketed(per_client, alerts_path, ["client_id"], replace_by_key(["client_id"]))
 
     return _start(errors.writeStream.outputMode("append").foreachBatch(on_batch), checkpoint_dir, trigger)
 

@@ -102,10 +102,12 @@ def test_outcome_and_daily_user_streams(spark):
 
 def _error_rows(spark):
     # Made-up provider rejections: one client with a burst of 25 within ten
-    # minutes (some at the same instant), another with a slow trickle.
+    # minutes (some at the same instant) that straddles an hour edge, another
+    # with a slow trickle.
+    start = BASE + dt.timedelta(minutes=56)
     rows = []
     for i in range(25):
-        rows.append((1000 + i, BASE + dt.timedelta(seconds=20 * (i // 2)), "burst", "x@example.com", True, "bad password", None, None, None, None))
+        rows.append((1000 + i, start + dt.timedelta(seconds=20 * (i // 2)), "burst", "x@example.com", True, "bad password", None, None, None, None))
     for i in range(8):
         rows.append((2000 + i, BASE + dt.timedelta(minutes=7 * i), "slow", "y@example.com", True, "bad password", None, None, None, None))
     return spark.createDataFrame(rows, schemas.ATTEMPTS)
