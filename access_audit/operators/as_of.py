@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_audit.functions.time import MICROS_PER_HOUR, seconds_between
-from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
+from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_errors
 from access_audit.operators.changes import UPSERT_OPS, distinct_changes
 from access_audit.operators.decisions import with_outcome, with_route
 from access_audit.operators.lookup import lookup_key, profile_matches
@@ -105,7 +105,7 @@ def decide_as_of(
     bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
     """Like :func:`access_audit.operators.decisions.decide`, with the profiles in force at each attempt."""
-    checked = with_input_checks(distinct_attempts(attempts))
+    checked = with_input_errors(distinct_attempts(attempts))
     keyed = checked.withColumn("_needs_lookup", reaches_lookup()).withColumn(
         "_key", lookup_key(F.col("_needs_lookup"))
     )

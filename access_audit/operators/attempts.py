@@ -55,7 +55,7 @@ def input_error(form_value: str = "form_value", email_norm: str = "email_norm")
     )
 
 
-def with_input_checks(attempts: DataFrame) -> DataFrame:
+def with_input_errors(attempts: DataFrame) -> DataFrame:
     """Adds ``form_value``, ``email_norm`` and ``input_error``."""
     return with_email_forms(attempts).withColumn("input_error", input_error())
 
@@ -70,7 +70,7 @@ def normalize_emails(attempts: DataFrame) -> DataFrame:
 def validate_attempts(attempts: DataFrame) -> DataFrame:
     """Data-quality job: flags input the form or the handler would reject."""
     rows = distinct_attempts(attempts, ["attempt_id", "email", "has_password"])
-    return with_input_checks(rows).select("attempt_id", "form_value", "email_norm", "input_error")
+    return with_input_errors(rows).select("attempt_id", "form_value", "email_norm", "input_error")
 
 
 def reaches_lookup() -> F.Column:
@@ -89,7 +89,7 @@ def reaches_lookup() -> F.Column:
 
 def authenticated_attempts(attempts: DataFrame) -> DataFrame:
     """Attempts that reach the profile lookup, with the ten attempt columns unchanged."""
-    checked = with_input_checks(distinct_attempts(attempts))
+    checked = with_input_errors(distinct_attempts(attempts))
     return checked.where(reaches_lookup()).select(*ATTEMPT_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
+from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_errors
 from access_audit.operators.lookup import join_matches, profile_matches
 from access_audit.operators.profiles import role_missing, with_destination
 from access_audit.runtime import bounded_broadcast
@@ -79,7 +79,7 @@ def decide(attempts: DataFrame, profiles: DataFrame, routes: DataFrame) -> DataF
     This is the shared frame behind the decisions, the session records and
     every report built on them.
     """
-    checked = with_input_checks(distinct_attempts(attempts))
+    checked = with_input_errors(distinct_attempts(attempts))
     joined = join_matches(checked, profile_matches(profiles), reaches_lookup())
     return with_outcome(with_route(joined, routes))
 

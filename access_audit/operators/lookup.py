@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_checks
+from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_errors
 from access_audit.schemas import ATTEMPT_COLUMNS
 
 MATCH_COLUMNS = ["match_count", "profile_full_name", "profile_email", "profile_role"]
@@ -98,7 +98,7 @@ def lookup_profiles(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def missing_profiles(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Authenticated attempts with no profile-request error whose user has no profile row."""
-    checked = with_input_checks(distinct_attempts(attempts))
+    checked = with_input_errors(distinct_attempts(attempts))
     candidates = checked.where(reaches_lookup() & F.col("profile_error").isNull())
     ids = profiles.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull())
     return candidates.join(ids, F.col("user_id") == F.col("_pid"), "left_anti").select(*ATTEMPT_COLUMNS)
