@@ -33,21 +33,33 @@ def device_links(authenticated: DataFrame, max_users: int = MAX_USERS_PER_DEVICE
 
 
 def connected_users(links: DataFrame) -> DataFrame:
-    """Component label (least user id of its component) of every linked user."""
+    """Component label (least user id of its component) of every linked user.
+
+    Each round moves labels one hop through the devices (a client takes the
+    least label of its users, a user the least label of its clients) and then
+    shortcuts them (a user takes its label's own label, pointer jumping), so
+    long chains of shared devices need about logarithmically many rounds.
+    Labels only ever fall to ids of the same component, so the fixpoint is
+    the least id of each component.
+    """
     links = checkpoint(links)
     labels = checkpoint(links.select("user_id").distinct().withColumn("label", F.col("user_id")))
     while True:
         client_label = links.join(labels, "user_id").groupBy("client_id").agg(F.min("label").alias("c_label"))
         proposed = links.join(client_label, "client_id").groupBy("user_id").agg(F.min("c_label").alias("proposed"))
+        hopped = labels.join(proposed, "user_id", "left").select(
+            "user_id", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("hop"), "label"
+        )
+        jumps = hopped.select(F.col("user_id").alias("_via"), F.col("hop").alias("_via_label"))
         updated = checkpoint(
-            labels.join(proposed, "user_id", "left").select(
+            hopped.join(jumps, F.col("hop") == F.col("_via"), "left").select(
                 "user_id",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
+                F.least(F.col("hop"), F.coalesce(F.col("_via_label"), F.col("hop"))).alias("new_label"),
+                "label",
             )
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
+        labels = updated.select("user_id", F.col("new_label").alias("label"))
         if changed == 0:
             return labels
 

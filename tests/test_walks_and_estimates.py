@@ -211,3 +211,16 @@ def test_as_of_with_many_changes_of_one_user(spark):
         else:
             expected[500 + i] = "role_unknown" if roles[i % 4] == "Admin" else "routed"
     assert got == expected
+
+
+def test_device_groups_on_a_long_shuffled_chain(spark):
+    import random
+
+    # Made-up users chained through 63 shared devices, with ids in shuffled
+    # order so the least id sits somewhere in the middle of the chain.
+    names = [f"user{n:03d}" for n in range(64)]
+    random.Random(5).shuffle(names)
+    rows = [(names[i], f"dev{i}") for i in range(63)] + [(names[i + 1], f"dev{i}") for i in range(63)]
+    df = spark.createDataFrame(rows, "user_id string, client_id string")
+    got = {r.user_id: (r.group_id, r.group_size) for r in graph.shared_device_user_groups(df).collect()}
+    assert got == {n: (min(names), 64) for n in names}
