@@ -211,6 +211,12 @@ def _hour_index(ts: F.Column) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
+def _error_partition(ts: F.Column, hours_per_partition: int, client_buckets: int) -> F.Column:
+    """Storage partition of a stored error: its time slice, split further by a client hash bucket."""
+    slice_index = F.floor(_hour_index(ts) / F.lit(hours_per_partition)).cast("int")
+    return slice_index * F.lit(client_buckets) + bucket_of(["client_id"], client_buckets)
+
+
 def brute_force_alerts_stream(
     attempts: DataFrame,
     profiles: DataFrame,
@@ -219,6 +225,8 @@ def brute_force_alerts_stream(
     alerts_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    hours_per_partition: int = 24,
+    client_buckets: int = 1,
 ) -> StreamingQuery:
     """Raise and keep current a brute-force alert per client, incrementally.
 
@@ -231,6 +239,12 @@ def brute_force_alerts_stream(
     the alerts of the touched clients from their hour summaries, one small
     row per active hour. Late rows are handled like any other, and the cost
     of a batch follows the hours it touches, not the clients' history.
+
+    The error table is partitioned by time slices of ``hours_per_partition``
+    hours, each split into ``client_buckets`` hash buckets of the client; a
+    batch reads only the partitions of the slices and clients it touches.
+    Size both to the volume: a day and no split for a few million errors a
+    day, an hour and dozens of buckets for billions.
     """
     profiles = snapshot_at_start(profiles)
     errors_path, hours_path = f"{work_path}/errors", f"{work_path}/hours"
@@ -242,24 +256,33 @@ def brute_force_alerts_stream(
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds several steps; materialise it so the decision plan
+        # behind it runs once.
+        batch = checkpoint(batch)
+        partition = _error_partition(F.col("ts"), hours_per_partition, client_buckets)
         merge_bucketed(
             batch,
             errors_path,
             ["attempt_id"],
             lambda cur, b: cur.unionByName(b).dropDuplicates(["attempt_id"]),
-            bucket=_hour_index(F.col("ts")),
+            bucket=partition,
         )
         hour = _hour_index(F.col("ts"))
         touched = batch.select("client_id", hour.alias("hour")).unionByName(
             batch.select("client_id", (hour - 1).alias("hour"))
         ).distinct()
-        needed_hours = touched.select(F.col("hour").alias("bucket")).unionByName(
-            touched.select((F.col("hour") + 1).alias("bucket"))
+        # Windows starting in a touched hour reach into the next hour.
+        reach = touched.select("client_id", "hour").unionByName(
+            touched.select("client_id", (F.col("hour") + 1).alias("hour"))
+        )
+        slice_of_hour = F.floor(F.col("hour") / F.lit(hours_per_partition)).cast("int")
+        needed = reach.select(
+            (slice_of_hour * F.lit(client_buckets) + bucket_of(["client_id"], client_buckets)).alias("bucket")
         ).distinct()
         stored = (
             spark.read.schema("client_id string, attempt_id long, ts timestamp, bucket int")
             .parquet(errors_path)
-            .join(needed_hours, "bucket", "left_semi")
+            .join(needed, "bucket", "left_semi")
             .join(touched.select("client_id").distinct(), "client_id", "left_semi")
         )
         counted = burst_counts(stored.select("client_id", "ts")).withColumn("hour", _hour_index(F.col("ts")))
