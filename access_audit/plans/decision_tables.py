@@ -56,13 +56,13 @@ def write_decisions(
 
 
 def by_day(decisions: DataFrame) -> DataFrame:
-    """Decisions with their UTC ``day``, range-partitioned on (day, attempt_id).
+    """Decisions with their UTC ``day``, rebalanced by day for a partitioned write.
 
-    Each write task then holds a contiguous slice of days and writes one or
-    two day folders, instead of one small file for every day it happens to
-    hold.
+    Each write task then holds one day (AQE splits a busy day over several
+    tasks and packs quiet days together) and writes one folder, instead of
+    one small file for every day it happens to hold.
     """
-    return decisions.withColumn("day", utc_date(F.col("ts"))).repartitionByRange("day", "attempt_id")
+    return decisions.withColumn("day", utc_date(F.col("ts"))).hint("rebalance", "day")
 
 
 def read_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:

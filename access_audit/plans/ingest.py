@@ -31,11 +31,12 @@ def ingest_attempts(spark: SparkSession, raw_path: str, clean_path: str, quarant
     raw = spark.read.schema(schemas.ATTEMPTS).parquet(raw_path)
     raw.where(~attempt_is_keyed()).write.mode("overwrite").parquet(quarantine_path)
     keyed = raw.select(*schemas.ATTEMPT_COLUMNS).where(attempt_is_keyed()).withColumn("day", utc_date(F.col("ts")))
-    # Range-partitioning on (day, attempt_id) puts all copies of an attempt in
-    # one task and gives each task a contiguous slice of days, so the
-    # whole-row dedup (copies are identical) needs no second shuffle and each
-    # task writes one or two day folders instead of a file for every day.
-    clean = keyed.repartitionByRange("day", "attempt_id").distinct()
+    # The whole-row dedup (copies are identical) merges copies map-side, so
+    # even an attempt delivered a huge number of times ships only one row per
+    # input split. Rebalancing by day then gives each write task one or two
+    # day folders instead of a file for every day, with AQE splitting a hot
+    # day over several tasks.
+    clean = keyed.distinct().hint("rebalance", "day")
     clean.write.mode("overwrite").partitionBy("day").parquet(clean_path)
     return read_clean_attempts(spark, clean_path)
 
