@@ -105,3 +105,12 @@ def test_routes_may_be_given_as_a_dict(spark):
     assert sorted(decisions.classify_attempts(a, p, None).collect()) == from_table
     only_admin = {row.attempt_id: row.outcome for row in decisions.classify_attempts(a, p, {"admin": "admin.html"}).collect()}
     assert only_admin[1] == "role_unknown" and only_admin[3] == "routed"
+
+
+def test_command_line_finds_only_jobs():
+    from access_audit.__main__ import _job
+
+    assert _job("classify_attempts") is not None
+    assert _job("latest_sessions_stream") is not None
+    assert _job("busiest_user_id") is None
+    assert _job("no_such_job") is None
