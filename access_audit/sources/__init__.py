@@ -1,0 +1 @@
+"""Readers of the audit tables, always with declared schemas."""
