@@ -114,3 +114,24 @@ def test_command_line_finds_only_jobs():
     assert _job("latest_sessions_stream") is not None
     assert _job("busiest_user_id") is None
     assert _job("no_such_job") is None
+
+
+def test_decision_properties_on_dirty_data(spark):
+    from pyspark.sql import functions as F
+
+    from access_audit.sources.tables import AuditTables
+    from conftest import data_dir
+
+    t = AuditTables(spark, data_dir("odd"))
+    d = decisions.classify_attempts(t.attempts, t.profiles, t.role_routes).cache()
+    distinct_ids = t.attempts.select("attempt_id").distinct().count()
+    assert d.count() == distinct_ids == d.select("attempt_id").distinct().count()
+    assert d.where(F.col("destination").isNotNull() != (F.col("outcome") == "routed")).count() == 0
+    assert d.where(F.col("signed_out") != F.col("outcome").isin(*decisions.SIGNED_OUT)).count() == 0
+    assert d.where(F.col("session_written") != F.col("outcome").isin(*decisions.SESSION_WRITTEN)).count() == 0
+    assert {r.outcome for r in d.select("outcome").distinct().collect()} <= set(decisions.OUTCOMES)
+    missing = {r.attempt_id for r in lookup.missing_profiles(t.attempts, t.profiles).collect()}
+    assert missing == {r.attempt_id for r in d.where(F.col("outcome") == "profile_missing").collect()}
+    reversed_order = decisions.classify_attempts(t.attempts.orderBy(F.col("attempt_id").desc()).repartition(5), t.profiles, t.role_routes)
+    assert sorted(reversed_order.collect()) == sorted(d.collect())
+    d.unpersist()
