@@ -49,8 +49,8 @@ def test_known_addresses(spark):
         "no-at-sign": False,
         "x@" + "a" * 63 + ".com": True,
         "x@" + "a" * 64 + ".com": False,
-        " a@example.com": False,
-        "a@example.com ": False,
+        "\u00a0a@example.com": False,
+        "a@example.com\u2028": False,
     }
     df = spark.createDataFrame(list(cases.items()), "email string, expected boolean")
     got = df.select("email", "expected", emails.is_valid_email(F.col("email")).alias("valid")).collect()
