@@ -96,3 +96,26 @@ def test_job_matches_sql(spark, odd, job, sql):
     result = job(spark, folder)
     columns = result.columns
     assert_same_rows(rows_of_spark(result, columns), rows_of_duck(con, sql, columns))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.outcome_counts_by_day, r.OUTCOME_COUNTS_BY_DAY_SQL),
+        (jobs.attempts_hour_weekday, r.ATTEMPTS_HOUR_WEEKDAY_SQL),
+        (jobs.reclassify_date_range, RECLASSIFIED_DAYS_SQL),
+        (stream_jobs.daily_active_users_stream, r.DAILY_ACTIVE_USERS_SQL),
+    ],
+    ids=["outcome_counts_by_day", "attempts_hour_weekday", "reclassify_date_range", "daily_active_users_stream"],
+)
+def test_calendar_results_ignore_the_session_time_zone(spark, odd, job, sql):
+    folder, con = odd
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        result = job(spark, folder)
+        columns = result.columns
+        actual = rows_of_spark(result, columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(actual, rows_of_duck(con, sql, columns))
