@@ -45,6 +45,7 @@ def merge_bucketed(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
     bucket: F.Column | None = None,
+    materialize: bool = True,
 ) -> None:
     """Merge ``batch`` into the table at ``table_path``.
 
@@ -57,7 +58,8 @@ def merge_bucketed(
     writes the new buckets to a staging folder and swaps them in at commit,
     so reading the old buckets in the same job is safe. The batch is
     checkpointed first because it is used twice (to find the touched buckets
-    and to merge).
+    and to merge); pass ``materialize=False`` when it is already cheap to
+    read again, such as a filter over a checkpointed frame.
     """
     spark = batch.sparkSession
     columns = batch.columns
@@ -68,7 +70,9 @@ def merge_bucketed(
     if existing is None:
         merged = combine(batch.limit(0), batch)
     else:
-        staged = checkpoint(batch.withColumn("bucket", bucket.cast("int")))
+        staged = batch.withColumn("bucket", bucket.cast("int"))
+        if materialize:
+            staged = checkpoint(staged)
         touched = staged.select("bucket").distinct()
         current = existing.join(touched, "bucket", "left_semi").select(*columns)
         merged = combine(current, staged.select(*columns))

@@ -112,7 +112,9 @@ def _keep_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_sessions(current.unionByName(batch))
 
 
-def upsert_latest_sessions(sessions_batch: DataFrame, table_path: str, buckets: int = SESSION_BUCKETS) -> DataFrame:
+def upsert_latest_sessions(
+    sessions_batch: DataFrame, table_path: str, buckets: int = SESSION_BUCKETS, materialize: bool = True
+) -> DataFrame:
     """Merge one batch of session records into the per-client sessions table.
 
     A client not yet present is inserted; a present client's row is replaced
@@ -123,7 +125,12 @@ def upsert_latest_sessions(sessions_batch: DataFrame, table_path: str, buckets:
     after the merge.
     """
     merge_bucketed(
-        sessions_batch.select(*SESSION_COLUMNS), table_path, ["client_id"], _keep_latest, buckets
+        sessions_batch.select(*SESSION_COLUMNS),
+        table_path,
+        ["client_id"],
+        _keep_latest,
+        buckets,
+        materialize=materialize,
     )
     return read_sessions_table(sessions_batch.sparkSession, table_path)
 

@@ -130,7 +130,7 @@ def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str |
     months = [r[0] for r in records.select("_month").distinct().orderBy("_month").collect()]
     for start in months:
         batch = records.where(F.col("_month") == F.lit(start)).drop("_month")
-        decision_tables.upsert_latest_sessions(batch, table_path)
+        decision_tables.upsert_latest_sessions(batch, table_path, materialize=False)
     if not months:
         return records.drop("_month")
     return decision_tables.read_sessions_table(spark, table_path)
