@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_audit.llm import fingerprints, language
+from access_audit.llm import fingerprints, language, near_duplicates
 from access_audit.sources.tables import table_path
 
 
@@ -23,6 +23,11 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of each document, and whether the document stays."""
+    return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, and how it answers to exchanging half of the text."""
     return fingerprints.edit_sensitivity(read(spark, tables_dir, "documents"))
