@@ -6,17 +6,19 @@ linked documents form groups.
 
 1. One pass over the texts sketches each document: its set size, a 128-bit
    digest of the set, band keys for candidate search and a signature that keeps
-   four low bits of each of 128 minima.
+   four low bits of each of 256 minima.
 2. Documents with the same set form a class; only its least ``doc_id`` goes on,
    so thousands of exact copies cost one row.
-3. Documents with a common band key are candidates. Each is compared with the
-   first document of its buckets; the signatures' bit counts, corrected for
-   chance agreement, choose the most similar one, and the full sets confirm it.
-4. In buckets that still hold several groups, the documents outside the first
-   one's group are compared with all members of other groups. Signatures sift
-   these pairs inside the join, and again the full sets decide.
-
-So a large group costs about one comparison for each member, while no pair of
+3. Documents with a common band key are candidates. Every bucket has a random
+   member as its pivot, and each document is compared with the pivots of its
+   buckets. By the signatures' bit counts, corrected for chance agreement, a few
+   likely ones are chosen at random, and the full sets confirm them. A few random
+   links for each member suffice to hold a large group together.
+4. In buckets that still hold several groups, the documents outside the pivot's
+   group are compared with all members of other groups. Signatures sift these
+   pairs inside the join, and again the full sets decide.
+
+So a large group costs a few comparisons for each member, while no pair of
 candidates from different groups is left undecided.
 """
 
@@ -36,11 +38,14 @@ from access_audit.operators.graph import connected_users
 
 SHINGLE_WORDS = 5
 PERCENT_ALIKE = 75
-MINIMA = 128
+MINIMA = 256
 BAND_SIZE = 3  # minima in a band key; 24 bands miss a link at the threshold about twice in a million
 BANDS = 24
-# Candidates whose estimated likeness is this far below the threshold (five standard errors) are not confirmed.
-ESTIMATE_MARGIN = 0.20
+# Candidates whose estimated likeness is this far below the threshold (over three standard errors) are not confirmed.
+ESTIMATE_MARGIN = 0.10
+# Links tried for each document before groups are compared, and the estimate from which one is likely to hold.
+FIRST_LINKS = 3
+LIKELY = 0.80
 
 _random = np.random.default_rng(15485863)
 _FACTORS = _random.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -156,7 +161,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "representatives",
     )
     banded = reps.select("rep", F.explode("bands").alias("bucket"))
-    pivots = banded.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.max("rep").alias("last")).where("pivot < last")
+    pivots = (
+        banded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "rep"), "rep"))["rep"].alias("pivot"), F.count(F.lit(1)).alias("size"))
+        .where("size > 1")
+    )
     shared = store(banded.join(pivots.select("bucket", "pivot"), "bucket"), "buckets")
 
     signatures = reps.select("rep", "signature")
@@ -166,9 +174,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .join(signatures, "rep").join(of_pivot, "pivot")
         .withColumn("alike", estimated_likeness(F.col("signature"), F.col("pivot_signature")))
         .where(F.col("alike") >= floor)
-        .groupBy("rep").agg(F.max_by("pivot", F.struct("alike", -F.col("pivot"))).alias("pivot"))
+        .withColumn("place", F.when(F.col("alike") < LIKELY, 2 - F.col("alike")).otherwise(F.abs(F.xxhash64("rep", "pivot")) / 2.0**63))
+        .groupBy("rep").agg(F.slice(F.array_sort(F.collect_list(F.struct("place", "pivot"))), 1, FIRST_LINKS)["pivot"].alias("pivots"))
+        .select("rep", F.explode("pivots").alias("pivot"))
     )
-    tried = store(nearest.select(F.col("pivot").alias("a"), F.col("rep").alias("b")), "first-pairs")
+    tried = store(nearest.select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct(), "first-pairs")
     links = store(_confirmed(tried, docs), "first-links")
     labels = _groups(links)
 
