@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_audit.llm import fingerprints, language, near_duplicates
+from access_audit.llm import fingerprints, language, near_duplicates, url_rules
 from access_audit.sources.tables import table_path
 
 
+# Which pages a crawl keeps: host, start of the path, verdict.
+PAGE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -23,6 +33,12 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of each page's url."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read(spark, tables_dir, "pages"), rules)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near duplicates of each document, and whether the document stays."""
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
