@@ -7,10 +7,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_audit.llm import fingerprints, language, near_duplicates, url_rules
+from access_audit.llm import contamination, fingerprints, language, lines, near_duplicates, packing, pieces, toxicity, url_rules
 from access_audit.sources.tables import table_path
 
 
@@ -44,11 +46,47 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document before and after dropping those that ten documents share, and a digest of the rest."""
+    cleaned = lines.drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 2048 ids that hold every document."""
+    return packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of SentencePiece ids of each document, and digests of the ids and of the text decoded from them."""
+    return pieces.encoding_digests(read(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least three quarters of a benchmark item."""
+    return contamination.contained_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, and how it answers to exchanging half of the text."""
     return fingerprints.edit_sensitivity(read(spark, tables_dir, "documents"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document; fold 0 of 5 is held out of training."""
+    documents = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").where(fold("doc_id", 5) != 0)
+    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(documents, model)
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document; fold 1 of 3 is held out of training."""
     documents = read(spark, tables_dir, "documents")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from access_audit.runtime import new_work_path
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, *partition_columns: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it from there.
 
     The result survives lost executors, is computed once however often it is
     used, and has a known size for Spark to plan joins with.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_columns).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
