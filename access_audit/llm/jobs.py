@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_audit.llm import contamination, fingerprints, language, lines, near_duplicates, packing, pieces, toxicity, url_rules
+from access_audit.llm import contamination, fingerprints, language, lines, near_duplicates, packing, pieces, repeats, toxicity, url_rules
 from access_audit.sources.tables import table_path
 
 
@@ -52,6 +52,15 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return cleaned.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that also stand in an earlier document, in runs of 50 or more, and a digest of the rest."""
+    cut = repeats.remove_repeats(read(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -92,5 +101,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     model = language.train(documents.where(~held_out))
-    predicted = language.predict_language(documents, model)
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return language.with_language(documents, model).select("doc_id", held_out.alias("held_out"), "language.*")

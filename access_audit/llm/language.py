@@ -15,10 +15,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from access_audit.llm.text import slices, utf8
 
@@ -132,30 +132,22 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel([str(x) for x in languages], code, weights)
 
 
-def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` of every document, from its whole text alone.
+def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``documents`` with a column ``language`` (lang_pred, score, ambiguous), from each whole text alone.
 
     ``lang_pred`` is ``und`` and ``score`` 0 for null texts and texts without a
-    letter. ``ambiguous`` marks texts for which the runner-up languages together are at
-    least as likely as the chosen one.
+    letter. ``ambiguous`` marks texts for which the other languages together are more
+    likely than the chosen one. A column ``language`` that is there already is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_rows=_SLICE_ROWS):
-            langs, scores = shared.value.predict(batch.column("text"))
-            known = np.array([x != UNKNOWN for x in langs], bool)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(known & (scores < AMBIGUOUS_BELOW))],
-                names=["doc_id", "lang_pred", "score", "ambiguous"],
-            )
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
+        parts = [shared.value.predict(part.column("text")) for part in slices([whole], max_rows=_SLICE_ROWS)]
+        langs = [lang for part, _ in parts for lang in part]
+        scores = np.concatenate([score for _, score in parts]) if parts else np.zeros(0)
+        unsure = (scores < AMBIGUOUS_BELOW) & np.array([lang != UNKNOWN for lang in langs], bool)
+        return pd.DataFrame({"lang_pred": langs, "score": scores, "ambiguous": unsure})
 
-    schema = T.StructType(
-        [
-            documents.schema["doc_id"],
-            T.StructField("lang_pred", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("ambiguous", T.BooleanType()),
-        ]
-    )
-    return documents.select("doc_id", "text").mapInArrow(predict, schema)
+    udf = F.pandas_udf(predict, "struct<lang_pred: string, score: double, ambiguous: boolean>")
+    return documents.withColumn("language", udf("text"))
