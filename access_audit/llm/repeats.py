@@ -14,8 +14,9 @@ hence all copies of the string choose the same anchor.
 3. In each interval, every occurrence outside its least document is marked, and
    the marked bytes are cut from the texts.
 
-Numbers move between the steps as packed arrays, one row for a bucket and task,
-since a row for each of billions of anchors would cost more than the work itself.
+Numbers move between the steps as compressed arrays, one row for a bucket and
+slice of a task, since a row for each of billions of anchors would cost more than
+the work itself. Texts are compressed too before they are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,38 @@ def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordB
     numbers, first = np.unique(bucket[order], return_index=True)
     parts = {name: np.split(values[order], first[1:]) if len(numbers) else [] for name, values in columns.items()}
     return pa.RecordBatch.from_arrays(
-        [pa.array(numbers, pa.int64()), *(pa.array([p.tobytes() for p in part], pa.binary()) for part in parts.values())],
+        [pa.array(numbers, pa.int64()), *(pa.array([zstandard.compress(p.tobytes()) for p in part], pa.binary()) for part in parts.values())],
         names=["bucket", *columns],
     )
 
 
 def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.frombuffer(b"".join(map(zstandard.decompress, table.column(name).to_pylist())), kind)
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row for each document, with its places."""
-    batch = _by_bucket(docs, {"places": places.astype(np.int32)})
-    return pa.Table.from_batches([batch]).rename_columns(["doc_id", "places"])
+def _runs(docs: np.ndarray, places: np.ndarray, reach: int) -> pa.Table:
+    """For each document the runs of its places, as start and end; places at most ``reach`` apart are one run."""
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order].astype(np.int64)
+    breaks = np.flatnonzero((np.diff(docs) != 0) | (np.diff(places) > reach)) + 1
+    first = np.concatenate([[0], breaks]).astype(np.int64)[: len(docs)]
+    last = np.concatenate([breaks, [len(docs)]])[: len(first)] - 1
+    return pa.table({"doc_id": docs[first], "start": places[first], "end": places[last]})
+
+
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        texts = [zstandard.compress((text or "").encode()) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "packed"])
+
+
+def _expanded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with a column ``text`` again, a few hundred documents at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            texts = pa.array([zstandard.decompress(text) for text in part.column("packed").to_pylist()], pa.large_binary())
+            yield from slices([part.append_column("text", texts.cast(pa.large_string()))])
 
 
 def _find_anchors(length: int, buckets: int) -> Callable:
@@ -100,7 +121,8 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(first, len(order)))
     several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
     shared = order[np.repeat(several, sizes)]
-    return _by_document(docs[shared], places[shared])
+    batch = _by_bucket(docs[shared], {"places": places[shared]})
+    return pa.Table.from_batches([batch]).rename_columns(["doc_id", "places"])
 
 
 def _cut_surroundings(length: int, buckets: int) -> Callable:
@@ -108,13 +130,13 @@ def _cut_surroundings(length: int, buckets: int) -> Callable:
     before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _expanded(batches):
             data, offsets = utf8(batch.column("text"))
             starts, anchor, hashes = anchors(data, offsets, length)
             shared = np.zeros(len(data) + 1, bool)
             for base, parts in zip(offsets, batch.column("places").to_pylist()):
                 for part in parts:
-                    shared[base + np.frombuffer(part, "i4")] = True
+                    shared[base + np.frombuffer(zstandard.decompress(part), "i4")] = True
             wanted = shared[anchor]
             starts, anchor = starts[wanted], anchor[wanted]
             if not len(anchor):
@@ -132,7 +154,7 @@ def _cut_surroundings(length: int, buckets: int) -> Callable:
                     "around": around,
                     "docs": docs,
                     "places": (place - before - offsets[row]).astype(np.int32),
-                    "spans": np.column_stack([starts[first], starts[last]]).astype(np.int64) - (place - before)[:, None],
+                    "spans": (np.column_stack([starts[first], starts[last]]) - (place - before)[:, None]).astype(np.int16),
                 },
             )
 
@@ -154,7 +176,7 @@ def _repeated_strings(length: int) -> Callable:
     def find(table: pa.Table) -> pa.Table:
         docs, places = _joined(table, "docs", "i8"), _joined(table, "places", "i4")
         around = _joined(table, "around", "u1").reshape(len(docs), -1)
-        spans = _joined(table, "spans", "i8").reshape(-1, 2)
+        spans = _joined(table, "spans", "i2").reshape(-1, 2)
         views = np.lib.stride_tricks.sliding_window_view(around, length, axis=1)
         found_docs, found_places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         # Equal strings have their anchor at the same distance, so each distance has a suffix array of its own.
@@ -168,28 +190,28 @@ def _repeated_strings(length: int) -> Callable:
             repeated = members[docs[members] > least]
             found_docs.append(docs[repeated])
             found_places.append(places[repeated] + np.int32(shift))
-        return _by_document(np.concatenate(found_docs), np.concatenate(found_places))
+        return _runs(np.concatenate(found_docs), np.concatenate(found_places), length)
 
     return find
 
 
 def _cut_repeats(length: int) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _expanded(batches):
             data, offsets = utf8(batch.column("text"))
             rows = []
-            for begin, end, parts in zip(offsets[:-1], offsets[1:], batch.column("places").to_pylist()):
+            for begin, end, runs in zip(offsets[:-1], offsets[1:], batch.column("runs").to_pylist()):
                 text = data[begin:end]
-                if not parts:
-                    rows.append((len(text), text.tobytes(), []))
-                    continue
-                places = np.unique(np.concatenate([np.frombuffer(p, "i4") for p in parts]))
-                opens = places[np.concatenate([[True], np.diff(places) > length])]
-                closes = places[np.concatenate([np.diff(places) > length, [True]])] + length
                 keep = np.ones(len(text), bool)
-                for a, b in zip(opens, closes):
-                    keep[a:b] = False
-                rows.append((len(text), text[keep].tobytes(), [{"start": int(a), "end": int(b)} for a, b in zip(opens, closes)]))
+                spans: list[dict[str, int]] = []
+                for run in sorted(runs or [], key=lambda run: run["start"]):
+                    first, last = run["start"], run["end"] + length
+                    keep[first:last] = False
+                    if spans and first <= spans[-1]["end"]:
+                        spans[-1]["end"] = max(spans[-1]["end"], last)
+                    else:
+                        spans.append({"start": first, "end": last})
+                rows.append((len(text), text[keep].tobytes(), spans))
             sizes, kept, spans = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -217,17 +239,16 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
         raise ValueError(f"length must be more than {ANCHOR_BYTES}")
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    by_document = "doc_id bigint, places binary"
-
-    def collected(places: DataFrame) -> DataFrame:
-        return places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    packed = docs.mapInArrow(_compressed, "doc_id bigint, packed binary")
 
     found = docs.mapInArrow(_find_anchors(length, buckets), "bucket bigint, keys binary, docs binary, places binary")
-    shared = store(found.groupBy("bucket").applyInArrow(_shared_anchors, by_document), "shared-anchors")
-    around = docs.join(collected(shared), "doc_id").mapInArrow(
+    shared = store(found.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, places binary"), "shared-anchors")
+    places = shared.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    around = packed.join(places, "doc_id").mapInArrow(
         _cut_surroundings(length, buckets), "bucket bigint, around binary, docs binary, places binary, spans binary"
     )
-    repeated = store(around.groupBy("bucket").applyInArrow(_repeated_strings(length), by_document), "repeated-strings")
-    return docs.join(collected(repeated), "doc_id", "left").mapInArrow(
+    repeated = store(around.groupBy("bucket").applyInArrow(_repeated_strings(length), "doc_id bigint, start bigint, end bigint"), "repeated-runs")
+    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    return packed.join(runs, "doc_id", "left").mapInArrow(
         _cut_repeats(length), "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
     )
