@@ -24,9 +24,10 @@ HANDLER_STRIP_CHARS = (
 # The browser's email syntax: LOCAL@LABEL(.LABEL)* where LABEL is 1 to 63
 # letters, digits or hyphens that neither starts nor ends with a hyphen.
 # \A and \z anchor the whole string; Java's $ would also match before a
-# trailing line separator such as U+2028.
+# trailing line separator such as U+2028. The last repetition is possessive
+# (*+), so a domain of many thousand labels needs no stack for going back.
 _LABEL = r"[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
-EMAIL_PATTERN = r"\A[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+@" + _LABEL + r"(?:\." + _LABEL + r")*\z"
+EMAIL_PATTERN = r"\A[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+@" + _LABEL + r"(?:\." + _LABEL + r")*+\z"
 
 
 def form_value(email: Column) -> Column:

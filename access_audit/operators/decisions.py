@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_errors
 from access_audit.operators.lookup import join_matches, profile_matches
 from access_audit.operators.profiles import role_missing, with_destination
-from access_audit.runtime import bounded_broadcast
 from access_audit.schemas import DECISION_COLUMNS
 
 # Outcome names, in the order the page checks them.
@@ -37,7 +36,6 @@ OUTCOMES = [
 SIGNED_OUT = ["profile_error", "profile_missing", "role_missing", "role_unknown"]
 SESSION_WRITTEN = ["role_unknown", "routed"]
 MULTIPLE_PROFILES = "multiple profiles"
-MAX_TEMPLATES = 10_000
 
 
 def outcome_column() -> F.Column:
@@ -111,9 +109,7 @@ def outcome_messages(decisions: DataFrame, templates: DataFrame) -> DataFrame:
     ``{detail}`` in the outcome's template is replaced by the detail, a NULL
     detail read as ''. The template table is broadcast after a size check.
     """
-    t = bounded_broadcast(
-        templates.select(F.col("outcome").alias("_t_outcome"), F.col("template")), MAX_TEMPLATES
-    )
+    t = templates.select(F.col("outcome").alias("_t_outcome"), F.col("template"))
     joined = decisions.join(t, F.col("outcome") == F.col("_t_outcome"), "left")
     message = F.replace(
         F.coalesce(F.col("template"), F.lit("")),

@@ -14,7 +14,7 @@ def _chars_sql(chars: str) -> str:
 
 
 # RE2 matches the whole value with regexp_full_match, so the \A \z anchors go.
-_PATTERN_SQL = EMAIL_PATTERN[2:-2].replace("'", "''")
+_PATTERN_SQL = EMAIL_PATTERN[2:-2].replace(")*+", ")*").replace("'", "''")
 
 EMAIL_FORMS_SQL = f"""
   SELECT *,

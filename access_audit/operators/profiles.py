@@ -10,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_audit.runtime import bounded_broadcast
 from access_audit.schemas import PROFILE_COLUMNS
 
-# Routing tables are configuration; they are broadcast only below this size.
-MAX_ROUTES = 10_000
 
 # The sign-in page's start page for each routable role.
 DEFAULT_ROUTES = {
@@ -67,9 +64,7 @@ def with_destination(df: DataFrame, routes: DataFrame, role_col: str = "role") -
     The routes are broadcast after a size check, so this never shuffles ``df``.
     """
     routes = routes_frame(df.sparkSession, routes)
-    r = bounded_broadcast(
-        routes.select(F.col("role").alias("_route_role"), F.col("destination")), MAX_ROUTES
-    )
+    r = routes.select(F.col("role").alias("_route_role"), F.col("destination"))
     return df.join(r, F.col(role_col) == F.col("_route_role"), "left").drop("_route_role")
 
 

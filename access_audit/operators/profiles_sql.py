@@ -1,6 +1,5 @@
 """Plain-SQL statements of the profile jobs (DuckDB dialect), for checking them."""
 
-from access_audit.operators.decisions_sql import AUTHENTICATED_CTE
 
 PROFILES_SCAN_SQL = "SELECT id, full_name, email, role FROM profiles"
 
@@ -59,8 +58,6 @@ SELECT lower(email) AS email_lower, count(DISTINCT id) AS id_count, count(*) AS
 FROM profiles WHERE id IS NOT NULL AND email IS NOT NULL AND email <> ''
 GROUP BY lower(email) HAVING count(DISTINCT id) >= 2"""
 
-# The point lookup for the user with the most authenticated attempts (ties:
-# least id), the id the profile lookup job uses when none is given.
-PROFILES_OF_BUSIEST_USER_SQL = AUTHENTICATED_CTE + """,
-busiest AS (SELECT user_id FROM authenticated GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
-SELECT id, full_name, email, role FROM profiles WHERE id = (SELECT user_id FROM busiest)"""
+# The point lookup for the least id, which the profile lookup job uses when none is given.
+PROFILES_OF_LEAST_ID_SQL = """
+SELECT id, full_name, email, role FROM profiles WHERE id = (SELECT min(id) FROM profiles)"""

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from access_audit.functions.time import MICROS_PER_HOUR
-from access_audit.operators.profiles import MAX_ROUTES, routes_frame
+from access_audit.operators.profiles import routes_frame
 from access_audit.operators.sequence import ordered_neighbours
-from access_audit.runtime import bounded_broadcast
 from access_audit.schemas import SESSION_COLUMNS
 
 
@@ -71,7 +70,7 @@ def latest_sessions(sessions: DataFrame) -> DataFrame:
 def stale_role_sessions(latest: DataFrame, routes: DataFrame) -> DataFrame:
     """Latest sessions whose stored role has no route."""
     routes = routes_frame(latest.sparkSession, routes)
-    routable = bounded_broadcast(routes.select(F.col("role").alias("_route_role")), MAX_ROUTES)
+    routable = routes.select(F.col("role").alias("_route_role"))
     return latest.join(routable, F.col("user_role") == F.col("_route_role"), "left_anti").select(*SESSION_COLUMNS)
 
 

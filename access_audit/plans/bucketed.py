@@ -2,20 +2,26 @@
 
 Plain Parquet has no MERGE statement. A keyed table is therefore stored
 partitioned by ``bucket = pmod(xxhash64(key), buckets)``; a merge reads only
-the buckets its batch touches (partition pruning through a semi-join),
-combines them with the batch, and replaces exactly those buckets with dynamic
-partition overwrite. The cost of a merge grows with the batch, not with the
-table.
+the buckets its batch touches, combines them with the batch and writes them as
+new copies. The cost of a merge grows with the batch, not with the table.
+
+A merge never changes what is stored. Its copies become valid by one last, small
+write to the table's log (``commits``), and readers take the newest valid copy of
+each bucket. A job that stops at any point thus leaves the table as it was, and
+running the batch again completes it. Superseded copies stay until the owner of
+the table deletes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from access_audit.runtime import checkpoint
 
@@ -26,7 +32,7 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none yet.
 
     With a ``schema`` no job is needed to infer it from the file footers.
@@ -38,6 +44,22 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return None
 
 
+_COMMITS = "sequence bigint, version string, bucket int, columns string"
+
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Rows and ``bucket`` of a table kept by :func:`merge_bucketed`, or None before its first merge."""
+    commits = read_if_exists(spark, f"{table_path}/commits", _COMMITS)
+    first = commits.select("columns").first() if commits is not None else None
+    if first is None:
+        return None
+    schema = StructType.fromJson(json.loads(first.columns))
+    stored = StructType([*schema.fields, StructField("version", StringType()), StructField("bucket", IntegerType())])
+    newest = commits.where("bucket is not null").groupBy("bucket").agg(F.max_by("version", "sequence").alias("version"))
+    rows = spark.read.schema(stored).parquet(f"{table_path}/rows")
+    return rows.join(newest, ["version", "bucket"]).select(*schema.fieldNames(), "bucket")
+
+
 def merge_bucketed(
     batch: DataFrame,
     table_path: str,
@@ -54,37 +76,47 @@ def merge_bucketed(
 
     ``combine(current, batch)`` receives the stored rows of the touched
     buckets and the batch (both without the bucket column) and returns the
-    rows those buckets must hold afterwards. Dynamic partition overwrite
-    writes the new buckets to a staging folder and swaps them in at commit,
-    so reading the old buckets in the same job is safe. The batch is
-    checkpointed first because it is used twice (to find the touched buckets
-    and to merge); pass ``materialize=False`` when it is already cheap to
-    read again, such as a filter over a checkpointed frame.
+    rows those buckets must hold afterwards. The batch is checkpointed first
+    because it is used twice (to find the touched buckets and to merge); pass
+    ``materialize=False`` when it is already cheap to read again, such as a
+    filter over a checkpointed frame.
     """
     spark = batch.sparkSession
     columns = batch.columns
     if bucket is None:
         bucket = bucket_of(keys, buckets)
-    stored_schema = StructType([*batch.schema.fields, StructField("bucket", IntegerType(), True)])
-    existing = read_if_exists(spark, table_path, stored_schema)
+    staged = batch.withColumn("bucket", bucket.cast("int"))
+    if materialize:
+        staged = checkpoint(staged)
+    touched = staged.select("bucket").distinct()
+    existing = read_merged(spark, table_path)
     if existing is None:
-        merged = combine(batch.limit(0), batch)
+        merged = combine(staged.select(*columns).limit(0), staged.select(*columns))
     else:
-        staged = batch.withColumn("bucket", bucket.cast("int"))
-        if materialize:
-            staged = checkpoint(staged)
-        touched = staged.select("bucket").distinct()
-        current = existing.join(touched, "bucket", "left_semi").select(*columns)
-        merged = combine(current, staged.select(*columns))
-    # One shuffle on the bucket lets each write task hold whole buckets, so a
-    # bucket is written as one file rather than one file per task.
+        merged = combine(existing.join(touched, "bucket", "left_semi").select(*columns), staged.select(*columns))
+    version = f"v{uuid.uuid4().hex}"
+    # Rebalancing lets a write task hold whole buckets, and splits the large ones.
+    (
+        merged.withColumns({"version": F.lit(version), "bucket": bucket.cast("int")})
+        .hint("rebalance", "bucket")
+        .write.mode("append")
+        .partitionBy("version", "bucket")
+        .parquet(f"{table_path}/rows")
+    )
+    commits = read_if_exists(spark, f"{table_path}/commits", _COMMITS)
+    last = commits.agg(F.max("sequence")).first()[0] if commits is not None else None
+    # A row without a bucket records the columns even if the batch is empty.
     (
-        merged.withColumn("bucket", bucket.cast("int"))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
+        touched.unionByName(spark.createDataFrame([(None,)], "bucket int"))
+        .select(
+            F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
+            F.lit(version).alias("version"),
+            "bucket",
+            F.lit(batch.schema.json()).alias("columns"),
+        )
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(f"{table_path}/commits")
     )
 
 

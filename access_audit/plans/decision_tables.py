@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from access_audit.functions.time import utc_date
 from access_audit.operators.decisions import decide
 from access_audit.operators.sessions import latest_sessions, records_from_decided
-from access_audit.plans.bucketed import merge_bucketed
+from access_audit.plans.bucketed import merge_bucketed, read_merged
 from access_audit.runtime import checkpoint
-from access_audit.schemas import DECISION_COLUMNS, SESSION_COLUMNS
+from access_audit.schemas import DECISION_COLUMNS, DECISIONS, DECISIONS_BY_DAY, SESSION_COLUMNS
 
 SESSION_BUCKETS = 64
 
@@ -66,7 +66,7 @@ def by_day(decisions: DataFrame) -> DataFrame:
 
 
 def read_decisions(spark: SparkSession, decisions_path: str) -> DataFrame:
-    return spark.read.parquet(decisions_path).select(*DECISION_COLUMNS)
+    return spark.read.schema(DECISIONS_BY_DAY).parquet(decisions_path).select(*DECISION_COLUMNS)
 
 
 def _day_bounds(first_day: dt.date, last_day: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -102,7 +102,18 @@ def reclassify_date_range(
         .parquet(decisions_path)
     )
     spark = attempts.sparkSession
-    stored = spark.read.parquet(decisions_path)
+    # Dynamic overwrite leaves days without new rows alone; they must become empty too.
+    filled = {row.day for row in in_range.select(utc_date(F.col("ts")).alias("day")).distinct().collect()}
+    for offset in range((last_day - first_day).days + 1):
+        day = first_day + dt.timedelta(days=offset)
+        if day not in filled:
+            (
+                spark.createDataFrame([], DECISIONS)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .parquet(f"{decisions_path}/day={day}")
+            )
+    stored = spark.read.schema(DECISIONS_BY_DAY).parquet(decisions_path)
     return stored.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day))).select(
         *DECISION_COLUMNS
     )
@@ -136,4 +147,4 @@ def upsert_latest_sessions(
 
 
 def read_sessions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*SESSION_COLUMNS)
+    return read_merged(spark, table_path).select(*SESSION_COLUMNS)

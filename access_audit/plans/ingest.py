@@ -42,7 +42,7 @@ def ingest_attempts(spark: SparkSession, raw_path: str, clean_path: str, quarant
 
 
 def read_clean_attempts(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*schemas.ATTEMPT_COLUMNS)
+    return spark.read.schema(schemas.ATTEMPTS).parquet(clean_path).select(*schemas.ATTEMPT_COLUMNS)
 
 
 def clean_profile_changes(raw: DataFrame) -> DataFrame:

@@ -180,24 +180,12 @@ def profiles_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.profiles_scan(AuditTables(spark, tables_dir).profiles)
 
 
-def busiest_user_id(authenticated: DataFrame) -> str | None:
-    """The user with the most authenticated attempts (ties: least id), or None."""
-    row = (
-        authenticated.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("user_id"))
-        .select("user_id")
-        .first()
-    )
-    return row[0] if row else None
-
-
 def profiles_by_id(spark: SparkSession, tables_dir: str, user_id: str | None = None) -> DataFrame:
-    """Profile rows of ``user_id``; by default of the user whose profile the page looks up most often."""
-    t = AuditTables(spark, tables_dir)
+    """Profile rows of ``user_id``; by default of the least id in the table."""
+    profiles = AuditTables(spark, tables_dir).profiles
     if user_id is None:
-        user_id = busiest_user_id(_authenticated(t))
-    return profile_ops.profiles_by_id(t.profiles, user_id)
+        user_id = profiles.agg(F.min("id")).first()[0]
+    return profile_ops.profiles_by_id(profiles, user_id)
 
 
 def missing_roles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from access_audit.operators.decisions import decide
 from access_audit.functions.time import MICROS_PER_HOUR, utc_date
 from access_audit.operators.security import BRUTE_FORCE_THRESHOLD, burst_counts
 from access_audit.operators.sessions import latest_sessions, records_from_decided
-from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_if_exists, replace_by_key
+from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_merged, replace_by_key
 from access_audit.plans.ingest import attempt_is_keyed
 from access_audit.runtime import checkpoint
 
@@ -280,8 +280,7 @@ def brute_force_alerts_stream(
             (slice_of_hour * F.lit(client_buckets) + bucket_of(["client_id"], client_buckets)).alias("bucket")
         ).distinct()
         stored = (
-            spark.read.schema("client_id string, attempt_id long, ts timestamp, bucket int")
-            .parquet(errors_path)
+            read_merged(spark, errors_path)
             .join(needed, "bucket", "left_semi")
             .join(touched.select("client_id").distinct(), "client_id", "left_semi")
         )
@@ -304,10 +303,7 @@ def brute_force_alerts_stream(
         )
         touched_clients = batch.select("client_id").distinct()
         per_client = (
-            spark.read.schema(
-                "client_id string, hour int, errors long, max_in_10min long, first_alert timestamp, bucket int"
-            )
-            .parquet(hours_path)
+            read_merged(spark, hours_path)
             .join(touched_clients.select(bucket_of(["client_id"]).alias("bucket")).distinct(), "bucket", "left_semi")
             .join(touched_clients, "client_id", "left_semi")
             .groupBy("client_id")
@@ -325,7 +321,7 @@ def brute_force_alerts_stream(
 
 def read_merged_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
     """The current rows of a table kept by one of the streams above (empty if none yet)."""
-    table = read_if_exists(spark, table_path)
+    table = read_merged(spark, table_path)
     if table is None:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
     return table.select(*columns)
@@ -358,7 +354,7 @@ def _keep_deciding_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def seed_profile_table(profiles: DataFrame, table_path: str) -> None:
     """Create the versioned profile table from the snapshot unless it already exists."""
-    if read_if_exists(profiles.sparkSession, table_path) is not None:
+    if read_merged(profiles.sparkSession, table_path) is not None:
         return
     seeded = profiles.select(
         *schemas.PROFILE_COLUMNS,
@@ -366,7 +362,7 @@ def seed_profile_table(profiles: DataFrame, table_path: str) -> None:
         F.lit(None).cast("long").alias("_change_id"),
         F.lit(False).alias("_deleted"),
     )
-    seeded.withColumn("bucket", bucket_of(["id"])).write.partitionBy("bucket").parquet(table_path)
+    merge_bucketed(seeded, table_path, ["id"], lambda _, snapshot: snapshot)
 
 
 def apply_profile_changes_stream(
@@ -401,4 +397,4 @@ def apply_profile_changes_stream(
 
 def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current profile rows of a table kept by :func:`apply_profile_changes_stream`."""
-    return spark.read.parquet(table_path).where(~F.col("_deleted")).select(*schemas.PROFILE_COLUMNS)
+    return read_merged(spark, table_path).where(~F.col("_deleted")).select(*schemas.PROFILE_COLUMNS)

@@ -112,7 +112,7 @@ def test_command_line_finds_only_jobs():
 
     assert _job("classify_attempts") is not None
     assert _job("latest_sessions_stream") is not None
-    assert _job("busiest_user_id") is None
+    assert _job("read_table") is None
     assert _job("no_such_job") is None
 
 

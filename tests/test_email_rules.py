@@ -55,3 +55,8 @@ def test_known_addresses(spark):
     df = spark.createDataFrame(list(cases.items()), "email string, expected boolean")
     got = df.select("email", "expected", emails.is_valid_email(F.col("email")).alias("valid")).collect()
     assert all(r.valid == r.expected for r in got), [r.email for r in got if r.valid != r.expected]
+
+
+def test_a_domain_of_very_many_labels_gets_an_answer(spark):
+    emails_in = spark.createDataFrame([("a@" + "b." * 100_000 + "c",), ("a@" + "b." * 100_000,)], "email string")
+    assert [r[0] for r in emails_in.select(emails.is_valid_email(F.col("email"))).collect()] == [True, False]

@@ -39,7 +39,7 @@ CASES = [
     (jobs.ingest_profile_changes, c.INGEST_PROFILE_CHANGES_SQL),
     (jobs.profiles_as_of, c.profiles_as_of_sql(jobs.DEFAULT_AS_OF)),
     (jobs.profiles_scan, p.PROFILES_SCAN_SQL),
-    (jobs.profiles_by_id, p.PROFILES_OF_BUSIEST_USER_SQL),
+    (jobs.profiles_by_id, p.PROFILES_OF_LEAST_ID_SQL),
     (jobs.missing_roles, p.MISSING_ROLES_SQL),
     (jobs.route_roles, p.ROUTE_ROLES_SQL),
     (jobs.unknown_roles, p.UNKNOWN_ROLES_SQL),

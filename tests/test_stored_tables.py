@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from access_audit import schemas
 from access_audit.operators import decisions, sessions
 from access_audit.operators.profiles import profile_issues
 from access_audit.plans import decision_tables, profile_tables
+from access_audit.plans.bucketed import merge_bucketed, read_merged, replace_by_key
 from access_audit.sources.tables import AuditTables
 from compare import assert_same_rows, rows_of_spark
 from conftest import data_dir
@@ -72,3 +74,34 @@ def test_profile_split_writes_clean_and_quarantine(spark):
     assert set(r.issue for r in issues.select("issue").distinct().collect()) <= {
         "null_id", "duplicate_id", "no_account", "missing_role", "unknown_role"
     }
+
+
+def test_a_merge_that_stops_before_its_end_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    rows = [spark.createDataFrame([(k, v) for k in range(20)], "k long, v string") for v in ("old", "new")]
+    keep = replace_by_key(["k"])
+    merge_bucketed(rows[0], table, ["k"], keep, buckets=4)
+
+    def stopping(current, batch):
+        stop = F.when(F.col("k") == 13, F.raise_error(F.lit("stopped"))).otherwise(F.col("v"))
+        return keep(current, batch).withColumn("v", stop.cast("string"))
+
+    with pytest.raises(Exception, match="stopped"):
+        merge_bucketed(rows[1], table, ["k"], stopping, buckets=4)
+    assert sorted((r.k, r.v) for r in read_merged(spark, table).collect()) == [(k, "old") for k in range(20)]
+    merge_bucketed(rows[1], table, ["k"], keep, buckets=4)
+    assert sorted((r.k, r.v) for r in read_merged(spark, table).collect()) == [(k, "new") for k in range(20)]
+
+
+def test_reclassified_days_without_attempts_become_empty(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    t = AuditTables(spark, folder)
+    path, day = str(tmp_path / "decisions"), dt.date(2026, 4, 2)
+    decision_tables.write_decisions(t.attempts, t.profiles, t.role_routes, path, str(tmp_path / "sessions"))
+    before = decision_tables.read_decisions(spark, path).count()
+    attempts = t.attempts.where(F.to_date("ts") != F.lit(day))
+    for _ in range(2):
+        left = decision_tables.reclassify_date_range(attempts, t.profiles, t.role_routes, path, day, day + dt.timedelta(days=1))
+        assert {r.day for r in left.select(F.to_date("ts").alias("day")).distinct().collect()} == {day + dt.timedelta(days=1)}
+    assert decision_tables.read_decisions(spark, path).where(F.to_date("ts") == F.lit(day)).count() == 0
+    assert 0 < decision_tables.read_decisions(spark, path).count() < before
