@@ -15,11 +15,13 @@ linked documents form groups.
    likely ones are chosen at random, and the full sets confirm them. A few random
    links for each member suffice to hold a large group together.
 4. In buckets that still hold several groups, the documents outside the pivot's
-   group are compared with all members of other groups. Signatures sift these
-   pairs inside the join, and again the full sets decide.
+   group are compared with all members of other groups. A bucket is cut into
+   blocks of bounded size, and each task compares two blocks at once: first the
+   signatures, to see which documents have a likely partner at all, then the full
+   sets of those. Only links leave the task, one for a document and other group.
 
-So a large group costs a few comparisons for each member, while no pair of
-candidates from different groups is left undecided.
+So a large group costs a few comparisons for each member, no pair of candidates
+from different groups is left undecided, and no table of pairs is written.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from access_audit.llm.storage import store
@@ -46,6 +48,8 @@ ESTIMATE_MARGIN = 0.10
 # Links tried for each document before groups are compared, and the estimate from which one is likely to hold.
 FIRST_LINKS = 3
 LIKELY = 0.80
+# Most 64-bit numbers (of signatures or shingle sets) in a block of a bucket, on average.
+BLOCK_NUMBERS = 1 << 20
 
 _random = np.random.default_rng(15485863)
 _FACTORS = _random.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -111,25 +115,85 @@ def estimated_likeness(a: Column, b: Column) -> Column:
     return 1 - unequal / MINIMA * (16 / 15)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are alike enough."""
+def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rep`` and ``numbers``, the distinct shingle hashes, of the documents whose ids ``wanted`` lists as ``rep``."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             own = [s.view(np.int64) for s in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.list_(pa.int64()))], names=["rep", "numbers"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = store(
-        documents.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "shingle-sets"
-    )
-    both = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
+    chosen = documents.join(wanted.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return store(chosen.mapInArrow(sets, "rep bigint, numbers array<bigint>"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are alike enough."""
+    full = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("rep")))
+    both = pairs.join(full.select(F.col("rep").alias("a"), F.col("numbers").alias("of_a")), "a").join(
+        full.select(F.col("rep").alias("b"), F.col("numbers").alias("of_b")), "b"
     )
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * common >= PERCENT_ALIKE * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _in_blocks(members: DataFrame) -> GroupedData:
+    """Members of buckets dealt out so that any two of a bucket meet, in groups of two blocks of bounded size.
+
+    ``members`` has ``bucket``, ``rep``, ``label``, ``outside`` and ``numbers``.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum(F.size("numbers")) / BLOCK_NUMBERS).cast("int").alias("blocks"))
+    own = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    met = own.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    return met.groupBy("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+
+
+def _comparisons(group: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row outside the pivot's group, with the rows it is to be compared with: other groups, and the other block if there are two."""
+    label, block = group["label"].to_numpy(), group["block"].to_numpy()
+    two = block.min() != block.max() or group["met"][0].as_py() != block[0]
+    for i in np.flatnonzero(group["outside"].to_numpy()):
+        others = label != label[i]
+        yield i, np.flatnonzero(others & (block != block[i]) if two else others)
+
+
+def _with_likely_partner(group: pa.Table) -> pa.Table:
+    """Rows whose signature is close to that of a row of another group."""
+    signatures = group["numbers"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(group.num_rows, -1)
+    most_unequal = (1 - PERCENT_ALIKE / 100 + ESTIMATE_MARGIN) * MINIMA * 15 / 16
+    likely = np.zeros(group.num_rows, bool)
+    for i, others in _comparisons(group):
+        bits = signatures[others] ^ signatures[i]
+        bits |= bits >> np.uint64(1)
+        bits |= bits >> np.uint64(2)
+        near = others[np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=1) <= most_unequal]
+        likely[near] = True
+        likely[i] |= len(near) > 0
+    return group.select(["bucket", "rep", "label", "outside"]).filter(pa.array(likely))
+
+
+def _links_between_groups(group: pa.Table) -> pa.Table:
+    """Links (a, b) by full sets: for each row and other group, one if there is any."""
+    rep, label = group["rep"].to_numpy(), group["label"].to_numpy()
+    sets = group["numbers"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    ends = np.cumsum(sizes)
+    known, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    owner = np.repeat(np.arange(len(rep)), sizes)
+    own = np.zeros(len(known), bool)
+    found = [np.zeros((0, 2), np.int64)]
+    for i, others in _comparisons(group):
+        mine = shingle[ends[i] - sizes[i] : ends[i]]
+        own[mine] = True
+        common = np.bincount(owner[own[shingle]], minlength=len(rep))[others]
+        own[mine] = False
+        linked = others[100 * common >= PERCENT_ALIKE * (sizes[i] + sizes[others] - common)]
+        linked = linked[np.unique(label[linked], return_index=True)[1]]
+        found.append(np.stack([np.minimum(rep[i], rep[linked]), np.maximum(rep[i], rep[linked])], axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """``rep`` and ``label`` (least id of its group) of every linked document."""
     hubs = links.select(F.col("b").alias("user_id"), F.col("a").alias("client_id")).unionByName(
@@ -185,25 +249,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = shared.join(labels, "rep", "left").select("bucket", "pivot", "rep", F.coalesce("label", "rep").alias("label"))
     of_pivots = labels.select(F.col("rep").alias("pivot"), F.col("label").alias("pivot_label"))
     grouped = grouped.join(of_pivots, "pivot", "left").withColumn("pivot_label", F.coalesce("pivot_label", "pivot"))
-    outside = store(grouped.where("label <> pivot_label").select("bucket", "rep", "label").join(signatures, "rep"), "outside")
-    mixed = outside.select("bucket").distinct()
-    inside = grouped.join(mixed, "bucket", "left_semi").select(
-        "bucket", F.col("rep").alias("other"), F.col("label").alias("other_label"), (F.col("label") != F.col("pivot_label")).alias("other_outside")
-    )
-    inside = inside.join(signatures.select(F.col("rep").alias("other"), F.col("signature").alias("other_signature")), "other")
-    undecided = (
-        outside.join(
-            inside,
-            (outside["bucket"] == inside["bucket"])
-            & (F.col("label") != F.col("other_label"))
-            & (~F.col("other_outside") | (F.col("rep") < F.col("other")))
-            & (estimated_likeness(F.col("signature"), F.col("other_signature")) >= floor),
-        )
-        .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    grouped = grouped.withColumn("outside", F.col("label") != F.col("pivot_label"))
+    mixed = grouped.where("outside").select("bucket").distinct()
+    members_of_mixed = grouped.join(mixed, "bucket", "left_semi").select("bucket", "rep", "label", "outside")
+    with_signatures = members_of_mixed.join(signatures.withColumnRenamed("signature", "numbers"), "rep")
+    likely = _in_blocks(store(with_signatures, "mixed-buckets")).applyInArrow(
+        _with_likely_partner, "bucket bigint, rep bigint, label bigint, outside boolean"
     )
-    more = _confirmed(store(undecided, "further-pairs"), docs)
+    likely = store(likely.distinct(), "likely-members")
+    more = _in_blocks(likely.join(_full_sets(docs, likely), "rep")).applyInArrow(_links_between_groups, "a bigint, b bigint")
     labels = _groups(store(links.unionByName(more), "links"))
 
     return members.join(labels, "rep", "left").select(

@@ -45,15 +45,36 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_equal_all_pairs(documents):
-    sets = [_shingles(t) for t in TEXTS]
+def _expected_groups(texts):
+    sets = [_shingles(t) for t in texts]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 75 * len(a | b):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    return [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
+
+
+def test_near_duplicate_groups_equal_all_pairs(documents):
     rows = near_duplicates.near_duplicate_groups(documents).collect()
-    assert sorted(tuple(r) for r in rows) == [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
+    assert sorted(tuple(r) for r in rows) == _expected_groups(TEXTS)
+
+
+def test_near_duplicate_groups_of_a_family_around_the_threshold(spark, monkeypatch):
+    """Copies with one to twelve changed words, so that many are almost but not quite linked, in buckets of several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_NUMBERS", 600)
+    rng = random.Random(8)
+    base = [f"word{rng.randrange(10**6)}" for _ in range(150)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 12)):
+            words[place] = f"other{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    expected = _expected_groups(texts)
+    assert 5 < sum(kept for *_, kept in expected) < 145
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates.near_duplicate_groups(documents).collect()) == expected
 
 
 def test_repeated_lines_are_dropped(documents):
