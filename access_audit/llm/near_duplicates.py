@@ -137,15 +137,17 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT_ALIKE * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def _in_blocks(members: DataFrame) -> GroupedData:
+def _in_blocks(members: DataFrame, numbers: DataFrame) -> GroupedData:
     """Members of buckets dealt out so that any two of a bucket meet, in groups of two blocks of bounded size.
 
-    ``members`` has ``bucket``, ``rep``, ``label``, ``outside`` and ``numbers``.
+    ``members`` has ``bucket``, ``rep``, ``label``, ``outside`` and ``size``, the
+    length of the document's array in ``numbers`` (``rep``, ``numbers``). The
+    arrays join last, so that they move once.
     """
-    blocks = members.groupBy("bucket").agg(F.ceil(F.sum(F.size("numbers")) / BLOCK_NUMBERS).cast("int").alias("blocks"))
-    own = members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_NUMBERS).cast("int").alias("blocks"))
+    own = members.drop("size").join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     met = own.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    return met.groupBy("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    return met.join(numbers, "rep").groupBy("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
 
 
 def _comparisons(group: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,8 +160,15 @@ def _comparisons(group: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _with_likely_partner(group: pa.Table) -> pa.Table:
-    """Rows whose signature is close to that of a row of another group."""
-    signatures = group["numbers"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(group.num_rows, -1)
+    """Rows whose signature is close to that of a row of another group.
+
+    ``numbers`` holds a row's signature and then its band keys. Two rows that meet
+    in several buckets count only in the first, so that later steps move each
+    document to few buckets.
+    """
+    numbers = group["numbers"].combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
+    signatures, bands = numbers[:, : MINIMA // 16].view(np.uint64), numbers[:, MINIMA // 16 :]
+    earlier = bands[:, : np.argmax(bands[0] == group["bucket"][0].as_py())]
     most_unequal = (1 - PERCENT_ALIKE / 100 + ESTIMATE_MARGIN) * MINIMA * 15 / 16
     likely = np.zeros(group.num_rows, bool)
     for i, others in _comparisons(group):
@@ -167,6 +176,7 @@ def _with_likely_partner(group: pa.Table) -> pa.Table:
         bits |= bits >> np.uint64(1)
         bits |= bits >> np.uint64(2)
         near = others[np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(axis=1) <= most_unequal]
+        near = near[~(earlier[near] == earlier[i]).any(axis=1)]
         likely[near] = True
         likely[i] |= len(near) > 0
     return group.select(["bucket", "rep", "label", "outside"]).filter(pa.array(likely))
@@ -251,13 +261,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = grouped.join(of_pivots, "pivot", "left").withColumn("pivot_label", F.coalesce("pivot_label", "pivot"))
     grouped = grouped.withColumn("outside", F.col("label") != F.col("pivot_label"))
     mixed = grouped.where("outside").select("bucket").distinct()
-    members_of_mixed = grouped.join(mixed, "bucket", "left_semi").select("bucket", "rep", "label", "outside")
-    with_signatures = members_of_mixed.join(signatures.withColumnRenamed("signature", "numbers"), "rep")
-    likely = _in_blocks(store(with_signatures, "mixed-buckets")).applyInArrow(
+    in_mixed = grouped.join(mixed, "bucket", "left_semi").select("bucket", "rep", "label", "outside", F.lit(MINIMA // 16 + BANDS).alias("size"))
+    likely = _in_blocks(store(in_mixed, "mixed-buckets"), reps.select("rep", F.concat("signature", "bands").alias("numbers"))).applyInArrow(
         _with_likely_partner, "bucket bigint, rep bigint, label bigint, outside boolean"
     )
     likely = store(likely.distinct(), "likely-members")
-    more = _in_blocks(likely.join(_full_sets(docs, likely), "rep")).applyInArrow(_links_between_groups, "a bigint, b bigint")
+    full = _full_sets(docs, likely)
+    sized = likely.join(full.select("rep", F.size("numbers").alias("size")), "rep")
+    more = _in_blocks(sized, full).applyInArrow(_links_between_groups, "a bigint, b bigint")
     labels = _groups(store(links.unionByName(more), "links"))
 
     return members.join(labels, "rep", "left").select(
