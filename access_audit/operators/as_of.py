@@ -177,3 +177,37 @@ def time_to_first_sign_in(auth_users: DataFrame, decisions: DataFrame, span_star
     return joined.select(
         "id", "created_at", "first_routed", seconds_between(F.col("first_routed"), F.col("created_at")).alias("seconds")
     )
+
+
+def role_change_signins(escalations: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each role escalation with the user's first routed sign-in at or after it, if there is one.
+
+    Every sign-in is tied to the last escalation before it only; an escalation
+    without a sign-in of its own takes the first one of the user's later
+    escalations. ``known_client`` tells whether the user had been routed on that
+    client before the change.
+    """
+    users = escalations.select(F.col("id").alias("user_id")).distinct()
+    routed = decisions.where(F.col("outcome") == "routed").join(users, "user_id", "left_semi")
+    # One row for each user and instant, in the form of a profile change without values.
+    instants = escalations.groupBy("id", "changed_at").agg(F.max("change_id").alias("change_id")).select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in _CHANGE_FIELDS[2:]]
+    )
+    keyed = routed.withColumn("_key", F.col("user_id")).withColumn("_needs_lookup", F.lit(True))
+    own = (
+        with_change_in_force(keyed, instants)
+        .where(F.col("_in_force").isNotNull())
+        .groupBy(F.col("user_id").alias("id"), F.col("_in_force.changed_at").alias("changed_at"))
+        .agg(F.min(F.struct("ts", "attempt_id", "client_id", "destination")).alias("_own"))
+    )
+    onwards = Window.partitionBy("id").orderBy("changed_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    found = escalations.join(own, ["id", "changed_at"], "left").withColumn("_first", F.min("_own").over(onwards))
+    first_use = routed.groupBy(F.col("user_id").alias("id"), "client_id").agg(F.min("ts").alias("_first_use"))
+    return (
+        found.select("change_id", "id", "changed_at", "old_role", "new_role", "_first.attempt_id", "_first.ts", "_first.client_id", "_first.destination")
+        .join(first_use, ["id", "client_id"], "left")
+        .select(
+            "change_id", "id", "changed_at", "old_role", "new_role", "attempt_id", "ts", "client_id", "destination",
+            (F.col("_first_use") < F.col("changed_at")).alias("known_client"),
+        )
+    )

@@ -85,7 +85,8 @@ def lookup_profiles(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Never drops or multiplies attempts; a NULL ``user_id`` counts 0 matches.
     """
-    joined = join_matches(distinct_attempts(attempts), profile_matches(profiles), F.col("user_id").isNotNull())
+    ids = distinct_attempts(attempts, ["attempt_id", "user_id"])
+    joined = join_matches(ids, profile_matches(profiles), F.col("user_id").isNotNull())
     return joined.select(
         "attempt_id",
         "user_id",

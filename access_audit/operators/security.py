@@ -8,11 +8,14 @@ window can reach, which keeps the bucketed result exact.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_audit.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, seconds_between
+from access_audit.operators.sequence import ordered_neighbours
 
 BURST_WINDOW_MICROS = 10 * MICROS_PER_MINUTE
 BRUTE_FORCE_THRESHOLD = 20
@@ -133,3 +136,51 @@ def retry_bursts(decisions: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucke
         F.col("_end._ok").alias("ends_routed"),
         seconds_between(F.col("_end.ts"), F.col("_burst.ts")).alias("seconds"),
     )
+
+
+def failed_then_routed_users(
+    decided: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
+    """Users whose first routed sign-in on a client directly follows failures there.
+
+    ``decided`` holds attempt_id, ts, client_id, user_id, outcome and
+    email_norm. A series of decisions on a client ends with a routed one or
+    with a pause of more than ``gap``, so it holds at most one routed decision,
+    its last. Series are found per (client, time bucket); one that began in an
+    earlier bucket gets its start from a one-row-per-bucket table.
+    """
+    email = F.translate("email_norm", string.ascii_uppercase, string.ascii_lowercase)
+    rows = decided.select(
+        "client_id", "attempt_id", "ts", "user_id", email.alias("_email"),
+        (F.col("outcome") == "routed").alias("_ok"), (F.col("outcome") == "auth_error").alias("_rejected"),
+    )
+    walked = ordered_neighbours(rows, ["client_id"], "ts", "attempt_id", ["_ok"], bucket_micros)
+    pause = F.unix_micros("ts") - F.unix_micros("_prev.ts")
+    starts = F.col("_prev").isNull() | F.col("_prev._ok") | (pause > gap_micros)
+    flagged = walked.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros))).withColumn(
+        "_start", F.when(starts, F.struct("ts", "attempt_id"))
+    )
+    so_far = Window.partitionBy("client_id", "_bucket").orderBy("ts", "attempt_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("client_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = flagged.groupBy("client_id", "_bucket").agg(F.max("_start").alias("_last")).select(
+        "client_id", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
+    )
+    series = (
+        flagged.withColumn("_local", F.last("_start", ignorenulls=True).over(so_far))
+        .join(carry, ["client_id", "_bucket"])
+        .withColumn("_series", F.coalesce("_local", "_carry"))
+    )
+    first = (
+        series.where("_ok").groupBy("user_id", "client_id")
+        .agg(F.min(F.struct("ts", "attempt_id", "_series", "_email")).alias("_first"))
+        .select("user_id", "client_id", "_first.ts", "_first.attempt_id", "_first._series", F.col("_first._email").alias("_routed_email"))
+    )
+    failures = series.where("not _ok").select("client_id", "_series", F.col("ts").alias("_failed_at"), "_rejected", "_email")
+    same_email = F.col("_rejected") & (F.col("_email") == F.col("_routed_email"))
+    return (
+        first.join(failures, ["client_id", "_series"]).groupBy("user_id", "client_id", "attempt_id", "ts")
+        .agg(
+            F.min("_failed_at").alias("burst_start"), F.count(F.lit(1)).alias("failures"),
+            F.count_if("_rejected").alias("rejected"), F.count_if(same_email).alias("same_email"),
+        )
+    )

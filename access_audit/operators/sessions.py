@@ -107,3 +107,19 @@ def session_overwrites(sessions: DataFrame, bucket_micros: int = MICROS_PER_HOUR
     return walked.where(F.col("_prev").isNotNull() & (F.col("_prev.user_id") != F.col("user_id"))).select(
         "client_id", "attempt_id", "ts", F.col("_prev.user_id").alias("previous_user_id"), "user_id"
     )
+
+
+def sessions_by_user(sessions: DataFrame) -> DataFrame:
+    """Per user, the clients that still hold the user's session, and those of them that others used too.
+
+    One aggregation per client finds both the last session and whether more
+    than one user wrote there. ``shared`` is empty, not NULL, when there are none.
+    """
+    per_client = sessions.groupBy("client_id").agg(
+        F.max(F.struct("ts", "attempt_id", "user_id")).alias("_last"),
+        (F.min("user_id") != F.max("user_id")).alias("_shared"),
+    )
+    return per_client.groupBy(F.col("_last.user_id").alias("user_id")).agg(
+        F.sort_array(F.collect_list("client_id")).alias("clients"),
+        F.sort_array(F.collect_list(F.when(F.col("_shared"), F.col("client_id")))).alias("shared"),
+    )

@@ -274,6 +274,16 @@ def role_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_ops.role_escalations(t.profiles, t.profile_changes)
 
 
+def role_change_signins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when each raised role was first used, to check that its owner used it."""
+    t = AuditTables(spark, tables_dir)
+    decisions = as_of.classify_attempts_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
+    return as_of.role_change_signins(
+        checkpoint(change_ops.role_escalations(t.profiles, t.profile_changes)),
+        checkpoint(decisions.where(F.col("outcome") == "routed")),
+    )
+
+
 def classify_attempts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AuditTables(spark, tables_dir)
     return as_of.classify_attempts_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
@@ -372,7 +382,14 @@ def credential_stuffing_emails(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def session_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.session_overwrites(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
+    """Stored once, as the walk reads the records twice and the attempts should be decided only once."""
+    records = session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir)))
+    return session_ops.session_overwrites(checkpoint(records.select("client_id", "attempt_id", "ts", "user_id")))
+
+
+def sessions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the clients whose stored session to revoke when the account is no longer trusted."""
+    return session_ops.sessions_by_user(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
 
 
 def stale_role_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,6 +398,15 @@ def stale_role_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_ops.stale_role_sessions(latest, t.role_routes)
 
 
+def failed_then_routed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First routed sign-ins that end a series of failures on the same client, a sign of guessed passwords."""
+    t = AuditTables(spark, tables_dir)
+    decided = as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
+    return security.failed_then_routed_users(
+        checkpoint(decided.select("attempt_id", "ts", "client_id", "user_id", "outcome", "email_norm"))
+    )
+
+
 def retry_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return security.retry_bursts(_decisions(AuditTables(spark, tables_dir)))
 
