@@ -24,7 +24,7 @@ from access_audit.llm.text import slices
 _SPACE = "▁"
 _MARK = _SPACE.encode()
 _CHUNK = re.compile(r" +[^ ]*")
-_MAX_CHUNKS = 500_000
+_MAX_CHUNKS = 150_000
 
 
 class CharacterMap:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 _SPACES = b" \t\n\x0b\x0c\r"
@@ -70,7 +70,6 @@ def slices(
             start = end
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def series(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
@@ -80,10 +79,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return series(_BASE), series(_BASE_INVERSE)
 
 
+@lru_cache(maxsize=1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for data up to the size of a slice; those for a longer text are not kept, as workers live on."""
+    return _powers(SLICE_BYTES + 1)
+
+
 def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which ``span_hashes`` gets the hash of any span of ``data`` at once."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = _slice_powers() if len(data) <= SLICE_BYTES else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
     return sums, inverse
