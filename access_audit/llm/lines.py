@@ -119,14 +119,17 @@ def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, keep_first: bool = False
+) -> DataFrame:
     """``documents`` without the lines that at least ``min_documents`` documents have.
 
     Lines end at ``\\n``. They are compared without ASCII white space at their
     ends and without regard to the case of A-Z; blank lines always stay. The
     other lines stay in order. A null text counts as one empty line and comes
-    back empty, as does a text that loses all its lines. Rows without ``doc_id``
-    are left out. A new column ``lines`` (n_lines, n_dropped) tells the number of
+    back empty, as does a text that loses all its lines. With ``keep_first``, each
+    repeated line stays in the document with the least ``doc_id`` of those that have
+    it, so no line vanishes from the corpus. Rows without ``doc_id`` are left out. A new column ``lines`` (n_lines, n_dropped) tells the number of
     lines before and of those dropped; it replaces a column of that name.
     """
     spark = documents.sparkSession
@@ -138,10 +141,12 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     runs = LineRuns(spark, min_documents)
     for part in range(batches):
         runs.add(keys.where(F.col("part") == part))
-    repeated = (
-        keys.join(runs.frequent_keys(), "key").groupBy("doc_id").agg(F.collect_set("key").alias("_repeated"))
-        .withColumnRenamed("doc_id", "_doc")
-    )
+    found = keys.join(runs.frequent_keys(), "key").select("doc_id", "key")
+    if keep_first:
+        found = store(found, "repeated-lines")
+        # Matched on both columns, so that a line of very many documents is spread over all tasks.
+        found = found.join(found.groupBy("key").agg(F.min("doc_id").alias("doc_id")), ["doc_id", "key"], "left_anti")
+    repeated = found.groupBy("doc_id").agg(F.collect_set("key").alias("_repeated")).withColumnRenamed("doc_id", "_doc")
     joined = docs.join(repeated, docs["doc_id"] == F.col("_doc"), "left")
     cleaned = joined.withColumn("_clean", F.pandas_udf(_without, "struct<text: string, n_lines: bigint, n_dropped: bigint>")("text", "_repeated"))
     return cleaned.withColumns(

@@ -21,8 +21,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; every document stays, with its other lines."""
-    cleaned = lines.drop_repeated_lines(docs)
+    """Keep lines that ten or more documents share only in the first of them; every document stays, with its other lines.
+
+    So one whole text is left of a group of copies, however large.
+    """
+    cleaned = lines.drop_repeated_lines(docs, keep_first=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
