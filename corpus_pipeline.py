@@ -15,18 +15,23 @@ from access_audit.llm.storage import store
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays ambiguous."""
+    """Drop documents without a letter and those whose language stays ambiguous.
+
+    When no document has a ``lang`` to learn from, only those without a letter go.
+    """
     found = language.with_language(docs, language.train(docs))
-    return found.where((F.col("language.lang_pred") != language.UNKNOWN) & ~F.col("language.ambiguous")).select(*docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}") & ~F.col("language.ambiguous")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep lines that ten or more documents share only in the first of them; every document stays, with its other lines.
 
-    So one whole text is left of a group of copies, however large.
+    So one whole text is left of a group of copies, however large. Documents
+    without ``doc_id`` cannot be told apart and stay as they are.
     """
     cleaned = lines.drop_repeated_lines(docs, keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cleaned.unionByName(docs.where("doc_id is null"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

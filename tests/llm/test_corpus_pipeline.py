@@ -38,3 +38,12 @@ def test_one_whole_text_of_many_copies_stays(spark, tables_dir):
     rows = [(i, text, "en") for i, text in enumerate(others)] + [(i, copied, "en") for i in range(20, 45)]
     kept = {r.doc_id: r.text for r in _cleaned(spark, _documents(spark, rows), tables_dir) if r.text}
     assert kept == {**dict(enumerate(others)), 20: copied}
+
+
+def test_documents_without_lang_or_doc_id_stay(spark, tables_dir):
+    rng = random.Random(12)
+    texts = [_text(rng) for _ in range(6)]
+    rows = [(None if i < 2 else i, text, None) for i, text in enumerate(texts)] + [(50, "12 345 !", None), (51, None, None)]
+    kept = _cleaned(spark, _documents(spark, rows), tables_dir)
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 2, 3, 4, 5]
