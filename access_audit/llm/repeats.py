@@ -1,4 +1,4 @@
-"""Passages that also occur in an earlier document, found with enhanced suffix arrays.
+"""Passages that several documents share, found with enhanced suffix arrays, and their removal.
 
 A corpus is too large for one suffix array, so suffixes are first dealt out so
 that equal ones meet. Every string of ``length`` bytes contains a few-byte anchor
@@ -8,15 +8,21 @@ hence all copies of the string choose the same anchor.
 1. Anchors are dealt out by hash; those found in a single document are dropped.
    That leaves the parts of the texts that can repeat at all.
 2. For each remaining anchor, the bytes around it are dealt out by the anchor's
-   hash. Each bucket sorts the suffixes that start there into a suffix array. A
-   scan of the common prefixes of neighbours yields the intervals of suffixes
-   that share at least ``length`` bytes, with all their occurrences.
-3. In each interval, every occurrence outside its least document is marked, and
-   the marked bytes are cut from the texts.
+   hash, which tells the strings of ``length`` bytes that several documents have.
+   A longer repeat can only begin at such a string, and only if its occurrences
+   follow on different bytes.
+3. The suffixes that begin there are dealt out by their first ``length`` bytes, as
+   far as the text goes on repeating. Each bucket sorts them into a suffix array
+   with the common prefixes of neighbours. A scan with a stack yields the
+   intervals of suffixes that share a prefix; those with different left
+   neighbours are the maximal repeats, with all their occurrences.
+4. Every occurrence of a repeat outside its least document is cut from the texts.
 
 Numbers move between the steps as compressed arrays, one row for a bucket and
 slice of a task, since a row for each of billions of anchors would cost more than
-the work itself. Texts are compressed too before they are shuffled.
+the work itself. Texts are compressed too before they are shuffled. Repeats stay
+intervals of their suffix array until their occurrences are asked for one by one,
+as nested repeats share them.
 """
 
 from __future__ import annotations
@@ -35,6 +41,9 @@ from access_audit.llm.text import mix, prefix_hashes, slices, span_hashes, utf8
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 
+_END = b"\xff"  # never part of UTF-8
+_STEP = 32
+
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of every string of ``length`` bytes within one text, place of its anchor, and hashes by place."""
@@ -72,14 +81,17 @@ def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.decompress, table.column(name).to_pylist())), kind)
 
 
-def _runs(docs: np.ndarray, places: np.ndarray, reach: int) -> pa.Table:
-    """For each document the runs of its places, as start and end; places at most ``reach`` apart are one run."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype(np.int64)
-    breaks = np.flatnonzero((np.diff(docs) != 0) | (np.diff(places) > reach)) + 1
-    first = np.concatenate([[0], breaks]).astype(np.int64)[: len(docs)]
-    last = np.concatenate([breaks, [len(docs)]])[: len(first)] - 1
-    return pa.table({"doc_id": docs[first], "start": places[first], "end": places[last]})
+def _runs(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of what the spans [start, end) cover; spans that touch become one."""
+    if not len(docs):
+        return docs, starts, ends
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+    base = np.cumsum(np.concatenate([[0], np.diff(docs) != 0])) << 32
+    reached = np.maximum.accumulate(base + ends)
+    first = np.flatnonzero(np.concatenate([[True], (base + starts)[1:] > reached[:-1]]) | np.concatenate([[True], np.diff(docs) != 0]))
+    last = np.append(first[1:], len(docs)) - 1
+    return docs[first], starts[first], reached[last] - base[last]
 
 
 def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +138,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 
 
 def _cut_surroundings(length: int, buckets: int) -> Callable:
-    """For every shared anchor the bytes around it, and which strings of ``length`` bytes it stands for."""
+    """For every shared anchor the bytes around it and one before them, and which strings of ``length`` bytes it stands for."""
     before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +156,8 @@ def _cut_surroundings(length: int, buckets: int) -> Callable:
             first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
             last = np.append(first[1:], len(anchor)) - 1
             place = anchor[first]
-            padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
-            around = np.lib.stride_tricks.sliding_window_view(padded, before + length)[place]
+            padded = np.concatenate([np.zeros(before + 1, np.uint8), data, np.zeros(length, np.uint8)])
+            around = np.lib.stride_tricks.sliding_window_view(padded, 1 + before + length)[place]
             row = np.searchsorted(offsets, place, "right") - 1
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
             yield _by_bucket(
@@ -161,11 +173,11 @@ def _cut_surroundings(length: int, buckets: int) -> Callable:
     return cut
 
 
-def suffix_intervals(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes (rows of bytes), and where in it each interval of suffixes with equal rows starts."""
-    width = -(-suffixes.shape[1] // 8) * 8
-    padded = np.zeros((len(suffixes), width), np.uint8)
-    padded[:, : suffixes.shape[1]] = suffixes
+def _equal_rows(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that brings equal rows of bytes together, and where in it each group of equal rows starts."""
+    width = -(-strings.shape[1] // 8) * 8
+    padded = np.zeros((len(strings), width), np.uint8)
+    padded[:, : strings.shape[1]] = strings
     words = padded.view(">u8").astype(np.uint64)
     order = np.lexsort(words.T[::-1])
     ranked = words[order]
@@ -173,73 +185,237 @@ def suffix_intervals(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeated_strings(length: int) -> Callable:
+    """For each document the runs of places where a string of several documents starts, and whether a maximal repeat can start there."""
+
     def find(table: pa.Table) -> pa.Table:
         docs, places = _joined(table, "docs", "i8"), _joined(table, "places", "i4")
         around = _joined(table, "around", "u1").reshape(len(docs), -1)
         spans = _joined(table, "spans", "i2").reshape(-1, 2)
-        views = np.lib.stride_tricks.sliding_window_view(around, length, axis=1)
-        found_docs, found_places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        # Equal strings have their anchor at the same distance, so each distance has a suffix array of its own.
+        views = np.lib.stride_tricks.sliding_window_view(around[:, 1:], length, axis=1)
+        found: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+        # Equal strings have their anchor at the same distance, so each distance is sorted on its own.
         for shift in range(views.shape[1]):
             rows = np.flatnonzero((spans[:, 0] <= shift) & (shift <= spans[:, 1]))
             if len(rows) < 2:
                 continue
-            order, first = suffix_intervals(views[rows, shift])
+            order, first = _equal_rows(views[rows, shift])
             members = rows[order]
-            least = np.repeat(np.minimum.reduceat(docs[members], first), np.diff(np.append(first, len(members))))
-            repeated = members[docs[members] > least]
-            found_docs.append(docs[repeated])
-            found_places.append(places[repeated] + np.int32(shift))
-        return _runs(np.concatenate(found_docs), np.concatenate(found_places), length)
+            sizes = np.diff(np.append(first, len(members)))
+            own, start = docs[members], places[members] + np.int32(shift)
+            left = np.where(start == 0, -1, around[members, shift].astype(np.int16))
+            least = np.minimum.reduceat(left, first)
+            several = np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first)
+            begins = (least < 0) | (least != np.maximum.reduceat(left, first))
+            for kind in found:
+                chosen = np.repeat(several & (begins == kind), sizes)
+                found[kind].append((own[chosen], start[chosen]))
+        owners, runs = [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int32)]
+        for kind, parts in found.items():
+            if parts:
+                own, start = map(np.concatenate, zip(*parts))
+                own, start, end = _runs(own, start, start + 1)
+                owners.append(own)
+                runs.append(np.column_stack([start, end, np.full(len(own), kind)]).astype(np.int32))
+        batch = _by_bucket(np.concatenate(owners), {"runs": np.concatenate(runs)})
+        return pa.Table.from_batches([batch]).rename_columns(["doc_id", "runs"])
 
     return find
 
 
-def _cut_repeats(length: int) -> Callable:
+def _cut_suffixes(length: int, buckets: int) -> Callable:
+    """The suffixes that maximal repeats can start with, each up to where its text stops repeating."""
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _expanded(batches):
             data, offsets = utf8(batch.column("text"))
-            rows = []
-            for begin, end, runs in zip(offsets[:-1], offsets[1:], batch.column("runs").to_pylist()):
-                text = data[begin:end]
-                keep = np.ones(len(text), bool)
-                spans: list[dict[str, int]] = []
-                for run in sorted(runs or [], key=lambda run: run["start"]):
-                    first, last = run["start"], run["end"] + length
-                    keep[first:last] = False
-                    if spans and first <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(spans[-1]["end"], last)
-                    else:
-                        spans.append({"start": first, "end": last})
-                rows.append((len(text), text[keep].tobytes(), spans))
-            sizes, kept, spans = zip(*rows)
+            steps = np.zeros((2, len(data) + 2), np.int32)
+            for base, parts in zip(offsets, batch.column("runs").to_pylist()):
+                runs = np.frombuffer(b"".join(map(zstandard.decompress, parts)), "i4").reshape(-1, 3)
+                np.add.at(steps, (runs[:, 2], base + runs[:, 0]), 1)
+                np.add.at(steps, (runs[:, 2], base + runs[:, 1]), -1)
+            inner, begins = np.cumsum(steps, axis=1) > 0
+            place = np.flatnonzero(begins)
+            if not len(place):
+                continue
+            gaps = np.flatnonzero(~(inner | begins))
+            stop = gaps[np.searchsorted(gaps, place)] - 1 + length
+            bucket = (span_hashes(prefix_hashes(data), place, place + length) % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((place, stop, bucket))
+            place, stop, bucket = place[order], stop[order], bucket[order]
+            row = np.searchsorted(offsets, place, "right") - 1
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
+            own = (place - offsets[row]).astype(np.int32)
+            left = np.where(own == 0, -1, data[place - 1].astype(np.int16)).astype(np.int16)
+            # Suffixes of one bucket that stop at the same place share their text.
+            fresh = np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(stop) != 0)])
+            first = np.flatnonzero(fresh)
+            sizes = stop[first] - place[first] + 1
+            text_at = np.cumsum(sizes) - sizes
+            at = (text_at - place[first])[np.cumsum(fresh) - 1] + place
+            bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0])), len(bucket))
+            for begin, end in zip(bounds[:-1], bounds[1:]):
+                texts = first[np.searchsorted(first, begin) : np.searchsorted(first, end)]
+                joined = b"".join(data[place[k] : stop[k]].tobytes() + _END for k in texts)
+                columns = [joined, docs[begin:end], own[begin:end], left[begin:end], at[begin:end] - at[begin]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket[begin]], pa.int64()), *(pa.array([zstandard.compress(bytes(c))], pa.binary()) for c in columns)],
+                    names=["bucket", "text", "docs", "places", "left", "at"],
+                )
+
+    return cut
+
+
+def suffix_array(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes of ``text`` at ``starts``, and the common prefix of each with the one before it (0 for the first).
+
+    A suffix ends at the next byte 255, with which ``text`` must end. Suffixes are
+    sorted by a few bytes at a time; only those still equal to a neighbour go on.
+    """
+    ends = np.flatnonzero(text == _END[0])
+    sizes = ends[np.searchsorted(ends, starts)] - starts
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(_STEP, np.uint8)]), _STEP)
+    order, common = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    slots, group, depth = order.copy(), np.zeros(len(starts), np.int64), 0
+    while len(slots):
+        strings = windows[starts[order[slots]] + depth]
+        by = np.lexsort((*strings.view(">u8").astype(np.uint64).T[::-1], group))
+        order[slots], strings = order[slots[by]], strings[by]
+        differ = strings[1:] != strings[:-1]
+        together, equal = group[1:] == group[:-1], ~differ.any(axis=1)
+        common[slots[1:][together]] = depth + np.where(equal, _STEP, differ.argmax(axis=1))[together]
+        depth += _STEP
+        tied = np.concatenate([[False], together & equal, [False]])
+        going_on = (tied[1:] | tied[:-1]) & (sizes[order[slots]] >= depth)
+        group = np.cumsum(~tied[:-1])[going_on]
+        slots = slots[going_on]
+    common[1:] = np.minimum(common[1:], np.minimum(sizes[order[1:]], sizes[order[:-1]]))
+    return order, common
+
+
+def maximal_intervals(common: np.ndarray, docs: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """First and last suffix and shared bytes of each maximal repeat of several documents, inner intervals before outer ones.
+
+    ``left`` holds the byte before each suffix, -1 at the start of a document.
+    """
+    found = []
+    docs, left = docs.tolist(), left.tolist()
+    # Shared bytes, first suffix, least and greatest document, and the left byte (-1 once they differ).
+    stack: list[list[int]] = []
+    for i, shared in enumerate([*common.tolist()[1:], 0] if len(docs) else []):
+        node = [0, i, docs[i], docs[i], left[i]]
+        while stack and stack[-1][0] > shared:
+            top = stack.pop()
+            _join(top, node)
+            if top[2] != top[3] and top[4] < 0:
+                found.append((top[1], i, top[0]))
+            node = top
+        if shared < length:
+            continue
+        if stack and stack[-1][0] == shared:
+            _join(stack[-1], node)
+        else:
+            stack.append([shared, *node[1:]])
+    return np.array(found, np.int64).reshape(-1, 3)
+
+
+def _join(node: list[int], other: list[int]) -> None:
+    node[2], node[3] = min(node[2], other[2]), max(node[3], other[3])
+    if node[4] != other[4]:
+        node[4] = -1
+
+
+def _scan_suffixes(length: int) -> Callable:
+    def scan(table: pa.Table) -> pa.Table:
+        docs, places, left = _joined(table, "docs", "i8"), _joined(table, "places", "i4"), _joined(table, "left", "i2")
+        texts, starts, base = [], [], 0
+        for text, at in zip(table.column("text").to_pylist(), table.column("at").to_pylist()):
+            texts.append(zstandard.decompress(text))
+            starts.append(np.frombuffer(zstandard.decompress(at), "i8") + base)
+            base += len(texts[-1])
+        order, common = suffix_array(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(starts))
+        intervals = maximal_intervals(common, docs[order], left[order], length)
+        columns = {"docs": docs[order], "places": places[order], "intervals": intervals}
+        return pa.table(
+            {"bucket": table.column("bucket")[:1], **{k: pa.array([zstandard.compress(v.tobytes())], pa.binary()) for k, v in columns.items()}}
+        )
+
+    return scan
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            docs, places, intervals = (
+                np.frombuffer(zstandard.decompress(row[c]), kind) for c, kind in (("docs", "i8"), ("places", "i4"), ("intervals", "i8"))
+            )
+            yield row["bucket"], docs, places.astype(np.int64), intervals.reshape(-1, 3)
+
+
+def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket, docs, places, intervals in _unpacked(batches):
+        for number, (first, last, shared) in enumerate(intervals.tolist()):
+            size = last + 1 - first
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(kept, pa.binary()),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                    pa.array(np.full(size, bucket << 40 | number)), pa.array(np.full(size, shared)),
+                    pa.array(docs[first : last + 1]), pa.array(places[first : last + 1]),
                 ],
-                names=["doc_id", "n_bytes", "kept", "removed"],
+                names=["repeat_id", "n_bytes", "doc_id", "start"],
             )
 
-    return cut
 
+def _later_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the occurrences outside the least document of their repeat cover."""
+    for _, docs, places, intervals in _unpacked(batches):
+        covered = np.zeros(len(docs), np.int64)
+        for first, last, shared in intervals[::-1].tolist():  # outer intervals first, so the longest repeat stays
+            own = docs[first : last + 1]
+            covered[first : last + 1][own > own.min()] = shared
+        cut = covered > 0
+        runs = _runs(docs[cut], places[cut], places[cut] + covered[cut])
+        yield pa.RecordBatch.from_arrays([pa.array(run, pa.int64()) for run in runs], names=["doc_id", "start", "end"])
+
+
+def _cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _expanded(batches):
+        data, offsets = utf8(batch.column("text"))
+        rows = []
+        for begin, end, runs in zip(offsets[:-1], offsets[1:], batch.column("runs").to_pylist()):
+            text = data[begin:end]
+            keep = np.ones(len(text), bool)
+            spans: list[dict[str, int]] = []
+            for run in sorted(runs or [], key=lambda run: run["start"]):
+                first, last = run["start"], run["end"]
+                keep[first:last] = False
+                if spans and first <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(spans[-1]["end"], last)
+                else:
+                    spans.append({"start": first, "end": last})
+            rows.append((len(text), text[keep].tobytes(), spans))
+        sizes, kept, spans = zip(*rows)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array(sizes, pa.int64()),
+                pa.array(kept, pa.binary()),
+                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+            ],
+            names=["doc_id", "n_bytes", "kept", "removed"],
+        )
+
+
+def _packed(documents: DataFrame) -> DataFrame:
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return docs.mapInArrow(_compressed, "doc_id bigint, packed binary")
 
-def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
-    """Cut from every text the bytes of all strings of ``length`` bytes that also start in a document with a smaller ``doc_id``.
 
-    Returns ``doc_id``, ``n_bytes`` (of the text in UTF-8), ``kept`` (the bytes left, end to
-    end; a cut may fall inside a character) and ``removed`` (the start and end of each
-    maximal run cut out). Strings are compared as they stand in the input and
-    never reach across documents. Null texts count as empty, and rows without
-    ``doc_id`` are left out.
-    """
+def _repeat_intervals(documents: DataFrame, length: int) -> DataFrame:
+    """For each bucket its suffix array (docs, places) and the intervals of it that are maximal repeats."""
     if length <= ANCHOR_BYTES:
         raise ValueError(f"length must be more than {ANCHOR_BYTES}")
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    packed = docs.mapInArrow(_compressed, "doc_id bigint, packed binary")
+    packed = _packed(documents)
 
     found = docs.mapInArrow(_find_anchors(length, buckets), "bucket bigint, keys binary, docs binary, places binary")
     shared = store(found.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, places binary"), "shared-anchors")
@@ -247,8 +423,38 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     around = packed.join(places, "doc_id").mapInArrow(
         _cut_surroundings(length, buckets), "bucket bigint, around binary, docs binary, places binary, spans binary"
     )
-    repeated = store(around.groupBy("bucket").applyInArrow(_repeated_strings(length), "doc_id bigint, start bigint, end bigint"), "repeated-runs")
-    runs = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    return packed.join(runs, "doc_id", "left").mapInArrow(
-        _cut_repeats(length), "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
+    repeated = store(around.groupBy("bucket").applyInArrow(_repeated_strings(length), "doc_id bigint, runs binary"), "repeated-strings")
+    runs = repeated.groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
+    suffixes = packed.join(runs, "doc_id").mapInArrow(
+        _cut_suffixes(length, buckets), "bucket bigint, text binary, docs binary, places binary, left binary, at binary"
+    )
+    scanned = suffixes.groupBy("bucket").applyInArrow(_scan_suffixes(length), "bucket bigint, docs binary, places binary, intervals binary")
+    return store(scanned, "repeats")
+
+
+def maximal_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+    """All occurrences of every maximal repeat of at least ``length`` bytes that several documents share.
+
+    A repeat is maximal if its occurrences do not all go on with the same byte, on
+    either side. Returns a row for each occurrence: ``repeat_id``, ``n_bytes``,
+    ``doc_id`` and ``start`` (in bytes of the text in UTF-8). Repeats may
+    overlap and hold each other. Rows without ``doc_id`` are left out.
+    """
+    return _repeat_intervals(documents, length).mapInArrow(_occurrences, "repeat_id bigint, n_bytes bigint, doc_id bigint, start bigint")
+
+
+def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+    """Cut every occurrence of a maximal repeat (see ``maximal_repeats``) outside the document with its least ``doc_id``.
+
+    These are the bytes of all strings of ``length`` bytes that also start in a
+    document with a smaller ``doc_id``. Returns ``doc_id``, ``n_bytes`` (of the text in
+    UTF-8), ``kept`` (the bytes left, end to end; a cut may fall inside a character)
+    and ``removed`` (the start and end of each maximal run cut out). Strings are
+    compared as they stand in the input and never reach across documents. Null texts
+    count as empty, and rows without ``doc_id`` are left out.
+    """
+    later = _repeat_intervals(documents, length).mapInArrow(_later_occurrences, "doc_id bigint, start bigint, end bigint")
+    runs = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    return _packed(documents).join(runs, "doc_id", "left").mapInArrow(
+        _cut_repeats, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
     )

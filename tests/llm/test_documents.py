@@ -104,6 +104,32 @@ def test_repeated_passages_are_cut(documents):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows} == expected
 
 
+def test_maximal_repeats_have_all_their_occurrences(spark):
+    rng = random.Random(4)
+    base = "".join(rng.choices("abcdefgh ", k=400))
+    texts = [base, "x" + base[:200] + "y" + base[200:], base[100:] + base[:150], base, "é" * 40 + base[50:300], "z" * 70, "z" * 64, None, "short"]
+    data = [(t or "").encode() for t in texts]
+    seen = {}
+    for d, text in enumerate(data):
+        for start in range(len(text)):
+            for end in range(start + 50, len(text) + 1):
+                seen.setdefault(text[start:end], []).append((d, start))
+
+    def differ(string, places, step):
+        sides = [data[d][s - 1 : s] if step < 0 and s else data[d][s + len(string) : s + len(string) + 1] if step > 0 else b"" for d, s in places]
+        return b"" in sides or len(set(sides)) > 1
+
+    expected = sorted(
+        (len(string), places) for string, places in seen.items()
+        if len({d for d, _ in places}) > 1 and differ(string, places, -1) and differ(string, places, 1)
+    )
+    found = {}
+    for r in repeats.maximal_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault((r.repeat_id, r.n_bytes), []).append((r.doc_id, r.start))
+    assert sorted((n, sorted(places)) for (_, n), places in found.items()) == expected
+    assert len(expected) > 10
+
+
 def test_contained_items_equal_a_full_comparison(spark, documents):
     items = [" ".join(TEXTS[k].split()[2:22]) for k in (0, 3, 7)] + [None, "", "too short", TEXTS[-1], "Unseen words only here and nowhere else"]
     benchmark = spark.createDataFrame([(i, t, "k") for i, t in enumerate(items)], "item_id long, text string, shingles string")
