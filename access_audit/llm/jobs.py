@@ -1,8 +1,9 @@
 """Text-corpus jobs over stored tables: each takes (spark, tables_dir) and returns its full result.
 
 ``tables_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars),
-``pages`` (page_id, url, html), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text), each a Parquet file or folder.
+``pages`` (page_id, url, html), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text), each a
+Parquet file or folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_audit.llm import contamination, fingerprints, language, lines, near_duplicates, packing, pieces, repeats, toxicity, url_rules
+from access_audit.llm import (
+    contamination,
+    fingerprints,
+    language,
+    lines,
+    near_duplicates,
+    packing,
+    pieces,
+    repeats,
+    resampling,
+    spans,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from access_audit.sources.tables import table_path
 
 
@@ -102,3 +117,48 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
     model = language.train(documents.where(~held_out))
     return language.with_language(documents, model).select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def documents_without_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that lie in no repeated run of 35 words, as a digest, and the number of the others."""
+    cut = spans.remove_repeated_spans(read(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark texts, and the 5 % drawn by it."""
+    drawn = resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """The first whitened coordinates of each embedding, one row each, with the quality of the fit.
+
+    Embeddings are first rounded down to whole multiples of 1/1024, so that sums are exact.
+    ``deviation`` is a vector's squared distance from the mean, times the squared number of
+    vectors; null if that is too large for a long.
+    """
+    usable = whitening.usable_vectors(read(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    vectors = usable.select("vec_id", F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000).alias("x"))
+    model = whitening.fit_whitening(vectors, "x", components)
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        )
+    sums = F.array(*(F.lit(int(total)) for total in model.sums))
+    distance = F.zip_with("x", sums, lambda x, total: (x * model.n - total).cast("decimal(38,0)"))
+    deviation = F.aggregate(distance, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.array(*(F.lit(float(v / model.total_variance if model.total_variance else 0)) for v in model.variances))
+    rows = whitening.whiten(vectors, "x", model).select(
+        "vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error"),
+    )

@@ -22,8 +22,9 @@ _SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(_SPACES)] = True
 
-# A random 64-bit code for each byte, the same for a capital A-Z and its small letter.
-_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A random 64-bit code for each byte; in _CODES a capital A-Z has that of its small letter.
+CASED_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CODES = CASED_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -85,16 +86,19 @@ def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers(SLICE_BYTES + 1)
 
 
-def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums from which ``span_hashes`` gets the hash of any span of ``data`` at once."""
+def prefix_hashes(data: np.ndarray, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``span_hashes`` gets the hash of any span of ``data`` at once.
+
+    Capitals A-Z count as small letters, unless ``codes`` are ``CASED_CODES``.
+    """
     powers, inverse = _slice_powers() if len(data) <= SLICE_BYTES else _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(codes[data] * powers[: len(data)], out=sums[1:])
     return sums, inverse
 
 
 def span_hashes(hashed: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans [start, end); capitals A-Z count as small letters."""
+    """64-bit hashes of the byte spans [start, end)."""
     sums, inverse = hashed
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
