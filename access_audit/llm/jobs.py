@@ -104,8 +104,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document; fold 0 of 5 is held out of training."""
     documents = read(spark, tables_dir, "documents")
-    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").where(fold("doc_id", 5) != 0)
-    model = toxicity.train(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(documents, read(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0))
     scored = toxicity.score_toxicity(documents, model)
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

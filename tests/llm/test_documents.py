@@ -165,7 +165,7 @@ def test_empty_tables(documents):
     for result in (
         near_duplicates.near_duplicate_groups(none), lines.drop_repeated_lines(none), repeats.remove_repeats(none),
         fingerprints.edit_sensitivity(none), language.with_language(none, language.train(none)),
-        toxicity.score_toxicity(none, toxicity.train(none.withColumn("toxic", F.lit(1)))),
+        toxicity.score_toxicity(none, toxicity.train(none, none.withColumn("toxic", F.lit(1)))),
     ):
         assert result.count() == 0
 
@@ -185,5 +185,5 @@ def test_held_out_language_and_toxicity(spark):
     seen, unseen = table.where("doc_id < 200"), table.where("doc_id >= 200")
     found = language.with_language(unseen, language.train(seen)).where("language.lang_pred = lang").count()
     assert found == 100
-    scored = toxicity.score_toxicity(unseen, toxicity.train(seen)).join(unseen, "doc_id").collect()
+    scored = toxicity.score_toxicity(unseen, toxicity.train(seen, seen)).join(unseen, "doc_id").collect()
     assert min(r.score for r in scored if r.toxic) > max(r.score for r in scored if not r.toxic)
