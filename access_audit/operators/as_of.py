@@ -18,12 +18,14 @@ one task per hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_audit.functions.time import MICROS_PER_HOUR, seconds_between
-from access_audit.operators.attempts import distinct_attempts, reaches_lookup, with_input_errors
+from access_audit.operators.attempts import checked_attempts, reaches_lookup
 from access_audit.operators.changes import UPSERT_OPS, distinct_changes
 from access_audit.operators.decisions import with_outcome, with_route
 from access_audit.operators.lookup import lookup_key, profile_matches
@@ -97,38 +99,42 @@ def with_change_in_force(
     )
 
 
+def _look_up(checked: DataFrame, profiles: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Checked attempts with the snapshot's match of their user, and the change ``_in_force`` at their time."""
+    keyed = checked.withColumn("_needs_lookup", reaches_lookup()).withColumn("_key", lookup_key(F.col("_needs_lookup")))
+    timed = with_change_in_force(keyed, changes_per_instant(changes), bucket_micros)
+    joined = timed.join(profile_matches(profiles), (F.col("_key") == F.col("_match_id")) & F.col("_needs_lookup"), "left")
+    count = F.when(F.col("_needs_lookup"), F.coalesce(F.col("match_count"), F.lit(0))).cast("long")
+    return joined.withColumn("match_count", count).drop("_key", "_needs_lookup", "_match_id")
+
+
+def _apply_change_in_force(looked_up: DataFrame) -> DataFrame:
+    """The match as of each attempt's time: that of the change in force, else the snapshot's."""
+    changed = F.col("_in_force").isNotNull()
+    exists = F.col("_in_force.op").isin(*UPSERT_OPS).cast("long")
+    values = {f"profile_{c}": F.when(changed, F.col(f"_in_force.{c}")).otherwise(F.col(f"profile_{c}")) for c in ("full_name", "email", "role")}
+    return looked_up.withColumns({"match_count": F.when(changed, exists).otherwise(F.col("match_count")), **values}).drop("_in_force")
+
+
 def decide_as_of(
     attempts: DataFrame,
     profiles: DataFrame,
     changes: DataFrame,
     routes,
     bucket_micros: int = MICROS_PER_HOUR,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like :func:`access_audit.operators.decisions.decide`, with the profiles in force at each attempt."""
-    checked = with_input_errors(distinct_attempts(attempts))
-    keyed = checked.withColumn("_needs_lookup", reaches_lookup()).withColumn(
-        "_key", lookup_key(F.col("_needs_lookup"))
-    )
-    timed = with_change_in_force(keyed, changes_per_instant(changes), bucket_micros)
-    # Attempts with no change in force fall back to the snapshot rows of their user.
-    snapshot = profile_matches(profiles)
-    use_snapshot = F.col("_needs_lookup") & F.col("_in_force").isNull()
-    joined = timed.join(snapshot, (F.col("_key") == F.col("_match_id")) & use_snapshot, "left")
-    changed = F.col("_needs_lookup") & F.col("_in_force").isNotNull()
-    exists = F.col("_in_force.op").isin(*UPSERT_OPS)
-    looked_up = (
-        joined.withColumn(
-            "match_count",
-            F.when(changed, F.when(exists, F.lit(1)).otherwise(F.lit(0)))
-            .when(F.col("_needs_lookup"), F.coalesce(F.col("match_count"), F.lit(0)))
-            .cast("long"),
-        )
-        .withColumn("profile_full_name", F.when(changed, F.col("_in_force.full_name")).otherwise(F.col("profile_full_name")))
-        .withColumn("profile_email", F.when(changed, F.col("_in_force.email")).otherwise(F.col("profile_email")))
-        .withColumn("profile_role", F.when(changed, F.col("_in_force.role")).otherwise(F.col("profile_role")))
-        .drop("_key", "_needs_lookup", "_in_force", "_match_id")
-    )
-    return with_outcome(with_route(looked_up, routes))
+    checked = checked_attempts(attempts, None if keep is None else ["ts", *keep])
+    return decide_checked_as_of(checked, profiles, changes, routes, bucket_micros)
+
+
+def decide_checked_as_of(
+    checked: DataFrame, profiles: DataFrame, changes: DataFrame, routes, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
+    """Decide distinct attempts whose ``input_error`` is known by the profiles in force at each."""
+    looked_up = _look_up(checked, profiles, changes, bucket_micros)
+    return with_outcome(with_route(_apply_change_in_force(looked_up), routes))
 
 
 def classify_attempts_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
@@ -136,29 +142,20 @@ def classify_attempts_as_of(attempts: DataFrame, profiles: DataFrame, changes: D
     return decide_as_of(attempts, profiles, changes, routes).select(*DECISION_COLUMNS)
 
 
-def outcome_diff(snapshot_decisions: DataFrame, as_of_decisions: DataFrame) -> DataFrame:
-    """Attempts whose outcome, detail or destination differs between the two decisions."""
-    s = snapshot_decisions.select(
-        "attempt_id", "ts", "user_id",
-        F.col("outcome").alias("snapshot_outcome"),
-        F.col("detail").alias("snapshot_detail"),
-        F.col("destination").alias("_s_destination"),
-    )
-    a = as_of_decisions.select(
-        F.col("attempt_id").alias("_a_id"),
-        F.col("outcome").alias("as_of_outcome"),
-        F.col("detail").alias("as_of_detail"),
-        F.col("destination").alias("_a_destination"),
-    )
-    same = (
-        F.col("snapshot_outcome").eqNullSafe(F.col("as_of_outcome"))
-        & F.col("snapshot_detail").eqNullSafe(F.col("as_of_detail"))
-        & F.col("_s_destination").eqNullSafe(F.col("_a_destination"))
-    )
-    return (
-        s.join(a, F.col("attempt_id") == F.col("_a_id"), "inner")
-        .where(~same)
-        .select("attempt_id", "ts", "user_id", "snapshot_outcome", "as_of_outcome", "snapshot_detail", "as_of_detail")
+def outcome_diff(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """Attempts whose outcome, detail or destination changes when the profiles of their own time decide, not the snapshot.
+
+    Both decisions are taken on the same row, so the attempts are read and looked up once.
+    Errors of the provider are the same in both, so their texts need not be moved.
+    """
+    decided = ["outcome", "detail", "destination"]
+    looked_up = _look_up(checked_attempts(attempts, ["ts", "profile_error"]), profiles, changes)
+    snapshot = with_outcome(with_route(looked_up, routes)).withColumns({f"snapshot_{c}": F.col(c) for c in decided})
+    as_of = with_outcome(with_route(_apply_change_in_force(snapshot.drop(*decided, "profile_destination")), routes))
+    same = [F.col(c).eqNullSafe(F.col(f"snapshot_{c}")) for c in decided]
+    return as_of.where(~(same[0] & same[1] & same[2])).select(
+        "attempt_id", "ts", "user_id", "snapshot_outcome", F.col("outcome").alias("as_of_outcome"),
+        "snapshot_detail", F.col("detail").alias("as_of_detail"),
     )
 
 

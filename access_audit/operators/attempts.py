@@ -7,6 +7,8 @@ row per ``attempt_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,24 @@ def with_input_errors(attempts: DataFrame) -> DataFrame:
     return with_email_forms(attempts).withColumn("input_error", input_error())
 
 
+ERROR_TEXTS = ["auth_error", "profile_error", "exception"]
+
+
+def checked_attempts(attempts: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Distinct attempts with ``input_error``.
+
+    Removing copies moves whole rows between machines, and most of a row's bytes
+    are the typed email and error texts such as stack traces. With ``keep`` only the columns that
+    decide an attempt and those named in it are moved (``email_norm`` may be one). An error text not
+    in ``keep`` becomes '', which still tells that there was an error.
+    """
+    if keep is None:
+        return with_input_errors(distinct_attempts(attempts))
+    is_set = {c: F.when(F.col(c).isNotNull(), F.lit("")) for c in ERROR_TEXTS if c not in keep}
+    columns = dict.fromkeys(["attempt_id", "user_id", "input_error", *ERROR_TEXTS, *keep])
+    return distinct_attempts(with_input_errors(attempts).withColumns(is_set), list(columns))
+
+
 def normalize_emails(attempts: DataFrame) -> DataFrame:
     """Log-cleaning job: the typed email with both cleaning stages, case kept."""
     return with_email_forms(distinct_attempts(attempts, ["attempt_id", "email"])).select(

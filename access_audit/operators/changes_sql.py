@@ -140,3 +140,32 @@ SELECT u.id, u.created_at, f.first_routed,
        (epoch_us(f.first_routed) - epoch_us(u.created_at)) / 1000000.0 AS seconds
 FROM auth_users u LEFT JOIN first_routed f ON u.id = f.user_id
 WHERE u.created_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND u.created_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'"""
+
+BLOCKED_ACCOUNTS_SQL = f"""
+WITH current_profiles AS ({APPLY_PROFILE_CHANGES_SQL}),
+timed AS ({AS_OF_DECIDED_CTE} SELECT * FROM decisions),
+found AS (SELECT id, count(*) AS n, CASE WHEN count(*) = 1 THEN min(role) END AS role FROM current_profiles GROUP BY id),
+judged AS (
+  SELECT u.id, u.email, f.role,
+         CASE WHEN f.n > 1 THEN 'profile_error' WHEN f.n IS NULL THEN 'profile_missing'
+              WHEN f.role IS NULL OR f.role = '' THEN 'role_missing'
+              WHEN f.role NOT IN (SELECT role FROM role_routes) THEN 'role_unknown' END AS reason
+  FROM auth_users u LEFT JOIN found f ON u.id = f.id
+)
+SELECT j.id, j.email, j.reason, j.role,
+       (SELECT count(*) FROM timed t WHERE t.user_id = j.id AND t.signed_out) AS signouts,
+       (SELECT max(ts) FROM timed t WHERE t.user_id = j.id AND t.signed_out) AS last_signout
+FROM judged j WHERE j.reason IS NOT NULL"""
+
+ACCOUNT_TIMELINE_SQL = f"""
+WITH {CLEAN_CHANGES_CTE},
+timed AS ({AS_OF_DECIDED_CTE} SELECT d.*, c.email_norm FROM decisions d JOIN checked c USING (attempt_id)),
+letters AS (SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS upper_case, 'abcdefghijklmnopqrstuvwxyz' AS lower_case),
+typed AS (SELECT t.*, translate(email_norm, upper_case, lower_case) AS typed FROM timed t, letters WHERE user_id IS NULL AND email_norm <> ''),
+named AS (SELECT id, translate(email, upper_case, lower_case) AS email FROM auth_users, letters WHERE email <> '')
+SELECT id, created_at AS ts, 'account' AS source, 'created' AS event, CAST(NULL AS BIGINT) AS ref_id,
+       CAST(NULL AS VARCHAR) AS client_id, CAST(NULL AS VARCHAR) AS detail, false AS by_email FROM auth_users
+UNION ALL SELECT id, confirmed_at, 'account', 'confirmed', NULL, NULL, NULL, false FROM auth_users WHERE confirmed_at IS NOT NULL
+UNION ALL SELECT id, changed_at, 'profile', op, change_id, NULL, role, false FROM clean_changes WHERE id IN (SELECT id FROM auth_users)
+UNION ALL SELECT user_id, ts, 'attempt', outcome, attempt_id, client_id, detail, false FROM timed WHERE user_id IN (SELECT id FROM auth_users)
+UNION ALL SELECT n.id, t.ts, 'attempt', t.outcome, t.attempt_id, t.client_id, t.detail, true FROM typed t JOIN named n ON t.typed = n.email"""

@@ -136,3 +136,12 @@ SIGN_INS_BEFORE_CONFIRMATION_SQL = AUTHENTICATED_CTE + """
 SELECT a.attempt_id, a.ts, a.user_id, u.confirmed_at
 FROM authenticated a JOIN auth_users u ON a.user_id = u.id
 WHERE u.confirmed_at IS NULL OR u.confirmed_at > a.ts"""
+
+# The exact figures that the estimates from daily summaries come close to.
+ROLLING_ACTIVE_USERS_SQL = DECIDED_CTE + """,
+active AS (SELECT DISTINCT CAST(timezone('UTC', ts) AS DATE) AS day, user_id FROM decisions WHERE outcome = 'routed'),
+calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM active)
+SELECT c.day,
+       count(DISTINCT CASE WHEN a.day > c.day - 7 THEN a.user_id END) AS users_7d,
+       count(DISTINCT a.user_id) AS users_28d
+FROM calendar c LEFT JOIN active a ON a.day <= c.day AND a.day > c.day - 28 GROUP BY c.day"""

@@ -17,6 +17,10 @@ from access_audit.operators.sequence import ordered_neighbours
 from access_audit.schemas import SESSION_COLUMNS
 
 
+# Attempt columns that session records need besides the decision.
+SESSION_INPUTS = ["ts", "client_id", "user_email"]
+
+
 def _non_empty(c: F.Column) -> F.Column:
     return F.nullif(c, F.lit(""))
 
@@ -25,7 +29,7 @@ def session_records(attempts: DataFrame, profiles: DataFrame, routes) -> DataFra
     """One session row per distinct attempt that writes a session (outcome role_unknown or routed)."""
     from access_audit.operators.decisions import decide
 
-    return records_from_decided(decide(attempts, profiles, routes))
+    return records_from_decided(decide(attempts, profiles, routes, keep=SESSION_INPUTS))
 
 
 def records_from_decided(decided: DataFrame) -> DataFrame:

@@ -1,27 +1,24 @@
 """Keyed merges into Parquet tables partitioned by a hash bucket of the key.
 
-Plain Parquet has no MERGE statement. A keyed table is therefore stored
-partitioned by ``bucket = pmod(xxhash64(key), buckets)``; a merge reads only
-the buckets its batch touches, combines them with the batch and writes them as
-new copies. The cost of a merge grows with the batch, not with the table.
-
-A merge never changes what is stored. Its copies become valid by one last, small
-write to the table's log (``commits``), and readers take the newest valid copy of
-each bucket. A job that stops at any point thus leaves the table as it was, and
-running the batch again completes it. Superseded copies stay until the owner of
-the table deletes them.
+Plain Parquet has no MERGE statement. Each merge therefore writes the buckets its
+batch touches, combined with the batch, to a new folder ``merge=N`` of the table, and
+never changes what is stored. It counts once Spark has written ``_SUCCESS`` there, so a
+job that stops halfway leaves the table as it was, and running the batch again
+completes it. The rows of a bucket are those of the last complete merge that holds it;
+only these folders are read, so the cost of a merge grows with the batch, not with
+the table or its past.
+
+A table has one writer at a time. Its owner may delete bucket folders of which a later
+complete merge holds a newer copy.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from access_audit.runtime import checkpoint
 
@@ -32,32 +29,39 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none yet.
+def _merges(spark: SparkSession, table_path: str) -> dict[int, set[str]]:
+    """Names in the folder of each merge, complete or not, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(folder: str) -> list[str]:
+        return [status.getPath().getName() for status in files.listStatus(path(folder))] if files.exists(path(folder)) else []
+
+    numbers = sorted(int(name.removeprefix("merge=")) for name in names(table_path) if name.startswith("merge="))
+    return {number: set(names(f"{table_path}/merge={number}")) for number in numbers}
 
-    With a ``schema`` no job is needed to infer it from the file footers.
-    """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
 
+def current_copies(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Folder of the current rows of each bucket."""
+    current: dict[int, str] = {}
+    for number, names in _merges(spark, table_path).items():
+        if "_SUCCESS" in names:
+            buckets = [name for name in names if name.startswith("bucket=")]
+            current |= {int(name.removeprefix("bucket=")): f"{table_path}/merge={number}/{name}" for name in buckets}
+    return current
 
-_COMMITS = "sequence bigint, version string, bucket int, columns string"
 
+def read_merged(
+    spark: SparkSession, table_path: str, schema: StructType, buckets: Collection[int] | None = None
+) -> DataFrame:
+    """Current rows of a table kept by :func:`merge_bucketed`, of all or some ``buckets``; none before its first merge."""
+    folders = [path for bucket, path in current_copies(spark, table_path).items() if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Rows and ``bucket`` of a table kept by :func:`merge_bucketed`, or None before its first merge."""
-    commits = read_if_exists(spark, f"{table_path}/commits", _COMMITS)
-    first = commits.select("columns").first() if commits is not None else None
-    if first is None:
-        return None
-    schema = StructType.fromJson(json.loads(first.columns))
-    stored = StructType([*schema.fields, StructField("version", StringType()), StructField("bucket", IntegerType())])
-    newest = commits.where("bucket is not null").groupBy("bucket").agg(F.max_by("version", "sequence").alias("version"))
-    rows = spark.read.schema(stored).parquet(f"{table_path}/rows")
-    return rows.join(newest, ["version", "bucket"]).select(*schema.fieldNames(), "bucket")
+
+def numbers_in(df: DataFrame, column: str = "bucket") -> set[int]:
+    """The distinct values of a column that holds bucket numbers."""
+    return {row[0] for row in df.select(column).distinct().collect()}
 
 
 def merge_bucketed(
@@ -75,48 +79,27 @@ def merge_bucketed(
     columns), by default a hash bucket of ``keys``.
 
     ``combine(current, batch)`` receives the stored rows of the touched
-    buckets and the batch (both without the bucket column) and returns the
-    rows those buckets must hold afterwards. The batch is checkpointed first
-    because it is used twice (to find the touched buckets and to merge); pass
-    ``materialize=False`` when it is already cheap to read again, such as a
-    filter over a checkpointed frame.
+    buckets and the batch and returns the rows those buckets must hold
+    afterwards, at least one for each; mark deleted keys instead of dropping
+    their rows. The batch is checkpointed first because it is used twice (to find
+    the touched buckets and to merge); pass ``materialize=False`` when it is already
+    cheap to read again, such as a filter over a checkpointed frame.
     """
     spark = batch.sparkSession
-    columns = batch.columns
     if bucket is None:
         bucket = bucket_of(keys, buckets)
-    staged = batch.withColumn("bucket", bucket.cast("int"))
     if materialize:
-        staged = checkpoint(staged)
-    touched = staged.select("bucket").distinct()
-    existing = read_merged(spark, table_path)
-    if existing is None:
-        merged = combine(staged.select(*columns).limit(0), staged.select(*columns))
-    else:
-        merged = combine(existing.join(touched, "bucket", "left_semi").select(*columns), staged.select(*columns))
-    version = f"v{uuid.uuid4().hex}"
+        batch = checkpoint(batch)
+    touched = numbers_in(batch.select(bucket.cast("int").alias("bucket")))
+    if not touched:
+        return
+    merged = combine(read_merged(spark, table_path, batch.schema, touched), batch)
     # Rebalancing lets a write task hold whole buckets, and splits the large ones.
     (
-        merged.withColumns({"version": F.lit(version), "bucket": bucket.cast("int")})
+        merged.withColumn("bucket", bucket.cast(IntegerType()))
         .hint("rebalance", "bucket")
-        .write.mode("append")
-        .partitionBy("version", "bucket")
-        .parquet(f"{table_path}/rows")
-    )
-    commits = read_if_exists(spark, f"{table_path}/commits", _COMMITS)
-    last = commits.agg(F.max("sequence")).first()[0] if commits is not None else None
-    # A row without a bucket records the columns even if the batch is empty.
-    (
-        touched.unionByName(spark.createDataFrame([(None,)], "bucket int"))
-        .select(
-            F.lit((last or 0) + 1).cast("bigint").alias("sequence"),
-            F.lit(version).alias("version"),
-            "bucket",
-            F.lit(batch.schema.json()).alias("columns"),
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(f"{table_path}/commits")
+        .write.partitionBy("bucket")
+        .parquet(f"{table_path}/merge={max(_merges(spark, table_path), default=0) + 1}")
     )
 
 

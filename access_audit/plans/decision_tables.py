@@ -19,7 +19,7 @@ from access_audit.operators.decisions import decide
 from access_audit.operators.sessions import latest_sessions, records_from_decided
 from access_audit.plans.bucketed import merge_bucketed, read_merged
 from access_audit.runtime import checkpoint
-from access_audit.schemas import DECISION_COLUMNS, DECISIONS, DECISIONS_BY_DAY, SESSION_COLUMNS
+from access_audit.schemas import DECISION_COLUMNS, DECISIONS, DECISIONS_BY_DAY, SESSION_COLUMNS, SESSIONS
 
 SESSION_BUCKETS = 64
 
@@ -119,6 +119,12 @@ def reclassify_date_range(
     )
 
 
+def write_latest_sessions(records: DataFrame, table_path: str) -> DataFrame:
+    """Store the last session record of each client as a new table and return it as written."""
+    latest_sessions(records).write.mode("overwrite").parquet(table_path)
+    return records.sparkSession.read.schema(SESSIONS).parquet(table_path)
+
+
 def _keep_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_sessions(current.unionByName(batch))
 
@@ -147,4 +153,4 @@ def upsert_latest_sessions(
 
 
 def read_sessions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path).select(*SESSION_COLUMNS)
+    return read_merged(spark, table_path, SESSIONS)

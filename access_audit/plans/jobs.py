@@ -10,6 +10,8 @@ is given, under a fresh folder in the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from access_audit.operators import (
     graph,
     lookup,
     profiles as profile_ops,
+    pseudonyms,
     reports,
     sampling,
     security,
@@ -48,8 +51,17 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else new_work_path(spark, name)
 
 
-def _decided(t: AuditTables) -> DataFrame:
-    return decision_ops.decide(t.attempts, t.profiles, t.role_routes)
+def _decided(t: AuditTables, *keep: str) -> DataFrame:
+    """Decided attempts with only the outcome and the attempt columns named."""
+    return decision_ops.decide(t.attempts, t.profiles, t.role_routes, keep=keep)
+
+
+def _decided_as_of(t: AuditTables, *keep: str) -> DataFrame:
+    return as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes, keep=keep)
+
+
+def _session_records(t: AuditTables) -> DataFrame:
+    return session_ops.session_records(t.attempts, t.profiles, t.role_routes)
 
 
 def _decisions(t: AuditTables) -> DataFrame:
@@ -105,14 +117,13 @@ def classify_attempts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir)))
+    return _session_records(AuditTables(spark, tables_dir))
 
 
 def latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The last session written per client, stored as the per-client sessions table."""
     t = AuditTables(spark, tables_dir)
-    records = session_ops.records_from_decided(_decided(t))
-    return decision_tables.upsert_latest_sessions(records, _out(spark, out_dir, "latest_sessions"))
+    return decision_tables.write_latest_sessions(_session_records(t), _out(spark, out_dir, "latest_sessions"))
 
 
 def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,7 +137,7 @@ def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str |
     t = AuditTables(spark, tables_dir)
     table_path = _out(spark, out_dir, "sessions_by_client")
     month = F.date_trunc("month", F.col("ts"))
-    records = checkpoint(session_ops.records_from_decided(_decided(t)).withColumn("_month", month))
+    records = checkpoint(_session_records(t).withColumn("_month", month))
     months = [r[0] for r in records.select("_month").distinct().orderBy("_month").collect()]
     for start in months:
         batch = records.where(F.col("_month") == F.lit(start)).drop("_month")
@@ -137,7 +148,7 @@ def upsert_latest_sessions(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def forced_signouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decision_ops.forced_signouts(_decisions(AuditTables(spark, tables_dir)))
+    return decision_ops.forced_signouts(_decided(AuditTables(spark, tables_dir), "ts", "client_id", "profile_error"))
 
 
 def missing_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +184,21 @@ def reclassify_date_range(
     )
 
 
+def pseudonymize_decisions(
+    spark: SparkSession, tables_dir: str, secret: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of the decisions for analysts, with tokens instead of people, devices and emails.
+
+    The same ``secret`` gives the same tokens in every run. By default it is taken from the
+    environment variable ACCESS_AUDIT_SECRET; without that, a random one is used and forgotten.
+    """
+    secret = secret or os.environ.get("ACCESS_AUDIT_SECRET") or secrets.token_hex(32)
+    shareable = pseudonyms.pseudonymize_decisions(_decided(AuditTables(spark, tables_dir), "ts", "client_id", "email_norm"), secret)
+    path = _out(spark, out_dir, "pseudonymous_decisions")
+    shareable.write.mode("overwrite").parquet(path)
+    return spark.read.schema(shareable.schema).parquet(path)
+
+
 # -- profiles ---------------------------------------------------------------
 
 
@@ -277,10 +303,10 @@ def role_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def role_change_signins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where and when each raised role was first used, to check that its owner used it."""
     t = AuditTables(spark, tables_dir)
-    decisions = as_of.classify_attempts_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
+    routed = _decided_as_of(t, "client_id").where(F.col("outcome") == "routed")
     return as_of.role_change_signins(
         checkpoint(change_ops.role_escalations(t.profiles, t.profile_changes)),
-        checkpoint(decisions.where(F.col("outcome") == "routed")),
+        checkpoint(routed.select("attempt_id", "ts", "client_id", "user_id", "outcome", "destination")),
     )
 
 
@@ -291,9 +317,7 @@ def classify_attempts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_diff_snapshot_vs_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AuditTables(spark, tables_dir)
-    return as_of.outcome_diff(
-        _decisions(t), as_of.classify_attempts_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
-    )
+    return as_of.outcome_diff(t.attempts, t.profiles, t.profile_changes, t.role_routes)
 
 
 def dormant_privileged_accounts(spark: SparkSession, tables_dir: str, since: str = DORMANT_SINCE) -> DataFrame:
@@ -304,8 +328,26 @@ def dormant_privileged_accounts(spark: SparkSession, tables_dir: str, since: str
 
 def time_to_first_sign_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AuditTables(spark, tables_dir)
-    decisions = as_of.classify_attempts_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
-    return as_of.time_to_first_sign_in(t.auth_users, decisions, SPAN_START, SPAN_END)
+    return as_of.time_to_first_sign_in(t.auth_users, _decided_as_of(t), SPAN_START, SPAN_END)
+
+
+def blocked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose users the sign-in page would turn away today, for the helpdesk."""
+    t = AuditTables(spark, tables_dir)
+    current = change_ops.apply_profile_changes(t.profiles, t.profile_changes)
+    return accounts.blocked_accounts(t.auth_users, current, t.role_routes, _decided_as_of(t))
+
+
+def account_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything that happened to each account, stored as one table, for investigating an incident."""
+    t = AuditTables(spark, tables_dir)
+    decided = as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
+    # Stored once, as attempts are matched by user and by email.
+    decided = checkpoint(decided.select("attempt_id", "ts", "client_id", "user_id", "email_norm", "outcome", "detail"))
+    timeline = accounts.account_timeline(t.auth_users, change_ops.distinct_changes(t.profile_changes), decided)
+    path = _out(spark, out_dir, "account_timeline")
+    timeline.write.mode("overwrite").parquet(path)
+    return spark.read.schema(timeline.schema).parquet(path)
 
 
 def sign_ins_before_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,27 +359,27 @@ def sign_ins_before_confirmation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def outcome_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.outcome_counts_by_day(_decisions(AuditTables(spark, tables_dir)))
+    return reports.outcome_counts_by_day(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def outcome_counts_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.outcome_counts_by_client(_decisions(AuditTables(spark, tables_dir)))
+    return reports.outcome_counts_by_client(_decided(AuditTables(spark, tables_dir), "client_id"))
 
 
 def top_failing_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_failing_clients(_decisions(AuditTables(spark, tables_dir)))
+    return reports.top_failing_clients(_decided(AuditTables(spark, tables_dir), "client_id"))
 
 
 def top_forced_signout_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_forced_signout_users(decision_ops.forced_signouts(_decisions(AuditTables(spark, tables_dir))))
+    return reports.top_forced_signout_users(_decided(AuditTables(spark, tables_dir)).where("signed_out"))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.daily_active_users(_decisions(AuditTables(spark, tables_dir)))
+    return reports.daily_active_users(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def destination_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.destination_counts_by_day(_decisions(AuditTables(spark, tables_dir)))
+    return reports.destination_counts_by_day(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def signout_rate_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,11 +387,11 @@ def signout_rate_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attempts_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.attempts_hour_weekday(_decisions(AuditTables(spark, tables_dir)))
+    return reports.attempts_hour_weekday(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def first_last_sign_in(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.first_last_sign_in(_decisions(AuditTables(spark, tables_dir)))
+    return reports.first_last_sign_in(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def user_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +399,7 @@ def user_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_ops.shared_clients(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
+    return session_ops.shared_clients(_session_records(AuditTables(spark, tables_dir)))
 
 
 def auth_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,41 +416,41 @@ def exception_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brute_force_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return security.brute_force_clients(_decisions(AuditTables(spark, tables_dir)))
+    return security.brute_force_clients(_decided(AuditTables(spark, tables_dir), "ts", "client_id"))
 
 
 def credential_stuffing_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.credential_stuffing_emails(_decided(AuditTables(spark, tables_dir)))
+    return reports.credential_stuffing_emails(_decided(AuditTables(spark, tables_dir), "client_id", "email_norm"))
 
 
 def session_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored once, as the walk reads the records twice and the attempts should be decided only once."""
-    records = session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir)))
+    records = _session_records(AuditTables(spark, tables_dir))
     return session_ops.session_overwrites(checkpoint(records.select("client_id", "attempt_id", "ts", "user_id")))
 
 
 def sessions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the clients whose stored session to revoke when the account is no longer trusted."""
-    return session_ops.sessions_by_user(session_ops.records_from_decided(_decided(AuditTables(spark, tables_dir))))
+    return session_ops.sessions_by_user(_session_records(AuditTables(spark, tables_dir)))
 
 
 def stale_role_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = AuditTables(spark, tables_dir)
-    latest = session_ops.latest_sessions(session_ops.records_from_decided(_decided(t)))
+    latest = session_ops.latest_sessions(_session_records(t))
     return session_ops.stale_role_sessions(latest, t.role_routes)
 
 
 def failed_then_routed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First routed sign-ins that end a series of failures on the same client, a sign of guessed passwords."""
     t = AuditTables(spark, tables_dir)
-    decided = as_of.decide_as_of(t.attempts, t.profiles, t.profile_changes, t.role_routes)
+    decided = _decided_as_of(t, "client_id", "email_norm")
     return security.failed_then_routed_users(
         checkpoint(decided.select("attempt_id", "ts", "client_id", "user_id", "outcome", "email_norm"))
     )
 
 
 def retry_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return security.retry_bursts(_decisions(AuditTables(spark, tables_dir)))
+    return security.retry_bursts(_decided(AuditTables(spark, tables_dir), "ts", "client_id"))
 
 
 def shared_device_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,14 +458,14 @@ def shared_device_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def anomalous_client_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomaly.anomalous_client_scores(_decided(AuditTables(spark, tables_dir)))
+    return anomaly.anomalous_client_scores(_decided(AuditTables(spark, tables_dir), "ts", "client_id", "email_norm"))
 
 
 # -- estimates and samples --------------------------------------------------
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_daily_active_users(_decisions(AuditTables(spark, tables_dir)))
+    return approx.approx_daily_active_users(_decided(AuditTables(spark, tables_dir), "ts"))
 
 
 def approx_attempts_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +474,7 @@ def approx_attempts_per_user_quantiles(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_heavy_failing_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_heavy_failing_emails(_decided(AuditTables(spark, tables_dir)))
+    return approx.approx_heavy_failing_emails(_decided(AuditTables(spark, tables_dir), "email_norm"))
 
 
 def review_sample(spark: SparkSession, tables_dir: str, k: int = sampling.REVIEW_SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -5,8 +5,10 @@ column types drift fails loudly instead of silently changing results.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -75,6 +77,53 @@ SESSIONS = StructType(
 )
 SESSION_COLUMNS = SESSIONS.fieldNames()
 
+# Decisions that are kept up to date; needs_profile tells whether a profile change could alter them.
+KEPT_DECISIONS = StructType([*DECISIONS.fields, StructField("needs_profile", BooleanType(), True)])
+
+# One mergeable set summary (HyperLogLog sketch) of the users of each day.
+DAILY_USERS = StructType([StructField("day", DateType(), True), StructField("users", BinaryType(), True)])
+
+# What the streams keep current.
+FAILURE_WINDOWS = StructType(
+    [
+        StructField("client_id", StringType(), True),
+        StructField("window_start", TimestampType(), True),
+        StructField("window_end", TimestampType(), True),
+        StructField("failures", LongType(), True),
+    ]
+)
+OUTCOME_TOTALS = StructType([StructField("outcome", StringType(), True), StructField("attempts", LongType(), True)])
+ACTIVE_USERS = StructType([StructField("day", DateType(), True), StructField("users", LongType(), True)])
+ALERTS = StructType(
+    [
+        StructField("client_id", StringType(), True),
+        StructField("max_in_10min", LongType(), True),
+        StructField("auth_errors", LongType(), True),
+        StructField("first_alert", TimestampType(), True),
+    ]
+)
+PROVIDER_ERRORS = StructType(
+    [StructField("client_id", StringType(), True), StructField("attempt_id", LongType(), True), StructField("ts", TimestampType(), True)]
+)
+ERROR_HOURS = StructType(
+    [
+        StructField("client_id", StringType(), True),
+        StructField("hour", IntegerType(), True),
+        StructField("errors", LongType(), True),
+        StructField("max_in_10min", LongType(), True),
+        StructField("first_alert", TimestampType(), True),
+    ]
+)
+# Profiles with the change that decided them; deleted ones stay as marked rows.
+VERSIONED_PROFILES = StructType(
+    [
+        *PROFILES.fields,
+        StructField("_changed_at", TimestampType(), True),
+        StructField("_change_id", LongType(), True),
+        StructField("_deleted", BooleanType(), True),
+    ]
+)
+
 # Stored decisions are partitioned by the UTC date of the attempt so a range
 # of days can be replaced without touching the rest of the table.
 DECISIONS_BY_DAY = StructType([*DECISIONS.fields, StructField("day", DateType(), True)])

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from access_audit import schemas
+from access_audit.plans import active_users, nightly
+from access_audit.plans.bucketed import read_merged
 from access_audit.plans.ingest import read_clean_attempts
+from access_audit.plans.profile_tables import read_profile_table
 from access_audit.runtime import new_work_path
 from access_audit.sources.tables import AuditTables, stream_path
 from access_audit.streaming import streams
@@ -53,16 +56,14 @@ def latest_sessions_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         _attempt_stream(spark, tables_dir), t.profiles, t.role_routes, f"{base}/sessions", f"{base}/_checkpoint"
     )
     streams.run_to_completion([q])
-    return streams.read_merged_table(spark, f"{base}/sessions", schemas.SESSION_COLUMNS)
+    return read_merged(spark, f"{base}/sessions", schemas.SESSIONS)
 
 
 def failure_windows_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     base = _layout(spark, out_dir, "failure_windows_stream")
     q = streams.failure_windows_stream(_attempt_stream(spark, tables_dir), f"{base}/windows", f"{base}/_checkpoint")
     streams.run_to_completion([q])
-    return streams.read_merged_table(
-        spark, f"{base}/windows", ["client_id", "window_start", "window_end", "failures"]
-    )
+    return read_merged(spark, f"{base}/windows", schemas.FAILURE_WINDOWS)
 
 
 def brute_force_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +78,7 @@ def brute_force_alerts_stream(spark: SparkSession, tables_dir: str, out_dir: str
         f"{base}/_checkpoint",
     )
     streams.run_to_completion([q])
-    return streams.read_merged_table(
-        spark, f"{base}/alerts", ["client_id", "max_in_10min", "auth_errors", "first_alert"]
-    )
+    return read_merged(spark, f"{base}/alerts", schemas.ALERTS)
 
 
 def outcome_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +88,7 @@ def outcome_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
         _attempt_stream(spark, tables_dir), t.profiles, t.role_routes, f"{base}/totals", f"{base}/_checkpoint"
     )
     streams.run_to_completion([q])
-    return streams.read_merged_table(spark, f"{base}/totals", ["outcome", "attempts"])
+    return read_merged(spark, f"{base}/totals", schemas.OUTCOME_TOTALS)
 
 
 def daily_active_users_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,7 +98,7 @@ def daily_active_users_stream(spark: SparkSession, tables_dir: str, out_dir: str
         _attempt_stream(spark, tables_dir), t.profiles, t.role_routes, f"{base}/per_day", f"{base}/_checkpoint"
     )
     streams.run_to_completion([q])
-    return streams.read_merged_table(spark, f"{base}/per_day", ["day", "users"])
+    return read_merged(spark, f"{base}/per_day", schemas.ACTIVE_USERS)
 
 
 def apply_profile_changes_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,4 +107,32 @@ def apply_profile_changes_stream(spark: SparkSession, tables_dir: str, out_dir:
     changes = streams.read_stream(spark, stream_path(tables_dir, "profile_changes"), "profile_changes")
     q = streams.apply_profile_changes_stream(t.profiles, changes, f"{base}/profiles", f"{base}/_checkpoint")
     streams.run_to_completion([q])
-    return streams.read_profile_table(spark, f"{base}/profiles")
+    return read_profile_table(spark, f"{base}/profiles")
+
+
+def nightly_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored decisions and profiles up to date with the files that arrived since the last run.
+
+    Run it every night with the same ``out_dir``. Profile changes come first: they correct the stored
+    decisions they affect, and the new attempts are then judged with them.
+    """
+    t = AuditTables(spark, tables_dir)
+    base = _layout(spark, out_dir, "nightly_audit")
+    for name, add in (("profile_changes", nightly.add_changes), ("attempts", nightly.add_attempts)):
+        arrived = streams.read_stream(spark, stream_path(tables_dir, name), name)
+        streams.run_to_completion(
+            [streams.add_in_batches(arrived, lambda batch, add=add: add(batch, t.profiles, t.role_routes, base), f"{base}/_checkpoints/{name}")]
+        )
+    return nightly.read_decisions(spark, base)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly and monthly active users of every day, after adding newly arrived attempts to the daily summaries."""
+    t = AuditTables(spark, tables_dir)
+    base = _layout(spark, out_dir, "rolling_active_users")
+    summaries = f"{base}/daily_users"
+    q = streams.add_in_batches(
+        _attempt_stream(spark, tables_dir), lambda batch: active_users.add_attempts(batch, t.profiles, t.role_routes, summaries), f"{base}/_checkpoint"
+    )
+    streams.run_to_completion([q])
+    return active_users.rolling_active_users(spark, summaries)

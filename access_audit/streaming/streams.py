@@ -18,18 +18,20 @@ is idempotent, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from access_audit import schemas
-from access_audit.operators.changes import distinct_changes, last_changes
 from access_audit.operators.decisions import decide
 from access_audit.functions.time import MICROS_PER_HOUR, utc_date
 from access_audit.operators.security import BRUTE_FORCE_THRESHOLD, burst_counts
-from access_audit.operators.sessions import latest_sessions, records_from_decided
-from access_audit.plans.bucketed import bucket_of, merge_bucketed, read_merged, replace_by_key
+from access_audit.operators.sessions import SESSION_INPUTS, latest_sessions, records_from_decided
+from access_audit.plans.bucketed import bucket_of, merge_bucketed, numbers_in, read_merged, replace_by_key
 from access_audit.plans.ingest import attempt_is_keyed
+from access_audit.plans.profile_tables import merge_profile_changes, seed_profile_table
 from access_audit.runtime import checkpoint
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -65,6 +67,13 @@ def run_to_completion(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def add_in_batches(
+    arrived: DataFrame, add: Callable[[DataFrame], None], checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Hand rows that newly arrived to ``add``, a batch at a time; a batch that was stopped is handed over again."""
+    return _start(arrived.writeStream.outputMode("append").foreachBatch(lambda batch, _: add(batch)), checkpoint_dir, trigger)
+
+
 # -- attempts ---------------------------------------------------------------
 
 
@@ -131,7 +140,7 @@ def latest_sessions_stream(
     where a row is only ever replaced by a later record.
     """
     profiles = snapshot_at_start(profiles)
-    latest = latest_sessions(records_from_decided(decide(attempts, profiles, routes)))
+    latest = latest_sessions(records_from_decided(decide(attempts, profiles, routes, keep=SESSION_INPUTS)))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_bucketed(batch, table_path, ["client_id"], lambda cur, b: latest_sessions(cur.unionByName(b)))
@@ -175,7 +184,7 @@ def outcome_counts_stream(
 ) -> StreamingQuery:
     """Live totals of decisions per outcome."""
     profiles = snapshot_at_start(profiles)
-    totals = decide(attempts, profiles, routes).groupBy("outcome").agg(F.count(F.lit(1)).alias("attempts"))
+    totals = decide(attempts, profiles, routes, keep=[]).groupBy("outcome").agg(F.count(F.lit(1)).alias("attempts"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_bucketed(batch, table_path, ["outcome"], replace_by_key(["outcome"]), buckets=1)
@@ -197,7 +206,7 @@ def daily_active_users_stream(
     the streaming form of a distinct count.
     """
     profiles = snapshot_at_start(profiles)
-    routed = decide(attempts, profiles, routes).where(F.col("outcome") == "routed")
+    routed = decide(attempts, profiles, routes, keep=["ts"]).where(F.col("outcome") == "routed")
     pairs = routed.select(utc_date(F.col("ts")).alias("day"), "user_id").dropDuplicates(["day", "user_id"])
     per_day = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("users"))
 
@@ -249,7 +258,7 @@ def brute_force_alerts_stream(
     profiles = snapshot_at_start(profiles)
     errors_path, hours_path = f"{work_path}/errors", f"{work_path}/hours"
     errors = (
-        decide(attempts, profiles, routes)
+        decide(attempts, profiles, routes, keep=["ts", "client_id"])
         .where(F.col("outcome") == "auth_error")
         .select("client_id", "attempt_id", "ts")
     )
@@ -266,6 +275,7 @@ def brute_force_alerts_stream(
             ["attempt_id"],
             lambda cur, b: cur.unionByName(b).dropDuplicates(["attempt_id"]),
             bucket=partition,
+            materialize=False,
         )
         hour = _hour_index(F.col("ts"))
         touched = batch.select("client_id", hour.alias("hour")).unionByName(
@@ -276,13 +286,11 @@ def brute_force_alerts_stream(
             touched.select("client_id", (F.col("hour") + 1).alias("hour"))
         )
         slice_of_hour = F.floor(F.col("hour") / F.lit(hours_per_partition)).cast("int")
-        needed = reach.select(
-            (slice_of_hour * F.lit(client_buckets) + bucket_of(["client_id"], client_buckets)).alias("bucket")
-        ).distinct()
-        stored = (
-            read_merged(spark, errors_path)
-            .join(needed, "bucket", "left_semi")
-            .join(touched.select("client_id").distinct(), "client_id", "left_semi")
+        needed = numbers_in(
+            reach.select((slice_of_hour * F.lit(client_buckets) + bucket_of(["client_id"], client_buckets)).alias("bucket"))
+        )
+        stored = read_merged(spark, errors_path, schemas.PROVIDER_ERRORS, needed).join(
+            touched.select("client_id").distinct(), "client_id", "left_semi"
         )
         counted = burst_counts(stored.select("client_id", "ts")).withColumn("hour", _hour_index(F.col("ts")))
         summaries = (
@@ -302,9 +310,9 @@ def brute_force_alerts_stream(
             bucket=bucket_of(["client_id"]),
         )
         touched_clients = batch.select("client_id").distinct()
+        needed = numbers_in(touched_clients.select(bucket_of(["client_id"]).alias("bucket")))
         per_client = (
-            read_merged(spark, hours_path)
-            .join(touched_clients.select(bucket_of(["client_id"]).alias("bucket")).distinct(), "bucket", "left_semi")
+            read_merged(spark, hours_path, schemas.ERROR_HOURS, needed)
             .join(touched_clients, "client_id", "left_semi")
             .groupBy("client_id")
             .agg(
@@ -319,52 +327,8 @@ def brute_force_alerts_stream(
     return _start(errors.writeStream.outputMode("append").foreachBatch(on_batch), checkpoint_dir, trigger)
 
 
-def read_merged_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """The current rows of a table kept by one of the streams above (empty if none yet)."""
-    table = read_merged(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
-    return table.select(*columns)
-
-
 # -- profile changes --------------------------------------------------------
 
-_VERSIONED = ["id", "full_name", "email", "role", "_changed_at", "_change_id", "_deleted"]
-
-
-def _keep_deciding_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per id, the rows of its newest version by (changed_at, change_id).
-
-    Snapshot rows carry no version and lose to any change; a change version
-    is a single row (a tombstone for a delete). NULL-id rows stay as they are.
-    """
-    rows = current.unionByName(batch)
-    no_id = rows.where(F.col("id").isNull())
-    keyed = rows.where(F.col("id").isNotNull())
-    newest = keyed.groupBy("id").agg(
-        F.max(F.struct("_changed_at", "_change_id", "full_name", "email", "role", "_deleted")).alias("_w")
-    )
-    changed = newest.where(F.col("_w._change_id").isNotNull()).select(
-        "id", "_w.full_name", "_w.email", "_w.role", "_w._changed_at", "_w._change_id", "_w._deleted"
-    )
-    snapshot_ids = newest.where(F.col("_w._change_id").isNull()).select("id")
-    snapshot = keyed.where(F.col("_change_id").isNull()).join(snapshot_ids, "id", "left_semi")
-    return no_id.unionByName(snapshot).unionByName(changed.select(*_VERSIONED))
-
-
-def seed_profile_table(profiles: DataFrame, table_path: str) -> None:
-    """Create the versioned profile table from the snapshot unless it already exists."""
-    if read_merged(profiles.sparkSession, table_path) is not None:
-        return
-    seeded = profiles.select(
-        *schemas.PROFILE_COLUMNS,
-        F.lit(None).cast("timestamp").alias("_changed_at"),
-        F.lit(None).cast("long").alias("_change_id"),
-        F.lit(False).alias("_deleted"),
-    )
-    merge_bucketed(seeded, table_path, ["id"], lambda _, snapshot: snapshot)
-
-
 def apply_profile_changes_stream(
     profiles: DataFrame,
     changes: DataFrame,
@@ -381,20 +345,6 @@ def apply_profile_changes_stream(
     seed_profile_table(profiles, table_path)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        deciding = last_changes(distinct_changes(batch)).select(
-            "id",
-            "full_name",
-            "email",
-            "role",
-            F.col("changed_at").alias("_changed_at"),
-            F.col("change_id").alias("_change_id"),
-            (F.col("op") == "delete").alias("_deleted"),
-        )
-        merge_bucketed(deciding, table_path, ["id"], _keep_deciding_versions)
+        merge_profile_changes(batch, table_path)
 
     return _start(changes.writeStream.outputMode("append").foreachBatch(on_batch), checkpoint_dir, trigger)
-
-
-def read_profile_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current profile rows of a table kept by :func:`apply_profile_changes_stream`."""
-    return read_merged(spark, table_path).where(~F.col("_deleted")).select(*schemas.PROFILE_COLUMNS)

@@ -60,6 +60,23 @@ def test_point_lookup_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,some-id)]" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.outcome_counts_by_day, jobs.session_records, jobs.forced_signouts], ids=lambda j: j.__name__)
+def test_error_texts_are_not_shuffled(spark, job):
+    # The keys by which copies are removed are what the shuffle moves.
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    keys = next(line for line in plan.splitlines() if line.startswith("Keys") and "attempt_id" in line)
+    for column in ("exception", "auth_error"):
+        assert f"{column}#" in keys
+        assert f"CASE WHEN isnotnull({column}#" in plan
+    assert "email#" not in keys.replace("user_email#", "")
+
+
+def test_both_decisions_of_the_difference_read_attempts_once(spark):
+    plan = _plan(jobs.outcome_diff_snapshot_vs_as_of(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "has_password" in line]
+    assert len(scans) <= 2, "the time walk reads attempts twice, and the decisions share it"
+
+
 def test_email_cleaning_reads_only_two_columns(spark):
     plan = _plan(jobs.normalize_emails(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<attempt_id:bigint,email:string>" in plan

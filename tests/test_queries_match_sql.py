@@ -72,6 +72,9 @@ CASES = [
     (jobs.profile_history, c.PROFILE_HISTORY_SQL),
     (jobs.sign_ins_before_confirmation, r.SIGN_INS_BEFORE_CONFIRMATION_SQL),
     (jobs.time_to_first_sign_in, c.TIME_TO_FIRST_SIGN_IN_SQL),
+    (jobs.blocked_accounts, c.BLOCKED_ACCOUNTS_SQL),
+    (jobs.account_timeline, c.ACCOUNT_TIMELINE_SQL),
+    (stream_jobs.nightly_audit, c.CLASSIFY_ATTEMPTS_AS_OF_SQL),
     (jobs.auth_error_counts, r.AUTH_ERROR_COUNTS_SQL),
     (jobs.exception_signatures, r.EXCEPTION_SIGNATURES_SQL),
     (stream_jobs.ingest_attempts_stream, c.INGEST_ATTEMPTS_SQL),

@@ -88,9 +88,24 @@ def test_a_merge_that_stops_before_its_end_changes_nothing(spark, tmp_path):
 
     with pytest.raises(Exception, match="stopped"):
         merge_bucketed(rows[1], table, ["k"], stopping, buckets=4)
-    assert sorted((r.k, r.v) for r in read_merged(spark, table).collect()) == [(k, "old") for k in range(20)]
+    assert sorted((r.k, r.v) for r in read_merged(spark, table, rows[0].schema).collect()) == [(k, "old") for k in range(20)]
     merge_bucketed(rows[1], table, ["k"], keep, buckets=4)
-    assert sorted((r.k, r.v) for r in read_merged(spark, table).collect()) == [(k, "new") for k in range(20)]
+    assert sorted((r.k, r.v) for r in read_merged(spark, table, rows[0].schema).collect()) == [(k, "new") for k in range(20)]
+
+
+def test_a_merge_reads_only_current_copies_of_the_buckets_it_touches(spark, tmp_path):
+    table = str(tmp_path / "counts")
+    schema = "k long, v long"
+    for v in range(4):
+        batch = spark.createDataFrame([(k, v) for k in range(100) if v == 0 or k % 10 == 0], schema)
+        merge_bucketed(batch, table, ["k"], replace_by_key(["k"]), buckets=4)
+    current = read_merged(spark, table, batch.schema)
+    assert sorted((r.k, r.v) for r in current.collect()) == [(k, 0 if k % 10 else 3) for k in range(100)]
+    assert len(current.inputFiles()) == 4
+    one = read_merged(spark, table, batch.schema, {2})
+    assert len(one.inputFiles()) == 1 and 0 < one.count() < 100
+    merge_bucketed(batch.limit(0), table, ["k"], replace_by_key(["k"]), buckets=4)
+    assert read_merged(spark, str(tmp_path / "none"), batch.schema).schema == batch.schema
 
 
 def test_reclassified_days_without_attempts_become_empty(spark, tmp_path):

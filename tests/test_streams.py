@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from access_audit import schemas
 from access_audit.operators import changes, decisions, security, sessions
+from access_audit.plans.bucketed import read_merged
+from access_audit.plans.profile_tables import read_profile_table
 from access_audit.streaming import streams
 from compare import assert_same_rows, rows_of_spark
 from fixtures import BASE, frames
@@ -78,7 +80,7 @@ def test_latest_sessions_stream_keeps_last_written(spark):
         return [streams.latest_sessions_stream(src, p, r, d["out"], d["ck"])]
 
     _run_twice(spark, start, first, second, d)
-    got = streams.read_merged_table(spark, d["out"], schemas.SESSION_COLUMNS)
+    got = read_merged(spark, d["out"], schemas.SESSIONS)
     _same(got, sessions.latest_sessions(sessions.session_records(a, p, r)))
 
 
@@ -96,8 +98,8 @@ def test_outcome_and_daily_user_streams(spark):
 
     _run_twice(spark, start, first, second, d)
     decided = decisions.classify_attempts(a, p, r)
-    _same(streams.read_merged_table(spark, counts, ["outcome", "attempts"]), decided.groupBy("outcome").count().withColumnRenamed("count", "attempts"))
-    assert sorted(r.users for r in streams.read_merged_table(spark, per_day, ["day", "users"]).collect()) == [3]
+    _same(read_merged(spark, counts, schemas.OUTCOME_TOTALS), decided.groupBy("outcome").count().withColumnRenamed("count", "attempts"))
+    assert sorted(r.users for r in read_merged(spark, per_day, schemas.ACTIVE_USERS).collect()) == [3]
 
 
 def _error_rows(spark):
@@ -130,8 +132,8 @@ def test_failure_windows_and_brute_force_alerts_stream(spark):
 
     _run_twice(spark, start, late_half, early_half.unionByName(late_half.limit(3)), d)
     expected_alerts = security.brute_force_clients(decisions.classify_attempts(errors, p, r))
-    _same(streams.read_merged_table(spark, alerts, expected_alerts.columns), expected_alerts)
-    got = streams.read_merged_table(spark, windows, ["client_id", "window_start", "window_end", "failures"])
+    _same(read_merged(spark, alerts, schemas.ALERTS), expected_alerts)
+    got = read_merged(spark, windows, schemas.FAILURE_WINDOWS)
     assert got.groupBy().sum("failures").first()[0] == errors.count()
     assert {row.client_id for row in expected_alerts.collect()} == {"burst"}
 
@@ -156,7 +158,7 @@ def test_profile_change_stream_lets_the_newest_change_win(spark):
         return [streams.apply_profile_changes_stream(p, src, d["out"], d["ck"])]
 
     _run_twice(spark, start, first, second, d)
-    got = streams.read_profile_table(spark, d["out"])
+    got = read_profile_table(spark, d["out"])
     _same(got, changes.apply_profile_changes(p, first.unionByName(second)))
     roles = {row.id: row.role for row in got.collect() if row.id in ("u1", "u2", "u10")}
     assert roles == {"u1": "admin", "u2": "admin", "u10": "manager"}
