@@ -6,8 +6,8 @@ counted, merge-anti-joined with the keys already known to be frequent (they
 need no more counting) and written as a new run, hashed into buckets and sorted
 within them. When a level has gathered a few runs, they are merged into one run
 of the next level, and keys that have reached the threshold move to the
-frequent ones. Runs share one bucketing, so merges and joins of runs need no
-shuffle, and each key is rewritten about once for each level.
+frequent ones. Runs share one bucketing, so merging them needs no shuffle, and
+each key is rewritten about once for each level.
 """
 
 from __future__ import annotations
@@ -47,9 +47,19 @@ class LineRuns:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
         self.frequent: list[DataFrame] = []
+        self._names: list[str] = []
+
+    def __enter__(self) -> LineRuns:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Take the runs out of the catalog, where bucketed tables must be while they are in use."""
+        for name in self._names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _write_run(self, counts: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
+        self._names.append(name)
         (
             counts.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
             .option("path", new_work_path(self.spark, "line-run")).saveAsTable(name)
@@ -138,17 +148,17 @@ def drop_repeated_lines(
         F.col("doc_id").cast("long").alias("doc_id"), F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("part"), "text"
     )
     keys = store(numbered.mapInArrow(_keys, "doc_id bigint, part int, key binary"), "line-keys", "part")
-    runs = LineRuns(spark, min_documents)
-    for part in range(batches):
-        runs.add(keys.where(F.col("part") == part))
-    found = keys.join(runs.frequent_keys(), "key").select("doc_id", "key")
+    with LineRuns(spark, min_documents) as runs:
+        for part in range(batches):
+            runs.add(keys.where(F.col("part") == part))
+        found = store(keys.join(runs.frequent_keys(), "key").select("doc_id", "key"), "repeated-lines")
     if keep_first:
-        found = store(found, "repeated-lines")
         # Matched on both columns, so that a line of very many documents is spread over all tasks.
         found = found.join(found.groupBy("key").agg(F.min("doc_id").alias("doc_id")), ["doc_id", "key"], "left_anti")
     repeated = found.groupBy("doc_id").agg(F.collect_set("key").alias("_repeated")).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(repeated, docs["doc_id"] == F.col("_doc"), "left")
-    cleaned = joined.withColumn("_clean", F.pandas_udf(_without, "struct<text: string, n_lines: bigint, n_dropped: bigint>")("text", "_repeated"))
-    return cleaned.withColumns(
-        {"text": F.col("_clean.text"), "lines": F.struct("_clean.n_lines", "_clean.n_dropped")}
-    ).drop("_clean", "_repeated", "_doc")
+    # The columns of the documents stay in a struct of their own, whatever they are called.
+    joined = docs.select(F.struct("*").alias("_row")).join(repeated, F.col("_row.doc_id") == F.col("_doc"), "left")
+    without = F.pandas_udf(_without, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
+    cleaned = joined.withColumn("_clean", without("_row.text", "_repeated"))
+    kept = [F.col("_clean.text") if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns if c != "lines"]
+    return cleaned.select(*kept, F.struct("_clean.n_lines", "_clean.n_dropped").alias("lines"))

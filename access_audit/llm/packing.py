@@ -18,6 +18,7 @@ part-filled sequences.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,9 @@ BLOCK_IDS = 1 << 22
 # How the vocabulary's authors cut text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Longer stretches of white space overflow the stack of the pattern's matcher.
+_LONG_GAP = 100_000
+
 PACKED_SCHEMA = (
     "n_ids int, ids binary, position_ids binary, cumulative_lengths array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
 )
@@ -50,8 +54,9 @@ class ByteBpe:
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` and the end id."""
-        ids = self._encoding.encode_ordinary(text)
+        """The ids of ``text`` and the end id. White space of over 100,000 characters is encoded in portions of that length."""
+        cuts = [match.end() for match in re.finditer(rf"\s{{{_LONG_GAP}}}", text)] if len(text) > _LONG_GAP else []
+        ids = [i for begin, end in zip([0, *cuts], [*cuts, len(text)]) for i in self._encoding.encode_ordinary(text[begin:end])]
         ids.append(self.end_id)
         return np.array(ids, "<u2")
 

@@ -47,3 +47,18 @@ def test_documents_without_lang_or_doc_id_stay(spark, tables_dir):
     kept = _cleaned(spark, _documents(spark, rows), tables_dir)
     assert sorted(r.text for r in kept) == sorted(texts)
     assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 2, 3, 4, 5]
+
+
+def test_extra_columns_keep_their_values_and_repeated_rows_stay_together(spark, tables_dir):
+    rng = random.Random(13)
+    texts = [_text(rng) for _ in range(8)]
+    rows = [(i, text, "en", "a", "b", "c", "d") for i, text in enumerate(texts)] + 3 * [(0, texts[0], "en", "a", "b", "c", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lines string, language string, _doc string, document string")
+    kept = _cleaned(spark, docs, tables_dir)
+    assert sorted(map(tuple, kept)) == sorted(rows)
+
+
+def test_runs_of_line_keys_leave_the_catalog(spark, tables_dir):
+    docs = _documents(spark, [(i, "same line\nother", "en") for i in range(12)])
+    corpus_pipeline.without_repeated_lines(spark, docs, tables_dir).count()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run")]

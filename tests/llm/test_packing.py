@@ -75,3 +75,8 @@ def test_no_documents_give_no_sequences(spark):
 def test_a_sequence_of_one_id_is_refused(spark):
     with pytest.raises(ValueError):
         packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS, length=1)
+
+
+def test_very_long_white_space_survives_encoding():
+    text = "a" + " " * 3_000_000 + "b\n" + "\n" * 200_000
+    assert bpe().decode(bpe().encode(text)[:-1].tolist()) == text
