@@ -22,7 +22,8 @@ from pyspark.sql.types import IntegerType, StructType
 
 from access_audit.runtime import checkpoint
 
-DEFAULT_BUCKETS = 64
+# Above 32 folders, Spark runs an extra job to list them.
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> F.Column:

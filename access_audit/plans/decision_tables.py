@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from access_audit.functions.time import utc_date
 from access_audit.operators.decisions import decide
 from access_audit.operators.sessions import latest_sessions, records_from_decided
-from access_audit.plans.bucketed import merge_bucketed, read_merged
+from access_audit.plans.bucketed import DEFAULT_BUCKETS, merge_bucketed, read_merged
 from access_audit.runtime import checkpoint
 from access_audit.schemas import DECISION_COLUMNS, DECISIONS, DECISIONS_BY_DAY, SESSION_COLUMNS, SESSIONS
 
-SESSION_BUCKETS = 64
-
 _DECIDED_COLUMNS = [
     *DECISION_COLUMNS,
     "user_email",
@@ -130,7 +128,7 @@ def _keep_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_latest_sessions(
-    sessions_batch: DataFrame, table_path: str, buckets: int = SESSION_BUCKETS, materialize: bool = True
+    sessions_batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS, materialize: bool = True
 ) -> DataFrame:
     """Merge one batch of session records into the per-client sessions table.
 

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, tables_dir) and works on all documents that
 the stage before it kept; its decisions take effect on what it returns. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, whatever else these are called.
+Rows that repeat a ``doc_id`` count as one document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -14,13 +15,23 @@ from access_audit.llm import contamination, jobs, language, lines, near_duplicat
 from access_audit.llm.storage import store
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the other columns in a struct, where no column of an operator can clash with them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct("doc_id", *others).alias("document"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*(F.col(c) if c in ("doc_id", "text") else F.col("document").getField(c).alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays ambiguous.
 
     When no document has a ``lang`` to learn from, only those without a letter go.
     """
-    found = language.with_language(docs, language.train(docs))
-    return found.where(F.col("text").rlike(r"\p{L}") & ~F.col("language.ambiguous")).select(*docs.columns)
+    found = language.with_language(_packed(docs), language.train(docs))
+    return _unpacked(found.where(F.col("text").rlike(r"\p{L}") & ~F.col("language.ambiguous")), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +40,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
     So one whole text is left of a group of copies, however large. Documents
     without ``doc_id`` cannot be told apart and stay as they are.
     """
-    cleaned = lines.drop_repeated_lines(docs, keep_first=True)
-    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = _unpacked(lines.drop_repeated_lines(_packed(docs), keep_first=True), docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.unionByName(docs.where("doc_id is null"))
 
 
