@@ -143,12 +143,9 @@ def _repeated_paths(docs: DataFrame, width: int) -> DataFrame:
     paths = store(
         docs.mapInArrow(_find_paths(width), "anchor bigint, path bigint, doc_id bigint, mark bigint, first int, size int"), "graph-paths"
     )
-    anchors = (
-        paths.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("least"), F.max("path").alias("greatest"))
-        .where("n > 1")
-        .selectExpr("anchor", "least != greatest as branches")
-    )
+    anchors = paths.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("least"), F.max("path").alias("greatest"))
+    # Keys are stored before a join, as Spark splits a hot key only if neither side is grouped in the same step.
+    anchors = store(anchors.where("n > 1").selectExpr("anchor", "least != greatest as branches"), "shared-anchors")
     shared = store(paths.join(anchors, "anchor"), "shared-paths")
     branching = shared.where("branches")
     kinds = store(branching.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*source)).alias("at")), "path-kinds")
@@ -159,7 +156,7 @@ def _repeated_paths(docs: DataFrame, width: int) -> DataFrame:
         _with(docs, chosen, "inner").mapInArrow(_unfold(width), "anchor bigint, window bigint, doc_id bigint, mark bigint, first int"),
         "unfolded-windows",
     )
-    several = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    several = store(windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-windows")
     single = windows.join(several, ["anchor", "window"]).withColumn("size", F.lit(1))
     return shared.where("not branches").select(*source).unionByName(whole.select(*source)).unionByName(single.select(*source))
 
