@@ -10,7 +10,7 @@ from access_audit.operators import as_of, changes, pseudonyms
 from access_audit.operators.decisions import decide
 from access_audit.operators.reports_sql import ROLLING_ACTIVE_USERS_SQL
 from access_audit.plans import active_users, nightly
-from access_audit.plans.bucketed import current_copies, read_merged
+from access_audit.plans.bucketed import current_copies
 from access_audit.plans.profile_tables import read_profile_table
 from access_audit.sources.tables import AuditTables
 from compare import assert_same_rows, rows_of_spark
