@@ -3,264 +3,295 @@
 A corpus is too large for one suffix array, so suffixes are first dealt out so
 that equal ones meet. Every string of ``length`` bytes contains a few-byte anchor
 chosen by its content alone (the least hash among the places it could start at),
-hence all copies of the string choose the same anchor.
-
-1. Anchors are dealt out by hash; those found in a single document are dropped.
-   That leaves the parts of the texts that can repeat at all.
-2. For each remaining anchor, the bytes around it are dealt out by the anchor's
-   hash, which tells the strings of ``length`` bytes that several documents have.
-   A longer repeat can only begin at such a string, and only if its occurrences
-   follow on different bytes.
-3. The suffixes that begin there are dealt out by their first ``length`` bytes, as
+hence all copies of the string choose the same anchor. Neighbouring strings with
+the same anchor are handled together, as a path.
+
+1. Texts are packed into blocks of about a megabyte and stored once.
+2. Anchors are dealt out by hash; those found only once are dropped. That leaves
+   the parts of the texts that can repeat at all.
+3. For each remaining path, its bytes are dealt out by the anchor's hash. Where all
+   paths of an anchor are equal, they repeat as a whole and go on as part of a longer
+   repeat. Where they differ, one path of each kind is compared string by string. This
+   tells the places that repeat, and those where a maximal repeat can begin: its
+   occurrences follow on different bytes.
+4. The suffixes that begin there are dealt out by their first ``length`` bytes, as
    far as the text goes on repeating. Each bucket sorts them into a suffix array
    with the common prefixes of neighbours. A scan with a stack yields the
    intervals of suffixes that share a prefix; those with different left
    neighbours are the maximal repeats, with all their occurrences.
-4. Every occurrence of a repeat outside its least document is cut from the texts.
+5. Every occurrence of a repeat outside its least document is cut from the texts.
 
 Numbers move between the steps as compressed arrays, one row for a bucket and
-slice of a task, since a row for each of billions of anchors would cost more than
-the work itself. Texts are compressed too before they are shuffled. Repeats stay
-intervals of their suffix array until their occurrences are asked for one by one,
-as nested repeats share them.
+block, since a row for each of billions of anchors would cost more than the work
+itself. There are as many buckets as shuffle partitions, so that setting bounds the
+memory of a task. Repeats stay intervals of their suffix array until their occurrences
+are asked for one by one, as nested repeats share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from access_audit.llm.storage import store
-from access_audit.llm.text import mix, prefix_hashes, slices, span_hashes, utf8
+from access_audit.llm.text import mix, slices, utf8
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 
 _END = b"\xff"  # never part of UTF-8
 _STEP = 32
+_FACTORS = np.random.default_rng(4243).integers(1, 2**62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of every string of ``length`` bytes within one text, place of its anchor, and hashes by place."""
-    starts = np.arange(max(len(data) - length + 1, 0))
-    ends_in_text = np.repeat(offsets[1:], np.diff(offsets))
-    starts = starts[starts + length <= ends_in_text[: len(starts)]]
-    if not len(starts):
-        return starts, starts, np.zeros(0, np.uint64)
-    places = np.arange(len(data) - ANCHOR_BYTES + 1)
-    # Capitals and small letters hash alike, which only makes a few more anchors look shared.
-    hashes = span_hashes(prefix_hashes(data), places, places + ANCHOR_BYTES)
+class Block(NamedTuple):
+    """Some documents: their bytes end to end, where each begins (and the last ends), and their ids."""
+
+    number: int
+    data: np.ndarray
+    offsets: np.ndarray
+    docs: np.ndarray
+    found: list[dict[str, bytes]]
+
+
+def _pack(values: np.ndarray | bytes) -> bytes:
+    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes())
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
+def _packed_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(slices(batches)):
+        data, offsets = utf8(batch.column("text"))
+        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_pylist([{"block": first + number, "data": _pack(data), "offsets": _pack(offsets), "docs": _pack(docs)}])
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            yield Block(row["block"], _unpack(row["data"], "u1"), _unpack(row["offsets"], "i8"), _unpack(row["docs"], "i8"), row.get("found") or [])
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """A mixed number for the eight bytes at each place, along the last axis."""
+    return mix(np.lib.stride_tricks.sliding_window_view(data, 8, axis=-1).copy().view("<u8")[..., 0])
+
+
+def _string_hashes(eights: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hashes of all strings of ``length`` bytes, along the last axis."""
+    n = eights.shape[-1] - length + 8
+    total = np.zeros((*eights.shape[:-1], max(n, 0)), np.uint64)
+    for k, at in enumerate([*range(0, length - 8, 8), length - 8]):
+        total += eights[..., at : at + n] * _FACTORS[k]
+    return total
+
+
+def _paths(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place of the anchor, first and last string, and hash of the anchor of each path."""
+    data, none = block.data, np.zeros(0, np.int64)
+    if len(data) < length:
+        return none, none, none, np.zeros(0, np.uint64)
+    hashes = _string_hashes(_eights(data), ANCHOR_BYTES)
     bits = np.uint64(max(22, len(data).bit_length()))
-    least = hashes >> bits << bits | places.astype(np.uint64)
+    least = mix(hashes) >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     width, span = length - ANCHOR_BYTES + 1, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if width > span:
         least = np.minimum(least[: len(least) - (width - span)], least[width - span :])
-    return starts, (least[starts] & np.uint64((1 << int(bits)) - 1)).astype(np.int64), hashes
-
-
-def _by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row for each bucket, with the bytes of its part of every column."""
+    anchor = (least & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    inside = np.ones(len(anchor) + length, bool)
+    for end in block.offsets[1:].tolist():
+        inside[max(end - length + 1, 0) : end] = False
+    starts = np.flatnonzero(inside[: len(anchor)])
+    anchor = anchor[starts]
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    last = np.append(first[1:], len(anchor))[: len(first)] - 1
+    place = anchor[first]
+    return place, starts[first], starts[last], mix(hashes[place])
+
+
+def _by_bucket(bucket: np.ndarray, block: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket, with its part of every column."""
     order = np.argsort(bucket, kind="stable")
     numbers, first = np.unique(bucket[order], return_index=True)
     parts = {name: np.split(values[order], first[1:]) if len(numbers) else [] for name, values in columns.items()}
     return pa.RecordBatch.from_arrays(
-        [pa.array(numbers, pa.int64()), *(pa.array([zstandard.compress(p.tobytes()) for p in part], pa.binary()) for part in parts.values())],
-        names=["bucket", *columns],
+        [pa.array(numbers, pa.int64()), pa.array(np.full(len(numbers), block)), *(pa.array(map(_pack, part), pa.binary()) for part in parts.values())],
+        names=["bucket", "block", *columns],
     )
 
 
-def _joined(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, table.column(name).to_pylist())), kind)
-
-
-def _runs(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and end of what the spans [start, end) cover; spans that touch become one."""
-    if not len(docs):
-        return docs, starts, ends
-    order = np.lexsort((starts, docs))
-    docs, starts, ends = docs[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
-    base = np.cumsum(np.concatenate([[0], np.diff(docs) != 0])) << 32
-    reached = np.maximum.accumulate(base + ends)
-    first = np.flatnonzero(np.concatenate([[True], (base + starts)[1:] > reached[:-1]]) | np.concatenate([[True], np.diff(docs) != 0]))
-    last = np.append(first[1:], len(docs)) - 1
-    return docs[first], starts[first], reached[last] - base[last]
-
-
-def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = [zstandard.compress((text or "").encode()) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "packed"])
-
-
-def _expanded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches with a column ``text`` again, a few hundred documents at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            texts = pa.array([zstandard.decompress(text) for text in part.column("packed").to_pylist()], pa.large_binary())
-            yield from slices([part.append_column("text", texts.cast(pa.large_string()))])
+def _joined(table: pa.Table, name: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of all rows end to end, and where each begins (and the last ends)."""
+    parts = [_unpack(part, kind) for part in table.column(name).to_pylist()]
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
 def _find_anchors(length: int, buckets: int) -> Callable:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = utf8(batch.column("text"))
-            _, anchor, hashes = anchors(data, offsets, length)
-            anchor = anchor[np.concatenate([[True], anchor[1:] != anchor[:-1]])] if len(anchor) else anchor
-            row = np.searchsorted(offsets, anchor, "right") - 1
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
-            key = mix(hashes[anchor])
-            yield _by_bucket(
-                (key % np.uint64(buckets)).astype(np.int64),
-                {"keys": (key >> np.uint64(32)).astype(np.uint32), "docs": docs, "places": (anchor - offsets[row]).astype(np.int32)},
-            )
+        for block in _blocks(batches):
+            place, _, _, key = _paths(block, length)
+            columns = {"keys": (key >> np.uint64(32)).astype(np.uint32), "places": place.astype(np.uint32)}
+            yield _by_bucket((key % np.uint64(buckets)).astype(np.int64), block.number, columns)
 
     return find
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    keys, docs, places = _joined(table, "keys", "u4"), _joined(table, "docs", "i8"), _joined(table, "places", "i4")
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-    sizes = np.diff(np.append(first, len(order)))
-    several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
-    shared = order[np.repeat(several, sizes)]
-    batch = _by_bucket(docs[shared], {"places": places[shared]})
-    return pa.Table.from_batches([batch]).rename_columns(["doc_id", "places"])
+def _repeated_anchors(table: pa.Table) -> pa.Table:
+    (keys, bounds), (places, _) = _joined(table, "keys", "u4"), _joined(table, "places", "u4")
+    ranked = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+    same = np.diff(ranked >> np.uint64(32)) == 0
+    repeated = np.zeros(len(keys), bool)
+    repeated[ranked[np.append(same, False) | np.append(False, same)] & np.uint64(2**32 - 1)] = True
+    parts = [_pack(places[a:b][repeated[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.table({"block": table.column("block"), "places": pa.array(parts, pa.binary())})
 
 
-def _cut_surroundings(length: int, buckets: int) -> Callable:
-    """For every shared anchor the bytes around it and one before them, and which strings of ``length`` bytes it stands for."""
+def _cut_paths(length: int, buckets: int) -> Callable:
+    """For every path with a repeated anchor its bytes and the one before them, and which strings around the anchor it stands for."""
     before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _expanded(batches):
-            data, offsets = utf8(batch.column("text"))
-            starts, anchor, hashes = anchors(data, offsets, length)
-            shared = np.zeros(len(data) + 1, bool)
-            for base, parts in zip(offsets, batch.column("places").to_pylist()):
-                for part in parts:
-                    shared[base + np.frombuffer(zstandard.decompress(part), "i4")] = True
-            wanted = shared[anchor]
-            starts, anchor = starts[wanted], anchor[wanted]
-            if not len(anchor):
-                continue
-            first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-            last = np.append(first[1:], len(anchor)) - 1
-            place = anchor[first]
-            padded = np.concatenate([np.zeros(before + 1, np.uint8), data, np.zeros(length, np.uint8)])
+        for block in _blocks(batches):
+            place, first, last, key = _paths(block, length)
+            repeated = np.zeros(len(block.data), bool)
+            for part in block.found:
+                repeated[_unpack(part["places"], "u4")] = True
+            wanted = repeated[place]
+            place, first, last, key = place[wanted], first[wanted], last[wanted], key[wanted]
+            padded = np.concatenate([np.zeros(before + 1, np.uint8), block.data, np.zeros(length, np.uint8)])
             around = np.lib.stride_tricks.sliding_window_view(padded, 1 + before + length)[place]
-            row = np.searchsorted(offsets, place, "right") - 1
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
-            yield _by_bucket(
-                (mix(hashes[place]) % np.uint64(buckets)).astype(np.int64),
-                {
-                    "around": around,
-                    "docs": docs,
-                    "places": (place - before - offsets[row]).astype(np.int32),
-                    "spans": (np.column_stack([starts[first], starts[last]]) - (place - before)[:, None]).astype(np.int16),
-                },
-            )
+            begins_text = np.isin(first, block.offsets)
+            spans = np.column_stack([first - place + before, last - place + before, begins_text]).astype(np.uint16)
+            # What the path does not cover must not tell it from its copies.
+            at = np.arange(around.shape[1], dtype=np.uint16)
+            around = around * ((at >= spans[:, :1] + spans[:, 2:]) & (at <= spans[:, 1:2] + length))
+            columns = {"around": around, "spans": spans, "places": place.astype(np.uint32)}
+            yield _by_bucket((key % np.uint64(buckets)).astype(np.int64), block.number, columns)
 
     return cut
 
 
-def _equal_rows(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that brings equal rows of bytes together, and where in it each group of equal rows starts."""
-    width = -(-strings.shape[1] // 8) * 8
-    padded = np.zeros((len(strings), width), np.uint8)
-    padded[:, : strings.shape[1]] = strings
-    words = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
-    ranked = words[order]
-    return order, np.flatnonzero(np.concatenate([[True], (ranked[1:] != ranked[:-1]).any(axis=1)]))
+def _starts_of_groups(*ranked: np.ndarray) -> np.ndarray:
+    differ = np.zeros(max(len(ranked[0]) - 1, 0), bool)
+    for values in ranked:
+        differ |= values[1:] != values[:-1]
+    return np.flatnonzero(np.append(True, differ)) if len(ranked[0]) else np.zeros(0, np.int64)
 
 
 def _repeated_strings(length: int) -> Callable:
-    """For each document the runs of places where a string of several documents starts, and whether a maximal repeat can start there."""
+    """For each path, as bits, the strings that occur more than once, and those of them that a maximal repeat can begin with."""
+    before = length - ANCHOR_BYTES
+
+    def compare(around: np.ndarray, spans: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shifts = np.arange(before + 1)
+        valid = (spans[:, :1] <= shifts) & (shifts <= spans[:, 1:2])
+        hashes = _string_hashes(_eights(around[:, 1:]), length)[valid]
+        left = around[:, : before + 1].astype(np.int16)
+        left[(spans[:, 2:] > 0) & (spans[:, :1] == shifts)] = -1
+        order = np.argsort(hashes)
+        group = _starts_of_groups(hashes[order])
+        sizes = np.diff(np.append(group, len(order)))
+        left, copies = left[valid][order], np.broadcast_to(copies[:, None], valid.shape)[valid][order]
+        least = np.minimum.reduceat(left, group)
+        several = np.add.reduceat(copies, group) > 1
+        begins = several & ((least < 0) | (least != np.maximum.reduceat(left, group)))
+        results = []
+        for chosen in (several, begins):
+            flags = np.zeros(len(order), np.uint64)
+            flags[order] = np.repeat(chosen, sizes)
+            bits = np.zeros(valid.shape, np.uint64)
+            bits[valid] = flags
+            results.append((bits << shifts.astype(np.uint64)).sum(axis=1, dtype=np.uint64))
+        return results[0], results[1]
 
     def find(table: pa.Table) -> pa.Table:
-        docs, places = _joined(table, "docs", "i8"), _joined(table, "places", "i4")
-        around = _joined(table, "around", "u1").reshape(len(docs), -1)
-        spans = _joined(table, "spans", "i2").reshape(-1, 2)
-        views = np.lib.stride_tricks.sliding_window_view(around[:, 1:], length, axis=1)
-        found: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
-        # Equal strings have their anchor at the same distance, so each distance is sorted on its own.
-        for shift in range(views.shape[1]):
-            rows = np.flatnonzero((spans[:, 0] <= shift) & (shift <= spans[:, 1]))
-            if len(rows) < 2:
-                continue
-            order, first = _equal_rows(views[rows, shift])
-            members = rows[order]
-            sizes = np.diff(np.append(first, len(members)))
-            own, start = docs[members], places[members] + np.int32(shift)
-            left = np.where(start == 0, -1, around[members, shift].astype(np.int16))
-            least = np.minimum.reduceat(left, first)
-            several = np.minimum.reduceat(own, first) != np.maximum.reduceat(own, first)
-            begins = (least < 0) | (least != np.maximum.reduceat(left, first))
-            for kind in found:
-                chosen = np.repeat(several & (begins == kind), sizes)
-                found[kind].append((own[chosen], start[chosen]))
-        owners, runs = [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int32)]
-        for kind, parts in found.items():
-            if parts:
-                own, start = map(np.concatenate, zip(*parts))
-                own, start, end = _runs(own, start, start + 1)
-                owners.append(own)
-                runs.append(np.column_stack([start, end, np.full(len(own), kind)]).astype(np.int32))
-        batch = _by_bucket(np.concatenate(owners), {"runs": np.concatenate(runs)})
-        return pa.Table.from_batches([batch]).rename_columns(["doc_id", "runs"])
+        (places, bounds), (spans, _), (around, _) = _joined(table, "places", "u4"), _joined(table, "spans", "u2"), _joined(table, "around", "u1")
+        n = len(places)
+        spans, around = spans.reshape(n, 3), around.reshape(n, -1)
+        anchor = _string_hashes(_eights(around[:, before + 1 : before + 1 + ANCHOR_BYTES]), ANCHOR_BYTES)[:, 0]
+        path = _string_hashes(_eights(around), around.shape[1])[:, 0] + mix(spans.astype(np.uint64) @ _FACTORS[100:103])
+        order = np.lexsort((path, anchor))
+        kind_at = _starts_of_groups(anchor[order], path[order])
+        copies = np.diff(np.append(kind_at, n))
+        one = order[kind_at]
+        anchor_at = _starts_of_groups(anchor[one])
+        branches = np.repeat(np.diff(np.append(anchor_at, len(one))) > 1, np.diff(np.append(anchor_at, len(one))))
+        low, high, head = spans[one].astype(np.uint64).T
+        whole = (np.uint64(2) << high) - (np.uint64(1) << low)
+        repeated = np.where(copies > 1, whole, np.uint64(0))
+        begins = np.where(copies > 1, head << low, np.uint64(0))
+        # Anchors in parts, as the strings of a path take many times its size.
+        chosen = np.flatnonzero(branches)
+        cuts = anchor_at[np.searchsorted(anchor_at, chosen[50_000::50_000], "right") - 1] if len(chosen) else []
+        for part in np.split(chosen, np.searchsorted(chosen, cuts)):
+            if len(part):
+                repeated[part], begins[part] = compare(around[one[part]], spans[one[part]], copies[part])
+        marks = np.zeros((n, 2), np.uint64)
+        marks[order] = np.repeat(np.column_stack([repeated, begins]), copies, axis=0)
+        rows = []
+        for number, a, b in zip(table.column("block").to_pylist(), bounds[:-1], bounds[1:]):
+            kept = np.flatnonzero(marks[a:b, 0]) + a
+            rows.append({"block": number, "places": _pack(places[kept]), "marks": _pack(marks[kept].T.copy())})
+        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("places", pa.binary()), ("marks", pa.binary())]))
 
     return find
 
 
 def _cut_suffixes(length: int, buckets: int) -> Callable:
     """The suffixes that maximal repeats can start with, each up to where its text stops repeating."""
+    before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _expanded(batches):
-            data, offsets = utf8(batch.column("text"))
-            steps = np.zeros((2, len(data) + 2), np.int32)
-            for base, parts in zip(offsets, batch.column("runs").to_pylist()):
-                runs = np.frombuffer(b"".join(map(zstandard.decompress, parts)), "i4").reshape(-1, 3)
-                np.add.at(steps, (runs[:, 2], base + runs[:, 0]), 1)
-                np.add.at(steps, (runs[:, 2], base + runs[:, 1]), -1)
-            inner, begins = np.cumsum(steps, axis=1) > 0
+        for block in _blocks(batches):
+            data = block.data
+            repeated, begins = np.zeros((2, len(data) + before + 1), bool)
+            for part in block.found:
+                places, marks = _unpack(part["places"], "u4").astype(np.int64), _unpack(part["marks"], "u8").reshape(2, -1)
+                for shift in range(before + 1):
+                    for flags, bits in ((repeated, marks[0]), (begins, marks[1])):
+                        flags[places[bits >> np.uint64(shift) & np.uint64(1) > 0] + shift] = True
+            # Shifts count from the first place whose string can hold the anchor.
+            repeated, begins = repeated[before:], begins[before:]
             place = np.flatnonzero(begins)
             if not len(place):
                 continue
-            gaps = np.flatnonzero(~(inner | begins))
+            gaps = np.flatnonzero(~repeated)
             stop = gaps[np.searchsorted(gaps, place)] - 1 + length
-            bucket = (span_hashes(prefix_hashes(data), place, place + length) % np.uint64(buckets)).astype(np.int64)
+            strings = np.lib.stride_tricks.sliding_window_view(data, length)[place]
+            bucket = (mix(_string_hashes(_eights(strings), length)[:, 0]) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((place, stop, bucket))
             place, stop, bucket = place[order], stop[order], bucket[order]
-            row = np.searchsorted(offsets, place, "right") - 1
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
-            own = (place - offsets[row]).astype(np.int32)
-            left = np.where(own == 0, -1, data[place - 1].astype(np.int16)).astype(np.int16)
+            row = np.searchsorted(block.offsets, place, "right") - 1
+            docs, heads = block.docs[row], block.offsets[row].astype(np.int32)
+            left = np.where(heads == place, -1, data[place - 1].astype(np.int16)).astype(np.int16)
             # Suffixes of one bucket that stop at the same place share their text.
-            fresh = np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(stop) != 0)])
-            first = np.flatnonzero(fresh)
+            first = _starts_of_groups(bucket, stop)
             sizes = stop[first] - place[first] + 1
             text_at = np.cumsum(sizes) - sizes
-            at = (text_at - place[first])[np.cumsum(fresh) - 1] + place
-            bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0])), len(bucket))
+            at = np.repeat(text_at - place[first], np.diff(np.append(first, len(place)))) + place
+            bounds = np.append(_starts_of_groups(bucket), len(bucket))
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 texts = first[np.searchsorted(first, begin) : np.searchsorted(first, end)]
-                joined = b"".join(data[place[k] : stop[k]].tobytes() + _END for k in texts)
-                columns = [joined, docs[begin:end], own[begin:end], left[begin:end], at[begin:end] - at[begin]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([bucket[begin]], pa.int64()), *(pa.array([zstandard.compress(bytes(c))], pa.binary()) for c in columns)],
-                    names=["bucket", "text", "docs", "places", "left", "at"],
-                )
+                row = {"bucket": int(bucket[begin]), "block": block.number}
+                row["text"] = _pack(b"".join(data[place[k] : stop[k]].tobytes() + _END for k in texts))
+                own = slice(begin, end)
+                columns = {"docs": docs[own], "heads": heads[own], "places": place[own].astype(np.int32), "left": left[own], "at": at[own] - at[begin]}
+                yield pa.RecordBatch.from_pylist([row | {name: _pack(values) for name, values in columns.items()}])
 
     return cut
 
@@ -326,77 +357,72 @@ def _join(node: list[int], other: list[int]) -> None:
 
 def _scan_suffixes(length: int) -> Callable:
     def scan(table: pa.Table) -> pa.Table:
-        docs, places, left = _joined(table, "docs", "i8"), _joined(table, "places", "i4"), _joined(table, "left", "i2")
-        texts, starts, base = [], [], 0
-        for text, at in zip(table.column("text").to_pylist(), table.column("at").to_pylist()):
-            texts.append(zstandard.decompress(text))
-            starts.append(np.frombuffer(zstandard.decompress(at), "i8") + base)
-            base += len(texts[-1])
-        order, common = suffix_array(np.frombuffer(b"".join(texts), np.uint8), np.concatenate(starts))
-        intervals = maximal_intervals(common, docs[order], left[order], length)
-        columns = {"docs": docs[order], "places": places[order], "intervals": intervals}
-        return pa.table(
-            {"bucket": table.column("bucket")[:1], **{k: pa.array([zstandard.compress(v.tobytes())], pa.binary()) for k, v in columns.items()}}
-        )
+        columns = {name: _joined(table, name, kind)[0] for name, kind in (("docs", "i8"), ("heads", "i4"), ("places", "i4"), ("left", "i2"))}
+        (text, text_at), (at, bounds) = _joined(table, "text", "u1"), _joined(table, "at", "i8")
+        sizes = np.diff(bounds)
+        order, common = suffix_array(text, at + np.repeat(text_at[:-1], sizes))
+        columns = {name: values[order] for name, values in columns.items()}
+        intervals = maximal_intervals(common, columns["docs"], columns.pop("left"), length)
+        columns |= {"owners": np.repeat(table.column("block").to_numpy(), sizes)[order], "intervals": intervals}
+        return pa.table({"bucket": table.column("bucket")[:1], **{name: pa.array([_pack(values)], pa.binary()) for name, values in columns.items()}})
 
     return scan
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for row in batch.to_pylist():
-            docs, places, intervals = (
-                np.frombuffer(zstandard.decompress(row[c]), kind) for c, kind in (("docs", "i8"), ("places", "i4"), ("intervals", "i8"))
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            owners, docs, heads, places, intervals = (
+                _unpack(row[name], kind) for name, kind in (("owners", "i8"), ("docs", "i8"), ("heads", "i4"), ("places", "i4"), ("intervals", "i8"))
             )
-            yield row["bucket"], docs, places.astype(np.int64), intervals.reshape(-1, 3)
+            yield row["bucket"], owners, docs, heads, places.astype(np.int64), intervals.reshape(-1, 3)
 
 
 def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, docs, places, intervals in _unpacked(batches):
+    for bucket, _, docs, heads, places, intervals in _scanned(batches):
         for number, (first, last, shared) in enumerate(intervals.tolist()):
-            size = last + 1 - first
+            size, own = last + 1 - first, slice(first, last + 1)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(size, bucket << 40 | number)), pa.array(np.full(size, shared)),
-                    pa.array(docs[first : last + 1]), pa.array(places[first : last + 1]),
-                ],
+                [pa.array(np.full(size, bucket << 40 | number)), pa.array(np.full(size, shared)), pa.array(docs[own]), pa.array(places[own] - heads[own])],
                 names=["repeat_id", "n_bytes", "doc_id", "start"],
             )
 
 
 def _later_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the occurrences outside the least document of their repeat cover."""
-    for _, docs, places, intervals in _unpacked(batches):
+    """What the occurrences outside the least document of their repeat cover, for each block."""
+    for _, owners, docs, _, places, intervals in _scanned(batches):
         covered = np.zeros(len(docs), np.int64)
         for first, last, shared in intervals[::-1].tolist():  # outer intervals first, so the longest repeat stays
             own = docs[first : last + 1]
             covered[first : last + 1][own > own.min()] = shared
-        cut = covered > 0
-        runs = _runs(docs[cut], places[cut], places[cut] + covered[cut])
-        yield pa.RecordBatch.from_arrays([pa.array(run, pa.int64()) for run in runs], names=["doc_id", "start", "end"])
+        cut = np.flatnonzero(covered)
+        cut = cut[np.argsort(owners[cut], kind="stable")]
+        bounds = np.append(_starts_of_groups(owners[cut]), len(cut))
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            own = cut[begin:end]
+            runs = np.column_stack([places[own], places[own] + covered[own]])
+            yield pa.RecordBatch.from_pylist([{"block": int(owners[own[0]]), "runs": _pack(runs)}])
 
 
 def _cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _expanded(batches):
-        data, offsets = utf8(batch.column("text"))
-        rows = []
-        for begin, end, runs in zip(offsets[:-1], offsets[1:], batch.column("runs").to_pylist()):
-            text = data[begin:end]
-            keep = np.ones(len(text), bool)
-            spans: list[dict[str, int]] = []
-            for run in sorted(runs or [], key=lambda run: run["start"]):
-                first, last = run["start"], run["end"]
-                keep[first:last] = False
-                if spans and first <= spans[-1]["end"]:
-                    spans[-1]["end"] = max(spans[-1]["end"], last)
-                else:
-                    spans.append({"start": first, "end": last})
-            rows.append((len(text), text[keep].tobytes(), spans))
-        sizes, kept, spans = zip(*rows)
+    for block in _blocks(batches):
+        steps = np.zeros(len(block.data) + 1, np.int64)
+        for part in block.found:
+            runs = _unpack(part["runs"], "i8").reshape(-1, 2)
+            np.add.at(steps, runs[:, 0], 1)
+            np.add.at(steps, runs[:, 1], -1)
+        gone = np.cumsum(steps)[:-1] > 0
+        kept, spans = [], []
+        for begin, end in zip(block.offsets[:-1], block.offsets[1:]):
+            own = gone[begin:end]
+            kept.append(block.data[begin:end][~own].tobytes())
+            edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist()
+            spans.append([{"start": first, "end": last} for first, last in edges])
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"),
-                pa.array(sizes, pa.int64()),
+                pa.array(block.docs),
+                pa.array(np.diff(block.offsets)),
                 pa.array(kept, pa.binary()),
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
             ],
@@ -404,31 +430,36 @@ def _cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _packed(documents: DataFrame) -> DataFrame:
+def _stored_blocks(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    return docs.mapInArrow(_compressed, "doc_id bigint, packed binary")
+    return store(docs.mapInArrow(_packed_blocks, "block bigint, data binary, offsets binary, docs binary"), "text-blocks")
 
 
-def _repeat_intervals(documents: DataFrame, length: int) -> DataFrame:
-    """For each bucket its suffix array (docs, places) and the intervals of it that are maximal repeats."""
-    if length <= ANCHOR_BYTES:
-        raise ValueError(f"length must be more than {ANCHOR_BYTES}")
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    packed = _packed(documents)
+def _with_found(blocks: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Each block with all that was found in it."""
+    columns = [name for name in found.columns if name != "block"]
+    return blocks.join(found.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("found")), "block", how)
+
 
-    found = docs.mapInArrow(_find_anchors(length, buckets), "bucket bigint, keys binary, docs binary, places binary")
-    shared = store(found.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, places binary"), "shared-anchors")
-    places = shared.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    around = packed.join(places, "doc_id").mapInArrow(
-        _cut_surroundings(length, buckets), "bucket bigint, around binary, docs binary, places binary, spans binary"
+def _repeat_intervals(blocks: DataFrame, length: int) -> DataFrame:
+    """For each bucket its suffix array (docs, places) and the intervals of it that are maximal repeats."""
+    if length <= ANCHOR_BYTES or length - ANCHOR_BYTES > 62:
+        raise ValueError(f"length must be more than {ANCHOR_BYTES} and at most {ANCHOR_BYTES + 62}")
+    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    anchors = blocks.mapInArrow(_find_anchors(length, buckets), "bucket bigint, block bigint, keys binary, places binary")
+    repeated = store(anchors.groupBy("bucket").applyInArrow(_repeated_anchors, "block bigint, places binary"), "repeated-anchors")
+    paths = _with_found(blocks, repeated).mapInArrow(
+        _cut_paths(length, buckets), "bucket bigint, block bigint, around binary, spans binary, places binary"
+    )
+    strings = store(paths.groupBy("bucket").applyInArrow(_repeated_strings(length), "block bigint, places binary, marks binary"), "repeated-strings")
+    suffixes = _with_found(blocks, strings).mapInArrow(
+        _cut_suffixes(length, buckets),
+        "bucket bigint, block bigint, text binary, docs binary, heads binary, places binary, left binary, at binary",
     )
-    repeated = store(around.groupBy("bucket").applyInArrow(_repeated_strings(length), "doc_id bigint, runs binary"), "repeated-strings")
-    runs = repeated.groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
-    suffixes = packed.join(runs, "doc_id").mapInArrow(
-        _cut_suffixes(length, buckets), "bucket bigint, text binary, docs binary, places binary, left binary, at binary"
+    scanned = suffixes.groupBy("bucket").applyInArrow(
+        _scan_suffixes(length), "bucket bigint, docs binary, heads binary, places binary, owners binary, intervals binary"
     )
-    scanned = suffixes.groupBy("bucket").applyInArrow(_scan_suffixes(length), "bucket bigint, docs binary, places binary, intervals binary")
     return store(scanned, "repeats")
 
 
@@ -438,9 +469,11 @@ def maximal_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     A repeat is maximal if its occurrences do not all go on with the same byte, on
     either side. Returns a row for each occurrence: ``repeat_id``, ``n_bytes``,
     ``doc_id`` and ``start`` (in bytes of the text in UTF-8). Repeats may
-    overlap and hold each other. Rows without ``doc_id`` are left out.
+    overlap and hold each other. Rows without ``doc_id`` are left out; rows that share
+    a ``doc_id`` count as parts of one document.
     """
-    return _repeat_intervals(documents, length).mapInArrow(_occurrences, "repeat_id bigint, n_bytes bigint, doc_id bigint, start bigint")
+    intervals = _repeat_intervals(_stored_blocks(documents), length)
+    return intervals.mapInArrow(_occurrences, "repeat_id bigint, n_bytes bigint, doc_id bigint, start bigint")
 
 
 def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
@@ -451,10 +484,11 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     UTF-8), ``kept`` (the bytes left, end to end; a cut may fall inside a character)
     and ``removed`` (the start and end of each maximal run cut out). Strings are
     compared as they stand in the input and never reach across documents. Null texts
-    count as empty, and rows without ``doc_id`` are left out.
+    count as empty, and rows without ``doc_id`` are left out. Rows that share a
+    ``doc_id`` each keep their row, and lose nothing for each other's sake.
     """
-    later = _repeat_intervals(documents, length).mapInArrow(_later_occurrences, "doc_id bigint, start bigint, end bigint")
-    runs = later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    return _packed(documents).join(runs, "doc_id", "left").mapInArrow(
+    blocks = _stored_blocks(documents)
+    later = _repeat_intervals(blocks, length).mapInArrow(_later_occurrences, "block bigint, runs binary")
+    return _with_found(blocks, later, "left").mapInArrow(
         _cut_repeats, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
     )
