@@ -98,6 +98,11 @@ def _string_hashes(eights: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+def _row_hashes(rows: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes of each row, some thousand rows at a time, as they take many times their size."""
+    return np.concatenate([_string_hashes(_eights(part), length) for part in np.array_split(rows, len(rows) // 8192 + 1)])
+
+
 def _paths(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Place of the anchor, first and last string, and hash of the anchor of each path."""
     data, none = block.data, np.zeros(0, np.int64)
@@ -200,7 +205,7 @@ def _repeated_strings(length: int) -> Callable:
     def compare(around: np.ndarray, spans: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shifts = np.arange(before + 1)
         valid = (spans[:, :1] <= shifts) & (shifts <= spans[:, 1:2])
-        hashes = _string_hashes(_eights(around[:, 1:]), length)[valid]
+        hashes = _row_hashes(around[:, 1:], length)[valid]
         left = around[:, : before + 1].astype(np.int16)
         left[(spans[:, 2:] > 0) & (spans[:, :1] == shifts)] = -1
         order = np.argsort(hashes)
@@ -223,8 +228,8 @@ def _repeated_strings(length: int) -> Callable:
         (places, bounds), (spans, _), (around, _) = _joined(table, "places", "u4"), _joined(table, "spans", "u2"), _joined(table, "around", "u1")
         n = len(places)
         spans, around = spans.reshape(n, 3), around.reshape(n, -1)
-        anchor = _string_hashes(_eights(around[:, before + 1 : before + 1 + ANCHOR_BYTES]), ANCHOR_BYTES)[:, 0]
-        path = _string_hashes(_eights(around), around.shape[1])[:, 0] + mix(spans.astype(np.uint64) @ _FACTORS[100:103])
+        anchor = _row_hashes(around[:, before + 1 : before + 1 + ANCHOR_BYTES], ANCHOR_BYTES)[:, 0]
+        path = _row_hashes(around, around.shape[1])[:, 0] + mix(spans.astype(np.uint64) @ _FACTORS[100:103])
         order = np.lexsort((path, anchor))
         kind_at = _starts_of_groups(anchor[order], path[order])
         copies = np.diff(np.append(kind_at, n))
@@ -272,8 +277,8 @@ def _cut_suffixes(length: int, buckets: int) -> Callable:
                 continue
             gaps = np.flatnonzero(~repeated)
             stop = gaps[np.searchsorted(gaps, place)] - 1 + length
-            strings = np.lib.stride_tricks.sliding_window_view(data, length)[place]
-            bucket = (mix(_string_hashes(_eights(strings), length)[:, 0]) % np.uint64(buckets)).astype(np.int64)
+            strings = np.lib.stride_tricks.sliding_window_view(data, length)
+            bucket = (mix(_row_hashes(strings[place], length)[:, 0]) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((place, stop, bucket))
             place, stop, bucket = place[order], stop[order], bucket[order]
             row = np.searchsorted(block.offsets, place, "right") - 1

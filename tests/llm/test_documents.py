@@ -104,6 +104,18 @@ def test_repeated_passages_are_cut(documents):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows} == expected
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    passage, other = "".join(map(str, range(40))), "".join(map(chr, range(200, 260)))
+    # Made-up rows: one id with a copy and with another text, a row without id, a null.
+    rows = [(3, passage), (3, passage), (3, "new " + other), (3, other), (7, "x" + passage + "y"), (9, other), (None, passage), (1, None)]
+    documents = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, block long")
+    found = sorted((r.doc_id, bytes(r.kept).decode(), [tuple(s) for s in r.removed]) for r in repeats.remove_repeats(documents).collect())
+    assert found == [
+        (1, "", []), (3, passage, []), (3, passage, []), (3, "new " + other, []), (3, other, []),
+        (7, "xy", [(1, 1 + len(passage))]), (9, "", [(0, len(other.encode()))]),
+    ]
+
+
 def test_maximal_repeats_have_all_their_occurrences(spark):
     rng = random.Random(4)
     base = "".join(rng.choices("abcdefgh ", k=400))
