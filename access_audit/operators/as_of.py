@@ -10,10 +10,13 @@ Finding "the last change at or before ts" is an as-of join, which Spark has
 no operator for. It is done in linear time: the attempts and the changes are
 put in one relation, cut by (user, hour), and a running "last change so far"
 window walks each cut in time order. An attempt whose hour holds no earlier
-change takes the last change of the user's previous hours from a small
-one-row-per-(user, hour) carry table. No attempt is ever paired with more than
-one change, however many changes one user has, and a hot user is spread over
-one task per hour.
+change takes the last change of the user's previous hours from a narrow
+one-row-per-(user, hour) carry table, which also brings the user's snapshot rows.
+No attempt is ever paired with more than one change, however many changes one user
+has, and a hot user is spread over one task per hour.
+
+The attempts themselves move between machines once: the copies of an attempt have the same
+user and hour, so they meet, and are removed, where the walk takes place.
 """
 
 from __future__ import annotations
@@ -25,12 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_audit.functions.time import MICROS_PER_HOUR, seconds_between
-from access_audit.operators.attempts import checked_attempts, reaches_lookup
+from access_audit.operators.attempts import ERROR_TEXTS, checked_copies, reaches_lookup
 from access_audit.operators.changes import UPSERT_OPS, distinct_changes
 from access_audit.operators.decisions import with_outcome, with_route
 from access_audit.operators.lookup import lookup_key, profile_matches
+from access_audit.runtime import deal, tasks_for
 from access_audit.schemas import DECISION_COLUMNS
 
+# The attempt columns that a full decision shows, besides those that every decision needs.
+DECIDING_COLUMNS = ["client_id", *ERROR_TEXTS]
+
 _CHANGE_FIELDS = ["changed_at", "change_id", "op", "full_name", "email", "role"]
 
 
@@ -50,13 +57,19 @@ def changes_per_instant(changes: DataFrame) -> DataFrame:
 
 
 def with_change_in_force(
-    keyed: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_HOUR
+    keyed: DataFrame,
+    changes: DataFrame,
+    matches: DataFrame | None = None,
+    bucket_micros: int = MICROS_PER_HOUR,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Adds ``_in_force``: the last change of ``_key`` with changed_at <= ts, as a struct, or NULL.
+    """Distinct rows of ``keyed`` with ``_in_force``: the last change of ``_key`` with changed_at <= ts, as a struct, or NULL.
 
     ``keyed`` holds the attempts with a ``_key`` column (the user id, or a
     key that matches no profile) and a ``_needs_lookup`` flag; ``changes``
-    comes from :func:`changes_per_instant`.
+    comes from :func:`changes_per_instant`. With ``matches``, from
+    :func:`access_audit.operators.lookup.profile_matches`, each row also gets the match of its key.
+    ``tasks`` is the number of partitions to work in, see :func:`access_audit.runtime.tasks_for`.
     """
     bucket = F.floor(F.unix_micros(F.col("_t")) / F.lit(bucket_micros)).cast("long")
     left = keyed.withColumn("_t", F.col("ts")).withColumn("_is_change", F.lit(False))
@@ -67,6 +80,8 @@ def with_change_in_force(
         F.struct(*_CHANGE_FIELDS).alias("_change"),
     )
     both = left.unionByName(right, allowMissingColumns=True).withColumn("_bucket", bucket)
+    # Dealt out once, for removing copies, for the walk and for the join with what came before.
+    both = deal(both, tasks, "_key", "_bucket").distinct()
     # At the same instant a change comes first: it applies to attempts with ts >= changed_at.
     so_far = (
         Window.partitionBy("_key", "_bucket")
@@ -76,36 +91,34 @@ def with_change_in_force(
     walked = both.withColumn("_local", F.last("_change", ignorenulls=True).over(so_far))
     attempts_walked = walked.where(~F.col("_is_change"))
 
-    change_buckets = (
-        right.withColumn("_bucket", bucket).groupBy("_key", "_bucket").agg(F.max("_change").alias("_last"))
-    )
-    attempt_buckets = (
-        left.where(F.col("_needs_lookup"))
-        .select("_key", bucket.alias("_bucket"))
-        .distinct()
-        .withColumn("_last", F.lit(None).cast(change_buckets.schema["_last"].dataType))
-    )
+    last_of_bucket = right.withColumn("_bucket", bucket).groupBy("_key", "_bucket").agg(F.max("_change").alias("_last"))
+    attempt_buckets = left.where(F.col("_needs_lookup")).select("_key", bucket.alias("_bucket"))
     earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        change_buckets.unionByName(attempt_buckets)
+        deal(last_of_bucket.unionByName(attempt_buckets, allowMissingColumns=True), tasks, "_key")
         .groupBy("_key", "_bucket")
         .agg(F.max("_last").alias("_last"))
         .select("_key", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     )
-    resolved = attempts_walked.join(carry, ["_key", "_bucket"], "left")
+    brought = F.col("_carry").isNotNull()
+    if matches is not None:
+        carry = carry.join(matches.withColumnRenamed("_match_id", "_key"), "_key", "left")
+        brought = brought | F.col("match_count").isNotNull()
+    resolved = attempts_walked.join(carry.where(brought), ["_key", "_bucket"], "left")
     in_force = F.when(F.col("_needs_lookup"), F.coalesce("_local", "_carry"))
     return resolved.withColumn("_in_force", in_force).drop(
         "_t", "_is_change", "_change", "_bucket", "_local", "_carry"
     )
 
 
-def _look_up(checked: DataFrame, profiles: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Checked attempts with the snapshot's match of their user, and the change ``_in_force`` at their time."""
+def _look_up(
+    checked: DataFrame, profiles: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_HOUR, tasks: int | None = None
+) -> DataFrame:
+    """Distinct checked attempts with the snapshot's match of their user, and the change ``_in_force`` at their time."""
     keyed = checked.withColumn("_needs_lookup", reaches_lookup()).withColumn("_key", lookup_key(F.col("_needs_lookup")))
-    timed = with_change_in_force(keyed, changes_per_instant(changes), bucket_micros)
-    joined = timed.join(profile_matches(profiles), (F.col("_key") == F.col("_match_id")) & F.col("_needs_lookup"), "left")
+    joined = with_change_in_force(keyed, changes_per_instant(changes), profile_matches(profiles), bucket_micros, tasks)
     count = F.when(F.col("_needs_lookup"), F.coalesce(F.col("match_count"), F.lit(0))).cast("long")
-    return joined.withColumn("match_count", count).drop("_key", "_needs_lookup", "_match_id")
+    return joined.withColumn("match_count", count).drop("_key", "_needs_lookup")
 
 
 def _apply_change_in_force(looked_up: DataFrame) -> DataFrame:
@@ -125,21 +138,26 @@ def decide_as_of(
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Like :func:`access_audit.operators.decisions.decide`, with the profiles in force at each attempt."""
-    checked = checked_attempts(attempts, None if keep is None else ["ts", *keep])
-    return decide_checked_as_of(checked, profiles, changes, routes, bucket_micros)
+    checked = checked_copies(attempts, None if keep is None else ["ts", *keep])
+    return decide_checked_as_of(checked, profiles, changes, routes, bucket_micros, tasks_for(attempts))
 
 
 def decide_checked_as_of(
-    checked: DataFrame, profiles: DataFrame, changes: DataFrame, routes, bucket_micros: int = MICROS_PER_HOUR
+    checked: DataFrame,
+    profiles: DataFrame,
+    changes: DataFrame,
+    routes,
+    bucket_micros: int = MICROS_PER_HOUR,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Decide distinct attempts whose ``input_error`` is known by the profiles in force at each."""
-    looked_up = _look_up(checked, profiles, changes, bucket_micros)
+    """Decide attempts whose ``input_error`` is known by the profiles in force at each; copies count once."""
+    looked_up = _look_up(checked, profiles, changes, bucket_micros, tasks)
     return with_outcome(with_route(_apply_change_in_force(looked_up), routes))
 
 
 def classify_attempts_as_of(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
     """One decision per distinct attempt, judged by the profiles in force at its time."""
-    return decide_as_of(attempts, profiles, changes, routes).select(*DECISION_COLUMNS)
+    return decide_as_of(attempts, profiles, changes, routes, keep=DECIDING_COLUMNS).select(*DECISION_COLUMNS)
 
 
 def outcome_diff(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, routes: DataFrame) -> DataFrame:
@@ -149,7 +167,7 @@ def outcome_diff(attempts: DataFrame, profiles: DataFrame, changes: DataFrame, r
     Errors of the provider are the same in both, so their texts need not be moved.
     """
     decided = ["outcome", "detail", "destination"]
-    looked_up = _look_up(checked_attempts(attempts, ["ts", "profile_error"]), profiles, changes)
+    looked_up = _look_up(checked_copies(attempts, ["ts", "profile_error"]), profiles, changes, tasks=tasks_for(attempts))
     snapshot = with_outcome(with_route(looked_up, routes)).withColumns({f"snapshot_{c}": F.col(c) for c in decided})
     as_of = with_outcome(with_route(_apply_change_in_force(snapshot.drop(*decided, "profile_destination")), routes))
     same = [F.col(c).eqNullSafe(F.col(f"snapshot_{c}")) for c in decided]

@@ -65,19 +65,27 @@ def with_input_errors(attempts: DataFrame) -> DataFrame:
 ERROR_TEXTS = ["auth_error", "profile_error", "exception"]
 
 
-def checked_attempts(attempts: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Distinct attempts with ``input_error``.
+def checked_copies(attempts: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Attempts with ``input_error``, redelivered copies included.
 
     Removing copies moves whole rows between machines, and most of a row's bytes
     are the typed email and error texts such as stack traces. With ``keep`` only the columns that
-    decide an attempt and those named in it are moved (``email_norm`` may be one). An error text not
+    decide an attempt and those named in it are kept (``email_norm`` may be one). An error text not
     in ``keep`` becomes '', which still tells that there was an error.
     """
     if keep is None:
-        return with_input_errors(distinct_attempts(attempts))
+        return with_input_errors(attempts.select(*ATTEMPT_COLUMNS))
     is_set = {c: F.when(F.col(c).isNotNull(), F.lit("")) for c in ERROR_TEXTS if c not in keep}
     columns = dict.fromkeys(["attempt_id", "user_id", "input_error", *ERROR_TEXTS, *keep])
-    return distinct_attempts(with_input_errors(attempts).withColumns(is_set), list(columns))
+    return with_input_errors(attempts).withColumns(is_set).select(*columns)
+
+
+def checked_attempts(attempts: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Distinct attempts with ``input_error``; ``keep`` as in :func:`checked_copies`."""
+    if keep is None:
+        return with_input_errors(distinct_attempts(attempts))
+    checked = checked_copies(attempts, keep)
+    return distinct_attempts(checked, checked.columns)
 
 
 def normalize_emails(attempts: DataFrame) -> DataFrame:
