@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from access_audit.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, seconds_between
-from access_audit.operators.sequence import ordered_neighbours
+from access_audit.runtime import deal
 
 BURST_WINDOW_MICROS = 10 * MICROS_PER_MINUTE
 BRUTE_FORCE_THRESHOLD = 20
@@ -139,48 +139,68 @@ def retry_bursts(decisions: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucke
 
 
 def failed_then_routed_users(
-    decided: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR
+    decided: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR, tasks: int | None = None
 ) -> DataFrame:
     """Users whose first routed sign-in on a client directly follows failures there.
 
     ``decided`` holds attempt_id, ts, client_id, user_id, outcome and
     email_norm. A series of decisions on a client ends with a routed one or
     with a pause of more than ``gap``, so it holds at most one routed decision,
-    its last. Series are found per (client, time bucket); one that began in an
-    earlier bucket gets its start from a one-row-per-bucket table.
+    its last. Series are found per (client, time bucket) with a halo, as in :func:`retry_bursts`, and
+    counted by the email typed. Only the parts of series that reach over the edge of a
+    bucket are put together per client. ``tasks`` as in :func:`retry_bursts`.
     """
+    ok, rejected = F.col("outcome") == "routed", F.col("outcome") == "auth_error"
     email = F.translate("email_norm", string.ascii_uppercase, string.ascii_lowercase)
     rows = decided.select(
-        "client_id", "attempt_id", "ts", "user_id", email.alias("_email"),
-        (F.col("outcome") == "routed").alias("_ok"), (F.col("outcome") == "auth_error").alias("_rejected"),
+        "client_id", "attempt_id", "ts", F.when(ok, F.col("user_id")).alias("user_id"),
+        F.when(ok | rejected, email).alias("_email"), ok.alias("_ok"), rejected.alias("_rejected"),
     )
-    walked = ordered_neighbours(rows, ["client_id"], "ts", "attempt_id", ["_ok"], bucket_micros)
+    placed = deal(_with_halo(rows, bucket_micros, gap_micros, forward=False), tasks, "client_id", "_bucket")
+    order = Window.partitionBy("client_id", "_bucket").orderBy("ts", "attempt_id")
+    walked = placed.withColumn("_prev", F.lag(F.struct("ts", "_ok")).over(order)).where("_home")
     pause = F.unix_micros("ts") - F.unix_micros("_prev.ts")
     starts = F.col("_prev").isNull() | F.col("_prev._ok") | (pause > gap_micros)
-    flagged = walked.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros))).withColumn(
-        "_start", F.when(starts, F.struct("ts", "attempt_id"))
-    )
-    so_far = Window.partitionBy("client_id", "_bucket").orderBy("ts", "attempt_id").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("client_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = flagged.groupBy("client_id", "_bucket").agg(F.max("_start").alias("_last")).select(
-        "client_id", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")
-    )
-    series = (
-        flagged.withColumn("_local", F.last("_start", ignorenulls=True).over(so_far))
-        .join(carry, ["client_id", "_bucket"])
-        .withColumn("_series", F.coalesce("_local", "_carry"))
-    )
-    first = (
-        series.where("_ok").groupBy("user_id", "client_id")
-        .agg(F.min(F.struct("ts", "attempt_id", "_series", "_email")).alias("_first"))
-        .select("user_id", "client_id", "_first.ts", "_first.attempt_id", "_first._series", F.col("_first._email").alias("_routed_email"))
-    )
-    failures = series.where("not _ok").select("client_id", "_series", F.col("ts").alias("_failed_at"), "_rejected", "_email")
-    same_email = F.col("_rejected") & (F.col("_email") == F.col("_routed_email"))
-    return (
-        first.join(failures, ["client_id", "_series"]).groupBy("user_id", "client_id", "attempt_id", "ts")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    series = ["client_id", "_bucket", "_series"]
+    of_series = Window.partitionBy(*series)
+    by_email = (
+        walked.withColumn("_start", F.when(starts, F.struct("ts", "attempt_id")))
+        .withColumn("_series", F.last("_start", ignorenulls=True).over(so_far))
+        .groupBy(*series, "_email")
         .agg(
-            F.min("_failed_at").alias("burst_start"), F.count(F.lit(1)).alias("failures"),
-            F.count_if("_rejected").alias("rejected"), F.count_if(same_email).alias("same_email"),
+            F.max(F.when(F.col("_ok"), F.struct("ts", "attempt_id", "user_id", "_email"))).alias("_routed"),
+            F.min(F.when(~F.col("_ok"), F.col("ts"))).alias("_failed_at"), F.max("ts").alias("_until"),
+            F.count_if(~F.col("_ok")).alias("_failures"), F.count_if("_rejected").alias("_rejections"),
+        )
+        .withColumns({"_routed": F.max("_routed").over(of_series), "_until": F.max("_until").over(of_series)})
+    )
+    # A series without a start began in an earlier bucket; one that nobody's sign-in ended may go on in the next.
+    near_edge = F.pmod(F.unix_micros("_until"), F.lit(bucket_micros)) >= bucket_micros - gap_micros
+    crosses = F.col("_series").isNull() | (F.col("_routed").isNull() & near_edge)
+    same_email = F.when(F.col("_email") == F.col("_routed._email"), F.col("_rejections")).otherwise(0)
+    counts = [F.min("_failed_at").alias("_failed_at"), F.sum("_failures").alias("_failures"), F.sum("_rejections").alias("_rejections")]
+    parts = (
+        by_email.withColumn("_crosses", crosses).where("_crosses or _routed is not null")
+        .withColumns({"_same": same_email, "_email": F.when(F.col("_crosses"), F.col("_email"))})
+        .groupBy(*series, "_crosses", "_email").agg(F.max("_routed").alias("_routed"), F.sum("_same").alias("_same"), *counts)
+        .withColumn("_routed", F.when(F.col("_crosses"), F.col("_routed")).otherwise(F.col("_routed").withField("_email", F.lit(None).cast("string"))))
+        .withColumn("_part", F.when(~F.col("_crosses"), F.col("_bucket")))
+    )
+    earlier = Window.partitionBy("client_id", "_part").orderBy("_bucket", F.col("_series").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ended = (
+        deal(parts, tasks, "client_id", "_part")
+        .withColumn("_series", F.last("_series", ignorenulls=True).over(earlier))
+        .withColumn("_routed", F.max("_routed").over(Window.partitionBy("client_id", "_part", "_series")))
+        .where("_routed is not null")
+        .withColumn("_same", F.when(F.col("_crosses"), same_email).otherwise(F.col("_same")))
+        .groupBy("client_id", "_part", "_series").agg(F.max("_routed").alias("_routed"), F.sum("_same").alias("_same"), *counts)
+    )
+    first = F.min(F.struct("_routed.ts", "_routed.attempt_id", "_failed_at", "_failures", "_rejections", "_same")).alias("_first")
+    return (
+        ended.groupBy(F.col("_routed.user_id").alias("user_id"), "client_id").agg(first).where("_first._failures > 0")
+        .select(
+            "user_id", "client_id", "_first.attempt_id", "_first.ts", F.col("_first._failed_at").alias("burst_start"),
+            F.col("_first._failures").alias("failures"), F.col("_first._rejections").alias("rejected"), F.col("_first._same").alias("same_email"),
         )
     )

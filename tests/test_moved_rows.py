@@ -32,3 +32,7 @@ def no_broadcast(spark):
 
 def test_as_of_decisions_move_attempts_once(spark, no_broadcast):
     assert len(_moved(jobs.classify_attempts_as_of(spark, data_dir("odd")))) == 1
+
+
+def test_guessed_passwords_are_found_in_one_pass(spark, no_broadcast):
+    assert len(_moved(jobs.failed_then_routed_users(spark, data_dir("odd")))) <= 4
