@@ -34,5 +34,13 @@ def test_as_of_decisions_move_attempts_once(spark, no_broadcast):
     assert len(_moved(jobs.classify_attempts_as_of(spark, data_dir("odd")))) == 1
 
 
+def test_timeline_moves_attempts_once_before_it_stores_them(spark, no_broadcast, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "checkpoint", lambda df: stored.append(df) or df)
+    jobs.account_timeline(spark, data_dir("odd"))
+    (moved,) = _moved(stored[0])
+    assert "user_email" not in moved
+
+
 def test_guessed_passwords_are_found_in_one_pass(spark, no_broadcast):
     assert len(_moved(jobs.failed_then_routed_users(spark, data_dir("odd")))) <= 4
