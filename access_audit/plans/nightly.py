@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_audit.functions.time import utc_unix_day
-from access_audit.operators.as_of import decide_as_of, decide_checked_as_of
+from access_audit.operators.as_of import DECIDING_COLUMNS, decide_as_of, decide_checked_as_of
 from access_audit.operators.attempts import ERROR_TEXTS, reaches_lookup
 from access_audit.operators.changes import distinct_changes
 from access_audit.operators.sequence import ordered_neighbours
@@ -38,7 +38,7 @@ def _merge_decisions(decisions: DataFrame, folder: str) -> None:
 def add_attempts(attempts: DataFrame, profiles: DataFrame, routes: DataFrame, folder: str) -> None:
     """Decide newly arrived ``attempts`` and store the decisions; ``profiles`` is the snapshot before all changes."""
     changes = read_merged(attempts.sparkSession, f"{folder}/changes", PROFILE_CHANGES)
-    decided = decide_as_of(attempts, profiles, changes, routes)
+    decided = decide_as_of(attempts, profiles, changes, routes, keep=DECIDING_COLUMNS)
     _merge_decisions(decided.withColumn("needs_profile", reaches_lookup() & F.col("profile_error").isNull()), folder)
 
 

@@ -42,5 +42,14 @@ def test_timeline_moves_attempts_once_before_it_stores_them(spark, no_broadcast,
     assert "user_email" not in moved
 
 
+def test_nightly_decisions_move_attempts_once(spark, no_broadcast, monkeypatch, tmp_path):
+    decided = []
+    monkeypatch.setattr(nightly, "_merge_decisions", lambda df, folder: decided.append(df.select(*nightly.KEPT_DECISIONS.fieldNames())))
+    t = AuditTables(spark, data_dir("odd"))
+    nightly.add_attempts(t.attempts, t.profiles, t.role_routes, str(tmp_path))
+    (moved,) = _moved(decided[0])
+    assert "user_email" not in moved
+
+
 def test_guessed_passwords_are_found_in_one_pass(spark, no_broadcast):
     assert len(_moved(jobs.failed_then_routed_users(spark, data_dir("odd")))) <= 4
