@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from access_audit import schemas
 from access_audit.functions.time import utc_date
 from access_audit.operators.changes import change_is_wellformed
+from access_audit.runtime import deal, tasks_for
 
 
 def attempt_is_keyed() -> F.Column:
@@ -31,12 +32,11 @@ def ingest_attempts(spark: SparkSession, raw_path: str, clean_path: str, quarant
     raw = spark.read.schema(schemas.ATTEMPTS).parquet(raw_path)
     raw.where(~attempt_is_keyed()).write.mode("overwrite").parquet(quarantine_path)
     keyed = raw.select(*schemas.ATTEMPT_COLUMNS).where(attempt_is_keyed()).withColumn("day", utc_date(F.col("ts")))
-    # The whole-row dedup (copies are identical) merges copies map-side, so
-    # even an attempt delivered a huge number of times ships only one row per
-    # input split. Rebalancing by day then gives each write task one or two
-    # day folders instead of a file for every day, with AQE splitting a hot
-    # day over several tasks.
-    clean = keyed.distinct().hint("rebalance", "day")
+    # Copies are identical, so whole rows are compared, in as many tasks as the table's
+    # size calls for: a task holds all its rows at once. Rebalancing by day then gives each
+    # write task one or two day folders instead of a file for every day, with AQE splitting
+    # a hot day over several tasks.
+    clean = deal(keyed, tasks_for(raw), "attempt_id").distinct().hint("rebalance", "day")
     clean.write.mode("overwrite").partitionBy("day").parquet(clean_path)
     return read_clean_attempts(spark, clean_path)
 

@@ -53,3 +53,13 @@ def test_nightly_decisions_move_attempts_once(spark, no_broadcast, monkeypatch,
 
 def test_guessed_passwords_are_found_in_one_pass(spark, no_broadcast):
     assert len(_moved(jobs.failed_then_routed_users(spark, data_dir("odd")))) <= 4
+
+
+def test_large_loads_are_dealt_into_more_tasks(spark, monkeypatch, tmp_path):
+    attempts = AuditTables(spark, data_dir("odd"))
+    dealt = []
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(ingest, "deal", lambda df, *how: dealt.append(runtime.deal(df, *how)) or dealt[-1])
+    loaded = ingest.ingest_attempts(spark, attempts.path("attempts"), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert dealt[0].rdd.getNumPartitions() == attempts.attempts.count() // 100
+    assert loaded.count() == loaded.select("attempt_id").distinct().count()
