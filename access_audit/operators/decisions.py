@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_audit.operators.attempts import checked_attempts, reaches_lookup
+from access_audit.operators.attempts import checked_attempts, checked_copies, reaches_lookup
 from access_audit.operators.lookup import join_matches, profile_matches
 from access_audit.operators.profiles import role_missing, with_destination
 from access_audit.schemas import DECISION_COLUMNS
@@ -73,15 +73,18 @@ def with_outcome(looked_up: DataFrame) -> DataFrame:
     )
 
 
-def decide(attempts: DataFrame, profiles: DataFrame, routes: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def decide(
+    attempts: DataFrame, profiles: DataFrame, routes: DataFrame, keep: Sequence[str] | None = None, copies: bool = False
+) -> DataFrame:
     """Every distinct attempt with its checks, lookup and decision columns.
 
     This is the shared frame behind the decisions, the session records and
     every report built on them. ``keep`` names the attempt columns that are needed
     besides the outcome, all by default; ``detail`` is '' for an error whose text is not
-    among them (see :func:`access_audit.operators.attempts.checked_attempts`).
+    among them (see :func:`access_audit.operators.attempts.checked_copies`). With ``copies``
+    redelivered copies stay, for a caller that removes them later, from narrower rows.
     """
-    checked = checked_attempts(attempts, keep)
+    checked = checked_copies(attempts, keep) if copies else checked_attempts(attempts, keep)
     joined = join_matches(checked, profile_matches(profiles), reaches_lookup())
     return with_outcome(with_route(joined, routes))
 

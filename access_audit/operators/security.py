@@ -86,18 +86,21 @@ def brute_force_from_errors(errors: DataFrame, threshold: int = BRUTE_FORCE_THRE
     return per_client.where(F.col("max_in_10min") >= threshold)
 
 
-def retry_bursts(decisions: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Each client's attempts grouped into retry bursts.
+def retry_bursts(
+    decisions: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucket_micros: int = MICROS_PER_HOUR, tasks: int | None = None
+) -> DataFrame:
+    """Each client's attempts grouped into retry bursts; copies of a decision count once.
 
     A burst is a maximal run, in (ts, attempt_id) order, where each attempt
     comes at most ``gap`` after the previous one. Per bucket, an attempt
     starts a burst when its predecessor (looked up in the bucket plus a halo
-    of the previous bucket's last ``gap``) is missing or too early. Runs that
-    began in an earlier bucket are tied to their start through a small
-    one-row-per-(client, bucket) table.
+    of the previous bucket's last ``gap``) is missing or too early. The parts of bursts
+    found in each bucket are then put together per client: bursts lie more than ``gap`` apart, so
+    even a busy client has few. ``tasks`` is the number of partitions to work in,
+    see :func:`access_audit.runtime.tasks_for`.
     """
     d = decisions.select("client_id", "attempt_id", "ts", (F.col("outcome") == "routed").alias("_ok"))
-    placed = _with_halo(d, bucket_micros, gap_micros, forward=False)
+    placed = deal(_with_halo(d, bucket_micros, gap_micros, forward=False), tasks, "client_id", "_bucket").distinct()
     order = Window.partitionBy("client_id", "_bucket").orderBy("ts", "attempt_id")
     flagged = placed.withColumn("_prev_ts", F.lag("ts").over(order)).where(F.col("_home"))
     is_start = F.col("_prev_ts").isNull() | (
@@ -105,27 +108,21 @@ def retry_bursts(decisions: DataFrame, gap_micros: int = RETRY_GAP_MICROS, bucke
     )
     flagged = flagged.withColumn("_start", F.when(is_start, F.struct("ts", "attempt_id")))
     # Rows before the bucket's first start continue a burst from an earlier bucket.
-    running = Window.partitionBy("client_id", "_bucket").orderBy("ts", "attempt_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
     flagged = flagged.withColumn("_local_start", F.last("_start", ignorenulls=True).over(running))
-    segments = flagged.groupBy("client_id", "_bucket", "_local_start").agg(
+    parts = flagged.groupBy("client_id", "_bucket", "_local_start").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(F.col("_ok"), 0).otherwise(1)).alias("_failed"),
         F.max(F.struct("ts", "attempt_id", "_ok")).alias("_end"),
     )
-    bucket_last_start = flagged.groupBy("client_id", "_bucket").agg(F.max("_start").alias("_last_start"))
-    across = Window.partitionBy("client_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_last_start.select(
-        "client_id", "_bucket", F.last("_last_start", ignorenulls=True).over(across).alias("_carry_start")
-    )
-    resolved = segments.join(carry, ["client_id", "_bucket"], "inner").withColumn(
-        "_burst", F.coalesce("_local_start", "_carry_start")
+    so_far = Window.partitionBy("client_id").orderBy("_bucket", F.col("_local_start").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    bursts = resolved.groupBy("client_id", "_burst").agg(
-        F.sum("_n").cast("long").alias("attempts"),
-        F.sum("_failed").cast("long").alias("failed"),
-        F.max("_end").alias("_end"),
+    bursts = (
+        deal(parts, tasks, "client_id")
+        .withColumn("_burst", F.last("_local_start", ignorenulls=True).over(so_far))
+        .groupBy("client_id", "_burst")
+        .agg(F.sum("_n").cast("long").alias("attempts"), F.sum("_failed").cast("long").alias("failed"), F.max("_end").alias("_end"))
     )
     return bursts.select(
         "client_id",

@@ -51,6 +51,10 @@ def test_nightly_decisions_move_attempts_once(spark, no_broadcast, monkeypatch,
     assert "user_email" not in moved
 
 
+def test_retry_bursts_move_attempts_for_lookup_and_walk_only(spark, no_broadcast):
+    assert len(_moved(jobs.retry_bursts(spark, data_dir("odd")))) <= 3
+
+
 def test_guessed_passwords_are_found_in_one_pass(spark, no_broadcast):
     assert len(_moved(jobs.failed_then_routed_users(spark, data_dir("odd")))) <= 4
 
