@@ -183,7 +183,7 @@ def _choose_landmarks(sentences: list[np.ndarray], toxic: np.ndarray, vocabulary
             chosen.append(start)
         if len(chosen) == LANDMARKS // 2:
             break
-    frequent = [vocabulary[k] for k in np.argsort(-common, kind="stable")[: 2 * LANDMARKS]]
+    frequent = [vocabulary[k] for k in np.argsort(-common, kind="stable")[: 2 * LANDMARKS] if common[k]]
     return chosen + [word for word in frequent if word not in chosen][: LANDMARKS - len(chosen)]
 
 
