@@ -6,7 +6,8 @@ chosen by its content alone (the least hash among the places it could start at),
 hence all copies of the string choose the same anchor. Neighbouring strings with
 the same anchor are handled together, as a path.
 
-1. Texts are packed into blocks of about a megabyte and stored once.
+1. Texts are packed into blocks of about a megabyte and stored once, dealt out by
+   block. What later steps find in a block moves to its text, never the text to it.
 2. Anchors are dealt out by hash; those found only once are dropped. That leaves
    the parts of the texts that can repeat at all.
 3. For each remaining path, its bytes are dealt out by the anchor's hash. Where all
@@ -14,8 +15,8 @@ the same anchor are handled together, as a path.
    repeat. Where they differ, one path of each kind is compared string by string. This
    tells the places that repeat, and those where a maximal repeat can begin: its
    occurrences follow on different bytes.
-4. The suffixes that begin there are dealt out by their first ``length`` bytes, as
-   far as the text goes on repeating. Each bucket sorts them into a suffix array
+4. The suffixes that begin there are dealt out by the anchor of their first ``length``
+   bytes, as far as the text goes on repeating. Each bucket sorts them into a suffix array
    with the common prefixes of neighbours. A scan with a stack yields the
    intervals of suffixes that share a prefix; those with different left
    neighbours are the maximal repeats, with all their occurrences.
@@ -40,7 +41,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from access_audit.llm.storage import store
+from access_audit.llm.storage import store, store_dealt
 from access_audit.llm.text import mix, slices, utf8
 
 MIN_BYTES = 50
@@ -149,21 +150,21 @@ def _joined(table: pa.Table, name: str, kind: str) -> tuple[np.ndarray, np.ndarr
 def _find_anchors(length: int, buckets: int) -> Callable:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            place, _, _, key = _paths(block, length)
-            columns = {"keys": (key >> np.uint64(32)).astype(np.uint32), "places": place.astype(np.uint32)}
-            yield _by_bucket((key % np.uint64(buckets)).astype(np.int64), block.number, columns)
+            key = _paths(block, length)[3]
+            yield _by_bucket((key % np.uint64(buckets)).astype(np.int64), block.number, {"keys": (key >> np.uint64(32)).astype(np.uint32)})
 
     return find
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    (keys, bounds), (places, _) = _joined(table, "keys", "u4"), _joined(table, "places", "u4")
+    """For each block a bit for every anchor it has in the bucket, in the order of the text."""
+    keys, bounds = _joined(table, "keys", "u4")
     ranked = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
     same = np.diff(ranked >> np.uint64(32)) == 0
     repeated = np.zeros(len(keys), bool)
     repeated[ranked[np.append(same, False) | np.append(False, same)] & np.uint64(2**32 - 1)] = True
-    parts = [_pack(places[a:b][repeated[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.table({"block": table.column("block"), "places": pa.array(parts, pa.binary())})
+    parts = [_pack(np.packbits(repeated[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "repeated": pa.array(parts, pa.binary())})
 
 
 def _cut_paths(length: int, buckets: int) -> Callable:
@@ -173,11 +174,14 @@ def _cut_paths(length: int, buckets: int) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             place, first, last, key = _paths(block, length)
-            repeated = np.zeros(len(block.data), bool)
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            wanted = np.zeros(len(place), bool)
             for part in block.found:
-                repeated[_unpack(part["places"], "u4")] = True
-            wanted = repeated[place]
-            place, first, last, key = place[wanted], first[wanted], last[wanted], key[wanted]
+                own = order[bounds[part["bucket"]] : bounds[part["bucket"] + 1]]
+                wanted[own] = np.unpackbits(_unpack(part["repeated"], "u1"), count=len(own))
+            place, first, last, bucket = place[wanted], first[wanted], last[wanted], bucket[wanted]
             padded = np.concatenate([np.zeros(before + 1, np.uint8), block.data, np.zeros(length, np.uint8)])
             around = np.lib.stride_tricks.sliding_window_view(padded, 1 + before + length)[place]
             begins_text = np.isin(first, block.offsets)
@@ -185,8 +189,7 @@ def _cut_paths(length: int, buckets: int) -> Callable:
             # What the path does not cover must not tell it from its copies.
             at = np.arange(around.shape[1], dtype=np.uint16)
             around = around * ((at >= spans[:, :1] + spans[:, 2:]) & (at <= spans[:, 1:2] + length))
-            columns = {"around": around, "spans": spans, "places": place.astype(np.uint32)}
-            yield _by_bucket((key % np.uint64(buckets)).astype(np.int64), block.number, columns)
+            yield _by_bucket(bucket, block.number, {"around": around, "spans": spans, "places": place.astype(np.uint32)})
 
     return cut
 
@@ -265,20 +268,23 @@ def _cut_suffixes(length: int, buckets: int) -> Callable:
         for block in _blocks(batches):
             data = block.data
             repeated, begins = np.zeros((2, len(data) + before + 1), bool)
+            anchor = np.zeros(len(begins), np.int32)
             for part in block.found:
                 places, marks = _unpack(part["places"], "u4").astype(np.int64), _unpack(part["marks"], "u8").reshape(2, -1)
                 for shift in range(before + 1):
-                    for flags, bits in ((repeated, marks[0]), (begins, marks[1])):
-                        flags[places[bits >> np.uint64(shift) & np.uint64(1) > 0] + shift] = True
+                    repeated[places[marks[0] >> np.uint64(shift) & np.uint64(1) > 0] + shift] = True
+                    own = places[marks[1] >> np.uint64(shift) & np.uint64(1) > 0]
+                    begins[own + shift] = True
+                    anchor[own + shift] = own
             # Shifts count from the first place whose string can hold the anchor.
-            repeated, begins = repeated[before:], begins[before:]
+            repeated, begins, anchor = repeated[before:], begins[before:], anchor[before:]
             place = np.flatnonzero(begins)
             if not len(place):
                 continue
             gaps = np.flatnonzero(~repeated)
             stop = gaps[np.searchsorted(gaps, place)] - 1 + length
-            strings = np.lib.stride_tricks.sliding_window_view(data, length)
-            bucket = (mix(_row_hashes(strings[place], length)[:, 0]) % np.uint64(buckets)).astype(np.int64)
+            anchors = np.lib.stride_tricks.sliding_window_view(data, ANCHOR_BYTES)
+            bucket = (mix(_row_hashes(anchors[anchor[place]], ANCHOR_BYTES)[:, 0]) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((place, stop, bucket))
             place, stop, bucket = place[order], stop[order], bucket[order]
             row = np.searchsorted(block.offsets, place, "right") - 1
@@ -437,7 +443,7 @@ def _cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stored_blocks(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    return store(docs.mapInArrow(_packed_blocks, "block bigint, data binary, offsets binary, docs binary"), "text-blocks")
+    return store_dealt(docs.mapInArrow(_packed_blocks, "block bigint, data binary, offsets binary, docs binary"), "text-blocks", "block")
 
 
 def _with_found(blocks: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -452,8 +458,8 @@ def _repeat_intervals(blocks: DataFrame, length: int) -> DataFrame:
         raise ValueError(f"length must be more than {ANCHOR_BYTES} and at most {ANCHOR_BYTES + 62}")
     buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    anchors = blocks.mapInArrow(_find_anchors(length, buckets), "bucket bigint, block bigint, keys binary, places binary")
-    repeated = store(anchors.groupBy("bucket").applyInArrow(_repeated_anchors, "block bigint, places binary"), "repeated-anchors")
+    anchors = blocks.mapInArrow(_find_anchors(length, buckets), "bucket bigint, block bigint, keys binary")
+    repeated = store(anchors.groupBy("bucket").applyInArrow(_repeated_anchors, "block bigint, bucket bigint, repeated binary"), "repeated-anchors")
     paths = _with_found(blocks, repeated).mapInArrow(
         _cut_paths(length, buckets), "bucket bigint, block bigint, around binary, spans binary, places binary"
     )

@@ -1,6 +1,8 @@
 """The document operators against brute-force statements of the same rules, on small made-up texts with odd rows."""
 
+import contextlib
 import hashlib
+import io
 import random
 import re
 from collections import Counter
@@ -104,6 +106,24 @@ def test_repeated_passages_are_cut(documents):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in rows} == expected
 
 
+def test_texts_stay_in_place_while_passages_are_looked_for(spark, documents, monkeypatch):
+    joined, with_found = [], repeats._with_found
+    monkeypatch.setattr(repeats, "_with_found", lambda *how: joined.append(with_found(*how)) or joined[-1])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeats.remove_repeats(documents)
+        plans = io.StringIO()
+        with contextlib.redirect_stdout(plans):
+            for df in joined:
+                df.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans.getvalue())
+    assert len(joined) == len(moved) == 3
+    assert not any("offsets#" in columns for columns in moved)
+
+
 def test_passages_of_rows_that_share_an_id(spark):
     passage, other = "".join(map(str, range(40))), "".join(map(chr, range(200, 260)))
     # Made-up rows: one id with a copy and with another text, a row without id, a null.
