@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _SPACE = "▁"
 _MARK = _SPACE.encode()
 _CHUNK = re.compile(r" +[^ ]*")
 _MAX_CHUNKS = 150_000
+_CHUNKS_AT_ONCE = 4096
+_SLICE_BYTES = 1 << 17  # the lists of chunks and ids of a slice take many times its size
 
 
 class CharacterMap:
@@ -144,7 +146,8 @@ class PieceEncoder:
         inner = any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces)
         self._by_chunk = self.normalizer.plain and self.normalizer.prefix and not inner and proto.trainer_spec.model_type == 2
         self._lone_space = self.processor.piece_to_id(_SPACE)
-        self._known: dict[str, list[int]] = {}
+        # Ids of chunks as the bytes of an array, which take a fraction of a list's memory.
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """For each text its ids and the end id.
@@ -161,11 +164,13 @@ class PieceEncoder:
         known = self._known
         new = list({chunk for chunks in cut if chunks for chunk in chunks if chunk not in known})
         # The library puts a space before each text it encodes, which here is the chunk's first one.
-        known.update(zip(new, self.processor.encode([c[1:] for c in new], num_threads=1)))
-        known[" "] = [self._lone_space]
+        for start in range(0, len(new), _CHUNKS_AT_ONCE):
+            part = new[start : start + _CHUNKS_AT_ONCE]
+            known.update(zip(part, (array("i", ids).tobytes() for ids in self.processor.encode([c[1:] for c in part], num_threads=1))))
+        known[" "] = array("i", [self._lone_space]).tobytes()
         out = []
         for text, chunks in zip(texts, cut):
-            ids = self.processor.encode(text) if chunks is None else list(chain.from_iterable(map(known.__getitem__, chunks)))
+            ids = self.processor.encode(text) if chunks is None else array("i", b"".join(map(known.__getitem__, chunks))).tolist()
             ids.append(self.end_id)
             out.append(ids)
         return out
@@ -208,7 +213,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = encoder.encode(texts)
             offsets = [encoder.spans(t, i) for t, i in zip(texts, ids)]
@@ -229,7 +234,7 @@ def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
             counts, id_digests, text_digests, covered = [], [], [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for text, ids in zip(texts, encoder.encode(texts)):

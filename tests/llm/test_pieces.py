@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -31,6 +32,20 @@ def test_ids_and_decoded_text_equal_the_library(encoder, library, text):
     assert encoder.decode(ids) == library.decode(ids)
 
 
+def test_known_chunks_take_little_memory():
+    with open(MODEL, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    text = " ".join(f"{i * 7919:08d}" for i in range(20_000))  # made-up words, all different
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(encoder._known) > 20_000
+    assert kept / len(encoder._known) < 250
+
+
 @pytest.mark.parametrize("text", TEXTS)
 def test_spans_tile_the_source_bytes(encoder, text):
     [ids] = encoder.encode([text])
