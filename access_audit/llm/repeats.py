@@ -13,10 +13,11 @@ the same anchor are handled together, as a path.
 3. For each remaining path, its bytes are dealt out by the anchor's hash. Where all
    paths of an anchor are equal, they repeat as a whole and go on as part of a longer
    repeat. Where they differ, one path of each kind is compared string by string. This
-   tells the places that repeat, and those where a maximal repeat can begin: its
-   occurrences follow on different bytes.
+   tells the places that repeat, and those where a maximal repeat can begin or end: its
+   occurrences follow on different bytes, or are followed by them.
 4. The suffixes that begin there are dealt out by the anchor of their first ``length``
-   bytes, as far as the text goes on repeating. Each bucket sorts them into a suffix array
+   bytes, as far as the text goes on repeating. Of their text only the bytes after possible
+   ends are sent, as copies agree on all others. Each bucket sorts them into a suffix array
    with the common prefixes of neighbours. A scan with a stack yields the
    intervals of suffixes that share a prefix; those with different left
    neighbours are the maximal repeats, with all their occurrences.
@@ -47,7 +48,7 @@ from access_audit.llm.text import mix, slices, utf8
 MIN_BYTES = 50
 ANCHOR_BYTES = 24
 
-_END = b"\xff"  # never part of UTF-8
+_END = np.uint8(255)  # never part of UTF-8
 _STEP = 32
 _FACTORS = np.random.default_rng(4243).integers(1, 2**62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,6 +148,17 @@ def _joined(table: pa.Table, name: str, kind: str) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    """The steps between values, all their low bytes first, which packs better than the values."""
+    return np.diff(values, prepend=0).astype("<i4").view("u1").reshape(-1, 4).T.copy()
+
+
+def _summed(table: pa.Table, name: str) -> np.ndarray:
+    """The values of all rows end to end, from their ``_steps``."""
+    parts = (_unpack(part, "u1").reshape(4, -1).T.copy().view("<i4")[:, 0] for part in table.column(name).to_pylist())
+    return np.concatenate([np.cumsum(part, dtype=np.int32) for part in parts])
+
+
 def _find_anchors(length: int, buckets: int) -> Callable:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -168,7 +180,7 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
 
 
 def _cut_paths(length: int, buckets: int) -> Callable:
-    """For every path with a repeated anchor its bytes and the one before them, and which strings around the anchor it stands for."""
+    """For every path with a repeated anchor its bytes and those next to them, and which strings around the anchor it stands for."""
     before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +195,12 @@ def _cut_paths(length: int, buckets: int) -> Callable:
                 wanted[own] = np.unpackbits(_unpack(part["repeated"], "u1"), count=len(own))
             place, first, last, bucket = place[wanted], first[wanted], last[wanted], bucket[wanted]
             padded = np.concatenate([np.zeros(before + 1, np.uint8), block.data, np.zeros(length, np.uint8)])
-            around = np.lib.stride_tricks.sliding_window_view(padded, 1 + before + length)[place]
-            begins_text = np.isin(first, block.offsets)
-            spans = np.column_stack([first - place + before, last - place + before, begins_text]).astype(np.uint16)
+            around = np.lib.stride_tricks.sliding_window_view(padded, 1 + before + length + 1)[place]
+            begins_text, ends_text = np.isin(first, block.offsets), np.isin(last + length, block.offsets)
+            spans = np.column_stack([first - place + before, last - place + before, begins_text, ends_text]).astype(np.uint16)
             # What the path does not cover must not tell it from its copies.
             at = np.arange(around.shape[1], dtype=np.uint16)
-            around = around * ((at >= spans[:, :1] + spans[:, 2:]) & (at <= spans[:, 1:2] + length))
+            around = around * ((at >= spans[:, :1] + spans[:, 2:3]) & (at <= spans[:, 1:2] + length + 1 - spans[:, 3:]))
             yield _by_bucket(bucket, block.number, {"around": around, "spans": spans, "places": place.astype(np.uint32)})
 
     return cut
@@ -202,55 +214,58 @@ def _starts_of_groups(*ranked: np.ndarray) -> np.ndarray:
 
 
 def _repeated_strings(length: int) -> Callable:
-    """For each path, as bits, the strings that occur more than once, and those of them that a maximal repeat can begin with."""
+    """For each path, as bits, the strings that occur more than once, and those of them that a maximal repeat can begin or end with."""
     before = length - ANCHOR_BYTES
 
-    def compare(around: np.ndarray, spans: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(around: np.ndarray, spans: np.ndarray, copies: np.ndarray) -> np.ndarray:
         shifts = np.arange(before + 1)
         valid = (spans[:, :1] <= shifts) & (shifts <= spans[:, 1:2])
-        hashes = _row_hashes(around[:, 1:], length)[valid]
-        left = around[:, : before + 1].astype(np.int16)
-        left[(spans[:, 2:] > 0) & (spans[:, :1] == shifts)] = -1
+        hashes = _row_hashes(around[:, 1:-1], length)[valid]
         order = np.argsort(hashes)
         group = _starts_of_groups(hashes[order])
         sizes = np.diff(np.append(group, len(order)))
-        left, copies = left[valid][order], np.broadcast_to(copies[:, None], valid.shape)[valid][order]
-        least = np.minimum.reduceat(left, group)
-        several = np.add.reduceat(copies, group) > 1
-        begins = several & ((least < 0) | (least != np.maximum.reduceat(left, group)))
+        several = np.add.reduceat(np.broadcast_to(copies[:, None], valid.shape)[valid][order], group) > 1
+
+        def differ(beside: np.ndarray, edge: np.ndarray) -> np.ndarray:
+            """Whether the bytes beside equal strings differ, or one is at the edge of its text."""
+            beside = np.where(edge, np.int16(-1), beside)[valid][order]
+            least = np.minimum.reduceat(beside, group)
+            return several & ((least < 0) | (least != np.maximum.reduceat(beside, group)))
+
+        begins = differ(around[:, : before + 1], (spans[:, 2:3] > 0) & (spans[:, :1] == shifts))
+        ends = differ(around[:, length + 1 :], (spans[:, 3:] > 0) & (spans[:, 1:2] == shifts))
         results = []
-        for chosen in (several, begins):
+        for chosen in (several, begins, ends):
             flags = np.zeros(len(order), np.uint64)
             flags[order] = np.repeat(chosen, sizes)
             bits = np.zeros(valid.shape, np.uint64)
             bits[valid] = flags
             results.append((bits << shifts.astype(np.uint64)).sum(axis=1, dtype=np.uint64))
-        return results[0], results[1]
+        return np.column_stack(results)
 
     def find(table: pa.Table) -> pa.Table:
         (places, bounds), (spans, _), (around, _) = _joined(table, "places", "u4"), _joined(table, "spans", "u2"), _joined(table, "around", "u1")
         n = len(places)
-        spans, around = spans.reshape(n, 3), around.reshape(n, -1)
+        spans, around = spans.reshape(n, 4), around.reshape(n, -1)
         anchor = _row_hashes(around[:, before + 1 : before + 1 + ANCHOR_BYTES], ANCHOR_BYTES)[:, 0]
-        path = _row_hashes(around, around.shape[1])[:, 0] + mix(spans.astype(np.uint64) @ _FACTORS[100:103])
+        path = _row_hashes(around, around.shape[1])[:, 0] + mix(spans.astype(np.uint64) @ _FACTORS[100:104])
         order = np.lexsort((path, anchor))
         kind_at = _starts_of_groups(anchor[order], path[order])
         copies = np.diff(np.append(kind_at, n))
         one = order[kind_at]
         anchor_at = _starts_of_groups(anchor[one])
         branches = np.repeat(np.diff(np.append(anchor_at, len(one))) > 1, np.diff(np.append(anchor_at, len(one))))
-        low, high, head = spans[one].astype(np.uint64).T
-        whole = (np.uint64(2) << high) - (np.uint64(1) << low)
-        repeated = np.where(copies > 1, whole, np.uint64(0))
-        begins = np.where(copies > 1, head << low, np.uint64(0))
+        low, high, head, tail = spans[one].astype(np.uint64).T
+        found = np.column_stack([(np.uint64(2) << high) - (np.uint64(1) << low), head << low, tail << high])
+        found[copies == 1] = 0
         # Anchors in parts, as the strings of a path take many times its size.
         chosen = np.flatnonzero(branches)
         cuts = anchor_at[np.searchsorted(anchor_at, chosen[50_000::50_000], "right") - 1] if len(chosen) else []
         for part in np.split(chosen, np.searchsorted(chosen, cuts)):
             if len(part):
-                repeated[part], begins[part] = compare(around[one[part]], spans[one[part]], copies[part])
-        marks = np.zeros((n, 2), np.uint64)
-        marks[order] = np.repeat(np.column_stack([repeated, begins]), copies, axis=0)
+                found[part] = compare(around[one[part]], spans[one[part]], copies[part])
+        marks = np.zeros((n, 3), np.uint64)
+        marks[order] = np.repeat(found, copies, axis=0)
         rows = []
         for number, a, b in zip(table.column("block").to_pylist(), bounds[:-1], bounds[1:]):
             kept = np.flatnonzero(marks[a:b, 0]) + a
@@ -261,63 +276,74 @@ def _repeated_strings(length: int) -> Callable:
 
 
 def _cut_suffixes(length: int, buckets: int) -> Callable:
-    """The suffixes that maximal repeats can start with, each up to where its text stops repeating."""
+    """The suffixes that maximal repeats can start with, each up to where its text stops repeating.
+
+    Equal strings of ``length`` bytes go on alike except where a maximal repeat can end. So a
+    suffix is told by a hash of its first string and by the bytes that follow on such ends.
+    """
     before = length - ANCHOR_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             data = block.data
-            repeated, begins = np.zeros((2, len(data) + before + 1), bool)
+            repeated, begins, ends = np.zeros((3, len(data) + before + 1), bool)
             anchor = np.zeros(len(begins), np.int32)
             for part in block.found:
-                places, marks = _unpack(part["places"], "u4").astype(np.int64), _unpack(part["marks"], "u8").reshape(2, -1)
+                places, marks = _unpack(part["places"], "u4").astype(np.int64), _unpack(part["marks"], "u8").reshape(3, -1)
                 for shift in range(before + 1):
-                    repeated[places[marks[0] >> np.uint64(shift) & np.uint64(1) > 0] + shift] = True
-                    own = places[marks[1] >> np.uint64(shift) & np.uint64(1) > 0]
-                    begins[own + shift] = True
-                    anchor[own + shift] = own
+                    own, first, last = (places[bits >> np.uint64(shift) & np.uint64(1) > 0] for bits in marks)
+                    repeated[own + shift] = begins[first + shift] = ends[last + shift] = True
+                    anchor[first + shift] = first
             # Shifts count from the first place whose string can hold the anchor.
-            repeated, begins, anchor = repeated[before:], begins[before:], anchor[before:]
+            repeated, begins, ends, anchor = repeated[before:], begins[before:], ends[before:], anchor[before:]
             place = np.flatnonzero(begins)
             if not len(place):
                 continue
             gaps = np.flatnonzero(~repeated)
-            stop = gaps[np.searchsorted(gaps, place)] - 1 + length
+            last = gaps[np.searchsorted(gaps, place)] - 1
+            ends[last] = True
+            turns = np.flatnonzero(ends)
+            follows = np.append(data, _END)[turns + length]
+            follows[np.searchsorted(turns, last)] = _END
             anchors = np.lib.stride_tricks.sliding_window_view(data, ANCHOR_BYTES)
             bucket = (mix(_row_hashes(anchors[anchor[place]], ANCHOR_BYTES)[:, 0]) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((place, stop, bucket))
-            place, stop, bucket = place[order], stop[order], bucket[order]
+            order = np.lexsort((place, last, bucket))
+            place, last, bucket = place[order], last[order], bucket[order]
             row = np.searchsorted(block.offsets, place, "right") - 1
             docs, heads = block.docs[row], block.offsets[row].astype(np.int32)
             left = np.where(heads == place, -1, data[place - 1].astype(np.int16)).astype(np.int16)
+            strings = _row_hashes(np.lib.stride_tricks.sliding_window_view(data, length)[place], length)[:, 0]
             # Suffixes of one bucket that stop at the same place share their text.
-            first = _starts_of_groups(bucket, stop)
-            sizes = stop[first] - place[first] + 1
+            first = _starts_of_groups(bucket, last)
+            turn = np.searchsorted(turns, place)
+            sizes = np.searchsorted(turns, last[first]) - turn[first] + 1
             text_at = np.cumsum(sizes) - sizes
-            at = np.repeat(text_at - place[first], np.diff(np.append(first, len(place)))) + place
-            bounds = np.append(_starts_of_groups(bucket), len(bucket))
+            at = np.repeat(text_at - turn[first], np.diff(np.append(first, len(place)))) + turn
+            shared = np.repeat(turn[first] - text_at, sizes) + np.arange(sizes.sum())
+            bounds, text_at = np.append(_starts_of_groups(bucket), len(bucket)), np.append(text_at, len(shared))
             for begin, end in zip(bounds[:-1], bounds[1:]):
-                texts = first[np.searchsorted(first, begin) : np.searchsorted(first, end)]
-                row = {"bucket": int(bucket[begin]), "block": block.number}
-                row["text"] = _pack(b"".join(data[place[k] : stop[k]].tobytes() + _END for k in texts))
-                own = slice(begin, end)
-                columns = {"docs": docs[own], "heads": heads[own], "places": place[own].astype(np.int32), "left": left[own], "at": at[own] - at[begin]}
-                yield pa.RecordBatch.from_pylist([row | {name: _pack(values) for name, values in columns.items()}])
+                own, texts = slice(begin, end), shared[slice(*text_at[np.searchsorted(first, [begin, end])])]
+                columns = {
+                    "text": follows[texts], "turns": _steps(turns[texts]), "strings": strings[own], "docs": docs[own],
+                    "heads": heads[own], "places": _steps(place[own]), "left": left[own], "at": _steps(at[own] - at[begin]),
+                }
+                yield pa.RecordBatch.from_pylist([{"bucket": int(bucket[begin]), "block": block.number} | {name: _pack(values) for name, values in columns.items()}])
 
     return cut
 
 
-def suffix_array(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes of ``text`` at ``starts``, and the common prefix of each with the one before it (0 for the first).
+def suffix_array(text: np.ndarray, starts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes of ``text`` at ``starts``, and the common prefix of each with the one before it.
 
+    Suffixes of one kind stand together; the first of a kind has no common prefix (-1).
     A suffix ends at the next byte 255, with which ``text`` must end. Suffixes are
     sorted by a few bytes at a time; only those still equal to a neighbour go on.
     """
-    ends = np.flatnonzero(text == _END[0])
+    ends = np.flatnonzero(text == _END)
     sizes = ends[np.searchsorted(ends, starts)] - starts
     windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(_STEP, np.uint8)]), _STEP)
-    order, common = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    slots, group, depth = order.copy(), np.zeros(len(starts), np.int64), 0
+    order, common = np.argsort(kinds), np.full(len(starts), -1)
+    slots, group, depth = np.arange(len(starts)), kinds[order], 0
     while len(slots):
         strings = windows[starts[order[slots]] + depth]
         by = np.lexsort((*strings.view(">u8").astype(np.uint64).T[::-1], group))
@@ -368,10 +394,14 @@ def _join(node: list[int], other: list[int]) -> None:
 
 def _scan_suffixes(length: int) -> Callable:
     def scan(table: pa.Table) -> pa.Table:
-        columns = {name: _joined(table, name, kind)[0] for name, kind in (("docs", "i8"), ("heads", "i4"), ("places", "i4"), ("left", "i2"))}
-        (text, text_at), (at, bounds) = _joined(table, "text", "u1"), _joined(table, "at", "i8")
+        columns = {name: _joined(table, name, kind)[0] for name, kind in (("docs", "i8"), ("heads", "i4"), ("left", "i2"))}
+        (text, text_at), (strings, bounds) = _joined(table, "text", "u1"), _joined(table, "strings", "u8")
         sizes = np.diff(bounds)
-        order, common = suffix_array(text, at + np.repeat(text_at[:-1], sizes))
+        turns, columns["places"], at = (_summed(table, name) for name in ("turns", "places", "at"))
+        at = at + np.repeat(text_at[:-1], sizes)
+        order, common = suffix_array(text, at, strings)
+        # From bytes on which suffixes can differ to all bytes that they share.
+        common = np.where(common < 0, 0, turns[at[order] + common] + length - columns["places"][order])
         columns = {name: values[order] for name, values in columns.items()}
         intervals = maximal_intervals(common, columns["docs"], columns.pop("left"), length)
         columns |= {"owners": np.repeat(table.column("block").to_numpy(), sizes)[order], "intervals": intervals}
@@ -452,8 +482,8 @@ def _with_found(blocks: DataFrame, found: DataFrame, how: str = "inner") -> Data
     return blocks.join(found.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("found")), "block", how)
 
 
-def _repeat_intervals(blocks: DataFrame, length: int) -> DataFrame:
-    """For each bucket its suffix array (docs, places) and the intervals of it that are maximal repeats."""
+def _suffixes(blocks: DataFrame, length: int) -> DataFrame:
+    """The suffixes that maximal repeats can start with, in a row for each bucket and block."""
     if length <= ANCHOR_BYTES or length - ANCHOR_BYTES > 62:
         raise ValueError(f"length must be more than {ANCHOR_BYTES} and at most {ANCHOR_BYTES + 62}")
     buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -464,11 +494,15 @@ def _repeat_intervals(blocks: DataFrame, length: int) -> DataFrame:
         _cut_paths(length, buckets), "bucket bigint, block bigint, around binary, spans binary, places binary"
     )
     strings = store(paths.groupBy("bucket").applyInArrow(_repeated_strings(length), "block bigint, places binary, marks binary"), "repeated-strings")
-    suffixes = _with_found(blocks, strings).mapInArrow(
+    return _with_found(blocks, strings).mapInArrow(
         _cut_suffixes(length, buckets),
-        "bucket bigint, block bigint, text binary, docs binary, heads binary, places binary, left binary, at binary",
+        "bucket bigint, block bigint, text binary, turns binary, strings binary, docs binary, heads binary, places binary, left binary, at binary",
     )
-    scanned = suffixes.groupBy("bucket").applyInArrow(
+
+
+def _repeat_intervals(blocks: DataFrame, length: int) -> DataFrame:
+    """For each bucket its suffix array (docs, places) and the intervals of it that are maximal repeats."""
+    scanned = _suffixes(blocks, length).groupBy("bucket").applyInArrow(
         _scan_suffixes(length), "bucket bigint, docs binary, heads binary, places binary, owners binary, intervals binary"
     )
     return store(scanned, "repeats")

@@ -124,6 +124,23 @@ def test_texts_stay_in_place_while_passages_are_looked_for(spark, documents, mon
     assert not any("offsets#" in columns for columns in moved)
 
 
+def test_copies_move_only_the_bytes_on_which_they_can_part(spark):
+    rng = random.Random(6)
+    base = rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)
+    # Made-up copies of one text, each with a changed letter of its own.
+    texts = ["".join([*base[:at], "-", *base[at + 1 :]]) for at in rng.sample(range(20_000), 20)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        blocks = repeats._stored_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+        suffixes = repeats._suffixes(blocks, repeats.MIN_BYTES)
+        packed = [F.length(name) for name, kind in suffixes.dtypes if kind == "binary"]
+        moved = suffixes.agg(F.sum(sum(packed[1:], packed[0]))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert 0 < moved < 0.1 * sum(map(len, texts))
+
+
 def test_passages_of_rows_that_share_an_id(spark):
     passage, other = "".join(map(str, range(40))), "".join(map(chr, range(200, 260)))
     # Made-up rows: one id with a copy and with another text, a row without id, a null.
