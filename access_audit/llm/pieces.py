@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
+import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,24 @@ from access_audit.llm.text import slices
 
 _SPACE = "▁"
 _MARK = _SPACE.encode()
-_CHUNK = re.compile(r" +[^ ]*")
-_MAX_CHUNKS = 150_000
+_FIRST_SPACE = re.compile(r"(?<! ) ")
+_MAX_CHUNKS = 100_000
 _CHUNKS_AT_ONCE = 4096
 _SLICE_BYTES = 1 << 17  # the lists of chunks and ids of a slice take many times its size
 
 
+def _chunks(text: str) -> list[str]:
+    """Cut ``text`` at every run of spaces. The first space of a run is left out, the others begin the next chunk."""
+    if "  " in text or text.startswith(" "):
+        return _FIRST_SPACE.split(" " + text)[1:]
+    return text.split(" ") if text else []
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as the bytes of an array, which take a fraction of a list's memory."""
+    return struct.pack(f"{len(ids)}i", *ids)
+
+
 class CharacterMap:
     """The compiled character map of a model: a double-array trie of byte strings, then their replacements.
 
@@ -145,37 +158,57 @@ class PieceEncoder:
         self._plain_lengths = self._lengths - [(len(_MARK) - 1) * p.piece.count(_SPACE) for p in proto.pieces]
         inner = any(_SPACE in p.piece.lstrip(_SPACE) for p in proto.pieces)
         self._by_chunk = self.normalizer.plain and self.normalizer.prefix and not inner and proto.trainer_spec.model_type == 2
-        self._lone_space = self.processor.piece_to_id(_SPACE)
-        # Ids of chunks as the bytes of an array, which take a fraction of a list's memory.
-        self._known: dict[str, bytes] = {}
+        self._lone_space = {"": _packed([self.processor.piece_to_id(_SPACE)])}
+        self._end = _packed([self.end_id])
+        self._known = dict(self._lone_space)
+        self._older: dict[str, bytes] = {}
+        self._decimals = np.array([f"{i} " for i in range(len(proto.pieces))], "S")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """For each text its ids and the end id.
+        """For each text its ids and the end id."""
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text an array of its ids and the end id.
 
         Where no piece of the model reaches across the start of a run of
         spaces, texts are cut there, each distinct chunk is encoded once and
         later texts reuse its ids.
         """
         if not self._by_chunk:
-            return self.processor.encode(texts, add_eos=True, num_threads=1)
-        cut = [None if _SPACE in t else _CHUNK.findall(" " + t) if t else [] for t in texts]
+            return [np.array(ids, np.int32) for ids in self.processor.encode(texts, add_eos=True, num_threads=1)]
+        cut = [None if _SPACE in t else _chunks(t) for t in texts]
+        self._learn(set(chain.from_iterable(filter(None, cut))))
+        ids_of = self._known.__getitem__
+        return [
+            np.array(self.processor.encode(text, add_eos=True), np.int32)
+            if chunks is None
+            else np.frombuffer(b"".join(map(ids_of, chunks)) + self._end, np.int32)
+            for text, chunks in zip(texts, cut)
+        ]
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Make the ids of all ``chunks`` known. When there are many, those not met for longest are forgotten."""
         if len(self._known) > _MAX_CHUNKS:
-            self._known.clear()
-        known = self._known
-        new = list({chunk for chunks in cut if chunks for chunk in chunks if chunk not in known})
-        # The library puts a space before each text it encodes, which here is the chunk's first one.
+            self._older, self._known = self._known, dict(self._lone_space)
+        known, older = self._known, self._older
+        new = []
+        for chunk in chunks.difference(known):
+            if chunk in older:
+                known[chunk] = older[chunk]
+            else:
+                new.append(chunk)
+        # The library puts a space before each text it encodes, which here is the one left out of the chunk.
         for start in range(0, len(new), _CHUNKS_AT_ONCE):
             part = new[start : start + _CHUNKS_AT_ONCE]
-            known.update(zip(part, (array("i", ids).tobytes() for ids in self.processor.encode([c[1:] for c in part], num_threads=1))))
-        known[" "] = array("i", [self._lone_space]).tobytes()
-        out = []
-        for text, chunks in zip(texts, cut):
-            ids = self.processor.encode(text) if chunks is None else array("i", b"".join(map(known.__getitem__, chunks))).tolist()
-            ids.append(self.end_id)
-            out.append(ids)
-        return out
-
-    def spans(self, text: str, ids: list[int]) -> np.ndarray:
+            known.update(zip(part, map(_packed, self.processor.encode(part, num_threads=1))))
+
+    def written(self, ids: np.ndarray) -> bytes:
+        """Decimal ids, joined by one space."""
+        padded = self._decimals[ids].view(np.uint8)
+        return padded[padded != 0].tobytes()[:-1]
+
+    def spans(self, text: str, ids: list[int] | np.ndarray) -> np.ndarray:
         """Byte offsets of ``text`` between which its pieces lie: piece i covers [spans[i], spans[i + 1]).
 
         The end id covers nothing. Pieces made of one replaced character share its span's start.
@@ -193,7 +226,7 @@ class PieceEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths), [len(rewritten)]]).astype(np.int64)
         return origins[np.minimum(ends, len(rewritten))]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         return self.processor.decode(ids)
 
 
@@ -215,7 +248,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         encoder = PieceEncoder(model.value)
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = encoder.encode(texts)
+            ids = encoder.encode_arrays(texts)
             offsets = [encoder.spans(t, i) for t, i in zip(texts, ids)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(offsets, pa.list_(pa.int64()))],
@@ -237,10 +270,10 @@ def encoding_digests(documents: DataFrame, model_file: str) -> DataFrame:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             counts, id_digests, text_digests, covered = [], [], [], []
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for text, ids in zip(texts, encoder.encode(texts)):
+            for text, ids in zip(texts, encoder.encode_arrays(texts)):
                 offsets = encoder.spans(text, ids)
                 counts.append(len(ids))
-                id_digests.append(hashlib.sha256(str(ids)[1:-1].replace(",", "").encode()).hexdigest())
+                id_digests.append(hashlib.sha256(encoder.written(ids)).hexdigest())
                 text_digests.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
                 covered.append(int(offsets[-1] - offsets[0]))
             yield pa.RecordBatch.from_arrays(

@@ -1,11 +1,14 @@
+import hashlib
 import os
 import tracemalloc
+from collections import Counter
 
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from access_audit.llm.pieces import Normalizer, PieceEncoder
+from access_audit.llm import pieces
+from access_audit.llm.pieces import Normalizer, PieceEncoder, encoding_digests
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [
@@ -46,6 +49,36 @@ def test_known_chunks_take_little_memory():
     assert kept / len(encoder._known) < 250
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    with open(MODEL, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    library, encoded = encoder.processor, Counter()
+
+    class Counting:
+        def encode(self, texts, **options):
+            encoded.update(texts)
+            return library.encode(texts, **options)
+
+    encoder.processor = Counting()
+    monkeypatch.setattr(pieces, "_MAX_CHUNKS", 100)
+    for i in range(40):  # made-up words, all different but for one
+        text = " ".join(["common", *(f"{i}x{k}" for k in range(30))])
+        assert encoder.encode([text]) == [library.encode(text, add_eos=True)]
+    assert encoded["common"] == 1
+    assert len(encoder._known) < 200
+
+
+def test_digests_equal_those_of_the_library(spark, library):
+    rows = [*enumerate(TEXTS), (100, None), (None, "no id"), (0, "same id")]
+    found = encoding_digests(spark.createDataFrame(rows, "doc_id long, text string"), MODEL).collect()
+    expected = []
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_eos=True)
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids))]
+        expected.append((doc_id, len(ids), *digests, len((text or "").encode())))
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 @pytest.mark.parametrize("text", TEXTS)
 def test_spans_tile_the_source_bytes(encoder, text):
     [ids] = encoder.encode([text])
